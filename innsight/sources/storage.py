@@ -91,7 +91,10 @@ class Warehouse:
     def table(self, name: str, version: str | None = None, with_year: bool = False) -> DataFrame:
         """One table of a version (the published one by default). Facts carry
         their ``year`` partition column only when asked for it."""
-        paths = [f"{self.root}/{p}" for p in self.manifest(version).get(name, [])]
+        return self.read(name, self.manifest(version).get(name, []), with_year)
+
+    def read(self, name: str, rel_paths: list[str], with_year: bool = False) -> DataFrame:
+        paths = [f"{self.root}/{p}" for p in rel_paths]
         if name in FACTS:
             schema = T.StructType(WAREHOUSE_SCHEMAS[name].fields + [
                 T.StructField("segment", T.StringType()), T.StructField("year", T.IntegerType())])
@@ -153,8 +156,7 @@ class VersionWriter:
 
     def table(self, name: str) -> DataFrame:
         """A table of this version before it is published."""
-        self.commit()
-        return self.warehouse.table(name, self.version)
+        return self.warehouse.read(name, self.paths.get(name, []))
 
     def commit(self) -> None:
         """Writes the manifest of this version (publishing is separate)."""
