@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +67,7 @@ class BuiltWarehouse:
     load_counts: DataFrame
     initial_as_of: dt.datetime
     as_of: dt.datetime
+    seconds: dict[str, float]
 
     def initial(self, table: str) -> DataFrame:
         return self.warehouse.table(table, self.initial_version)
@@ -84,11 +86,15 @@ def build_warehouse(spark: SparkSession, root: str) -> BuiltWarehouse:
     if key not in _WAREHOUSES:
         first, last = first_extract(spark, root), latest_extract(spark, root)
         path = scratch_path(spark, "warehouse")
+        started = time.perf_counter()
         loads.initial_load(spark, root, path, first)
         wh = Warehouse(spark, path)
         initial_version = wh.current_version()
+        loaded = time.perf_counter()
         result = loads.incremental_run(spark, root, path, last)
-        _WAREHOUSES[key] = BuiltWarehouse(wh, initial_version, result.version, result.load_counts, first, last)
+        seconds = {"initial_load": loaded - started, "incremental_load": time.perf_counter() - loaded}
+        _WAREHOUSES[key] = BuiltWarehouse(
+            wh, initial_version, result.version, result.load_counts, first, last, seconds)
     return _WAREHOUSES[key]
 
 

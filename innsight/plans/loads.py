@@ -46,11 +46,13 @@ def _audit_facts(tables: dict[str, DataFrame], new_rows: dict[str, DataFrame]) -
     check = dict(tables)
     check.update(new_rows)
     refs = [r for r in FACT_REFERENCES if r[0] in new_rows]
-    orphans = quality.audit_foreign_keys(check, refs).where(F.col("orphans") > 0)
+    orphans = quality.audit_foreign_keys(check, refs).where(F.col("orphans") > 0).select(
+        F.concat_ws(" ", "child", F.lit("->"), "parent", F.lit("orphans:"), F.col("orphans").cast("string")).alias("p"))
     uniq = [(t, c) for t, c in WAREHOUSE_UNIQUE if t in new_rows]
-    dups = quality.audit_unique(check, uniq).where(F.col("duplicate_values") > 0)
-    problems = [f"{r['child']} -> {r['parent']}: {r['orphans']} orphans" for r in orphans.collect()]
-    problems += [f"{r['table_name']}({r['key_columns']}): {r['duplicate_values']} repeated keys" for r in dups.collect()]
+    dups = quality.audit_unique(check, uniq).where(F.col("duplicate_values") > 0).select(
+        F.concat_ws(" ", "table_name", "key_columns", F.lit("repeated keys:"),
+                    F.col("duplicate_values").cast("string")).alias("p"))
+    problems = [r["p"] for r in orphans.unionByName(dups).collect()]
     if problems:
         raise LoadError("load audit failed: " + "; ".join(problems))
 
