@@ -17,11 +17,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from innsight.operators import changes, dimensions, facts, insights, quality, reports, scd
 from innsight.operators.keys import surrogate_keys as number_keys
 from innsight.plans import loads
 from innsight.session import scratch_path
+from innsight.streaming import streams
 from innsight.sources.extracts import extract_times as find_extract_times
 from innsight.sources.extracts import source_scan, source_snapshot
 from innsight.sources.schemas import (
@@ -384,22 +386,80 @@ def email_collisions(spark, root, as_of=None):
     return quality.email_collisions(source_snapshot(spark, root, "guests", as_of or latest_extract(spark, root)))
 
 
-def source_quarantine(spark, root, as_of=None, out: str | None = None):
-    """Splits every source table into clean and rejected rows; writes both
-    under ``out`` (a new folder by default) and returns rejected rows per
-    table and rule."""
-    src = sources_as_of(spark, root, as_of or latest_extract(spark, root))
-    flagged = quality.flag_rejections(src, domain_tables=("hotels", "bookings", "rooms", "hotel_services"))
-    out = out or scratch_path(spark, "quarantine")
+def write_quarantine(spark, flagged: dict[str, DataFrame], out: str) -> DataFrame:
+    """Writes each table's clean and rejected rows (with every broken rule)
+    under ``out`` and returns rejected rows per table and rule."""
     written = {}
     for table, df in flagged.items():
         outcome = F.when(F.size("rules") == 0, F.lit("clean")).otherwise(F.lit("rejected"))
         df.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(f"{out}/{table}")
-        written[table] = spark.read.schema(df.schema.add("outcome", "string")).parquet(f"{out}/{table}").where(
+        schema = T.StructType(df.schema.fields + [T.StructField("outcome", T.StringType())])
+        written[table] = spark.read.schema(schema).parquet(f"{out}/{table}").where(
             F.col("outcome") == "rejected")
     return quality.quarantine_counts(written)
 
 
+def source_quarantine(spark, root, as_of=None, out: str | None = None):
+    """Splits every source table into clean and rejected rows; writes both
+    under ``out`` (a new folder by default) and returns rejected rows per
+    table and rule."""
+    src = sources_as_of(spark, root, as_of or latest_extract(spark, root))
+    return write_quarantine(spark, quality.flag_rejections(src), out or scratch_path(spark, "quarantine"))
+
+
+# -- streams -------------------------------------------------------------------------------
+
+_STREAMS: dict[tuple[str, str], streams.WarehouseStream] = {}
+
+
+def streamed_warehouse(spark, root) -> streams.WarehouseStream:
+    """Runs the delivered-table stream into a new warehouse once per session
+    and source folder, processing everything delivered so far."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(root))
+    if key not in _STREAMS:
+        base = scratch_path(spark, "stream")
+        stream = streams.WarehouseStream(spark, f"{base}/landing", f"{base}/warehouse")
+        stream.run(root, f"{base}/checkpoint")
+        _STREAMS[key] = stream
+    return _STREAMS[key]
+
+
+def stream_fact_booking_room(spark, root):
+    """Room fact kept by the continuous load."""
+    return streams.streamed_table(streamed_warehouse(spark, root), "fact_booking_room")
+
+
+def stream_fact_facility_booking(spark, root):
+    """Facility fact kept by the continuous load."""
+    return streams.streamed_table(streamed_warehouse(spark, root), "fact_facility_booking")
+
+
+def stream_guest_upsert(spark, root):
+    """Guest dimension kept by the continuous load."""
+    return streams.streamed_table(streamed_warehouse(spark, root), "dim_guest")
+
+
+def stream_room_history(spark, root):
+    """Room history kept by the continuous load."""
+    return streams.streamed_table(streamed_warehouse(spark, root), "dim_room")
+
+
+def stream_annual_revenue(spark, root):
+    """Yearly revenue kept by a stateful stream over the continuous load's facts."""
+    stream = streamed_warehouse(spark, root)
+    base = scratch_path(spark, "revenue")
+    streams.revenue_stream(spark, stream.warehouse, f"{base}/yearly", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/yearly")
+
+
+def stream_quarantine(spark, root):
+    """Rejected rows per table and rule over the streamed rows."""
+    stream = streamed_warehouse(spark, root)
+    flagged = quality.flag_rejections(
+        {t: streams.snapshot(stream.landed(t), SOURCE_KEYS[t], stream.applied()[-1]) for t in EXTRACT_TABLES})
+    return write_quarantine(spark, flagged, scratch_path(spark, "stream-quarantine"))
+
+
 # -- change capture ------------------------------------------------------------------------
 
 def source_changes(spark, root, first=None, second=None):

@@ -50,6 +50,8 @@ MERGED_HOTEL_DIMENSION_SQL = WAREHOUSE_CTE + "SELECT * FROM dh1"
 MERGED_FACILITY_DIMENSION_SQL = WAREHOUSE_CTE + "SELECT * FROM df1"
 EXPIRED_ROOM_DIMENSION_SQL = WAREHOUSE_CTE + "SELECT * EXCLUDE (exp) FROM dr_exp"
 ROOM_HISTORY_SQL = WAREHOUSE_CTE + "SELECT * FROM dr1"
+ROOM_FACT_AFTER_INCREMENTAL_SQL = WAREHOUSE_CTE + "SELECT * FROM fr1"
+FACILITY_FACT_AFTER_INCREMENTAL_SQL = WAREHOUSE_CTE + "SELECT * FROM ff1"
 ROOM_FACT_DELTA_SQL = WAREHOUSE_CTE + "SELECT * FROM fr_delta"
 FACILITY_FACT_DELTA_SQL = WAREHOUSE_CTE + "SELECT * FROM ff_delta"
 
