@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from innsight.operators import changes, dimensions, facts, insights, quality, reports, scd
+from innsight.operators import changes, dimensions, facts, insights, quality, reports, scd, synth
 from innsight.operators.keys import surrogate_keys as number_keys
 from innsight.plans import loads
 from innsight.session import scratch_path
@@ -633,3 +633,62 @@ def report_chart_data(spark, root):
         F.lit("spend_mix").alias("chart"), F.col("label").alias("x"), F.col("category").alias("series"),
         F.col("share_pct").alias("value"))
     return changes.union_all([growth, ytd, quarters, mix])
+
+
+# -- source generation ------------------------------------------------------------------
+
+GENERATOR_SEED = 20100101
+
+
+def _generated_volume(spark, root) -> synth.Volume:
+    """As many hotels as the delivered hotel master holds."""
+    hotels = source_scan(spark, root, "hotels").agg(F.countDistinct("hotel_id").alias("n")).first()["n"]
+    return synth.Volume(hotels=max(1, int(hotels)))
+
+
+def _generated_summary(spark, tables: dict[str, DataFrame], out: str) -> DataFrame:
+    """Writes generated tables under ``out`` and returns, per table, its rows
+    and the violations the column, key, reference and value-list audits find."""
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{out}/{name}.parquet")
+    written = {name: source_scan(spark, out, name) for name in tables}
+    cols = quality.audit_columns(written).groupBy(F.col("source_table").alias("table_name")).agg(
+        F.sum("violations").alias("v"))
+    keys = quality.audit_unique(written, [k for k in SOURCE_UNIQUE if k[0] in written]).groupBy("table_name").agg(
+        F.sum("duplicate_rows").alias("v"))
+    refs = quality.audit_foreign_keys(written, [r for r in SOURCE_REFERENCES if r[0] in written and r[2] in written])
+    refs = refs.groupBy(F.split("child", r"\.")[0].alias("table_name")).agg(F.sum("orphans").alias("v"))
+    doms = quality.audit_domains(written).groupBy("table_name").agg(F.sum("violations").alias("v"))
+    violations = changes.union_all([cols, keys, refs, doms]).groupBy("table_name").agg(
+        F.sum("v").cast("long").alias("violations"))
+    rows = changes.union_all([
+        df.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+        for name, df in written.items()
+    ])
+    return rows.join(violations, "table_name", "left").select(
+        "table_name", "rows", F.coalesce("violations", F.lit(0)).cast("long").alias("violations"))
+
+
+def synth_master(spark, root, seed: int = GENERATOR_SEED):
+    """Generated masters and staff at the volume of the delivered hotels:
+    rows and audit violations per table."""
+    volume = _generated_volume(spark, root)
+    tables = synth.synth_master(spark, volume, seed, latest_extract(spark, root))
+    return _generated_summary(spark, tables, scratch_path(spark, "generated-master"))
+
+
+def synth_transactions(spark, root, seed: int = GENERATOR_SEED):
+    """Generated bookings, booked rooms and service uses over generated
+    masters: rows and audit violations per table (references included)."""
+    volume = _generated_volume(spark, root)
+    tables = synth.synth_source(spark, volume, seed, latest_extract(spark, root))
+    summary = _generated_summary(spark, tables, scratch_path(spark, "generated-transactions"))
+    return summary.where(F.col("table_name").isin("bookings", "booking_details", "guest_services"))
+
+
+def synth_source_data(spark, root, seed: int = GENERATOR_SEED):
+    """A complete generated source at the volume of the delivered hotels,
+    written for load tests: rows and audit violations per table."""
+    volume = _generated_volume(spark, root)
+    tables = synth.synth_source(spark, volume, seed, latest_extract(spark, root))
+    return _generated_summary(spark, tables, scratch_path(spark, "generated-source"))
