@@ -86,6 +86,23 @@ def _room_quarantine(candidates: DataFrame, details: DataFrame) -> DataFrame:
     return candidates.where(F.col(REASON).isNotNull()).select(*details.columns, REASON)
 
 
+def split_room_candidates(candidates: DataFrame, details: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(fact rows, quarantine rows)`` of room-booking candidates."""
+    return _room_fact_rows(candidates), _room_quarantine(candidates, details)
+
+
+def not_loaded_rooms(candidates: DataFrame, fact: DataFrame) -> DataFrame:
+    """Candidates whose ``(booking_id, booking_detail_id)`` is not in ``fact``."""
+    loaded = fact.select("booking_id", F.col("booking_detail_id").alias("room_id"))
+    return candidates.join(loaded, ["booking_id", "room_id"], "left_anti")
+
+
+def split_facility_candidates(candidates: DataFrame, uses: DataFrame, existing: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """``(fact rows, quarantine rows)`` of facility candidates; with
+    ``existing``, only days not loaded there become fact rows."""
+    return _facility_split(candidates, uses, existing)
+
+
 def fact_booking_room(details, bookings, rooms, dim_guest, dim_hotel, dim_room, dim_date) -> tuple[DataFrame, DataFrame]:
     """Room-booking fact and its quarantine.
 
@@ -104,9 +121,7 @@ def fact_booking_room_delta(details, bookings, rooms, dim_guest, dim_hotel, dim_
     ``(booking_id, booking_detail_id)`` is not loaded yet; loaded rows are
     never changed. Returns ``(delta, quarantine)``."""
     cand = room_booking_candidates(details, bookings, rooms, dim_guest, dim_hotel, dim_room, dim_date)
-    loaded = fact.select("booking_id", F.col("booking_detail_id").alias("room_id"))
-    fresh = cand.join(loaded, ["booking_id", "room_id"], "left_anti")
-    return _room_fact_rows(fresh), _room_quarantine(fresh, details)
+    return split_room_candidates(not_loaded_rooms(cand, fact), details)
 
 
 def facility_candidates(uses, services, dim_guest, dim_facility, dim_hotel, dim_date) -> DataFrame:

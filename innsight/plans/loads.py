@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,13 +31,30 @@ class LoadError(RuntimeError):
 
 @dataclass
 class Source:
-    """A folder of delivered source tables."""
+    """A folder of delivered source tables.
+
+    Snapshots are cached for the duration of one load, since dimensions,
+    key numbering and fact lookups read the same snapshot several times;
+    :meth:`release` frees them. A lost cached block is recomputed from its
+    lineage, so caching never changes a result.
+    """
 
     spark: SparkSession
     root: str
 
+    def __post_init__(self):
+        self._cache: dict[tuple[str, object], DataFrame] = {}
+
     def as_of(self, table: str, when: Timestamp | None) -> DataFrame:
-        return source_snapshot(self.spark, self.root, table, when)
+        key = (table, when)
+        if key not in self._cache:
+            self._cache[key] = source_snapshot(self.spark, self.root, table, when).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._cache[key]
+
+    def release(self) -> None:
+        for df in self._cache.values():
+            df.unpersist()
+        self._cache.clear()
 
 
 def _audit_facts(tables: dict[str, DataFrame], new_rows: dict[str, DataFrame]) -> None:
@@ -91,16 +109,21 @@ def initial_load(
         "dim_room": v.replace("dim_room", dimensions.dim_room(src.as_of("rooms", as_of))),
         "dim_facility": v.replace("dim_facility", dimensions.dim_facility(src.as_of("hotel_services", as_of))),
     }
-    room_fact, room_q = facts.fact_booking_room(
+    room_cand = facts.room_booking_candidates(
         src.as_of("booking_details", as_of), src.as_of("bookings", as_of), src.as_of("rooms", as_of),
-        dims["dim_guest"], dims["dim_hotel"], dims["dim_room"], dims["dim_date"])
-    fac_fact, fac_q = facts.fact_facility_booking(
+        dims["dim_guest"], dims["dim_hotel"], dims["dim_room"], dims["dim_date"]).persist(StorageLevel.MEMORY_AND_DISK)
+    fac_cand = facts.facility_candidates(
         src.as_of("guest_services", as_of), src.as_of("hotel_services", as_of),
-        dims["dim_guest"], dims["dim_facility"], dims["dim_hotel"], dims["dim_date"])
+        dims["dim_guest"], dims["dim_facility"], dims["dim_hotel"], dims["dim_date"]).persist(StorageLevel.MEMORY_AND_DISK)
+    room_fact, room_q = facts.split_room_candidates(room_cand, src.as_of("booking_details", as_of))
+    fac_fact, fac_q = facts.split_facility_candidates(fac_cand, src.as_of("guest_services", as_of), None)
     v.append("fact_booking_room", room_fact)
     v.append("fact_facility_booking", fac_fact)
     v.replace("quarantine_fact_booking_room", room_q)
     v.replace("quarantine_fact_facility_booking", fac_q)
+    room_cand.unpersist()
+    fac_cand.unpersist()
+    src.release()
     v.commit()
     _audit_facts(dims, {name: v.table(name) for name in FACTS})
     v.publish()
@@ -125,13 +148,12 @@ def incremental_run(spark: SparkSession, source_root: str, warehouse_root: str,
         raise LoadError(f"no published warehouse in {warehouse_root} to load into")
     old = wh.tables(base)
     v = wh.begin(base)
-    actions: list[DataFrame] = []
+    tallies: list[tuple[str, str, int]] = []
 
     def merge(name: str, changes: DataFrame) -> DataFrame:
-        staged = v.replace(f"_changes_{name}", changes)
-        actions.append(staged.groupBy(scd.ACTION).agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit(name).alias("table_name"), F.col(scd.ACTION).alias("action"), "n"))
-        return v.replace(name, scd.without_action(staged))
+        out, counts = v.replace_counted(name, changes, scd.ACTION, ("inserted", "updated", "expired"))
+        tallies.extend((name, action, n) for action, n in counts.items())
+        return out
 
     guests = src.as_of("guests", as_of)
     rooms = src.as_of("rooms", as_of)
@@ -144,32 +166,31 @@ def incremental_run(spark: SparkSession, source_root: str, warehouse_root: str,
     dims["dim_room"] = merge("dim_room", scd.scd2_room_changes(expired, rooms, as_of))
     dims["dim_facility"] = merge("dim_facility", scd.scd1_facility_changes(old["dim_facility"], services))
 
-    room_delta, room_q = facts.fact_booking_room_delta(
-        src.as_of("booking_details", as_of), src.as_of("bookings", as_of), rooms,
-        dims["dim_guest"], dims["dim_hotel"], dims["dim_room"], dims["dim_date"], old["fact_booking_room"])
-    fac_delta, fac_q = facts.fact_facility_delta(
-        src.as_of("guest_services", as_of), services,
-        dims["dim_guest"], dims["dim_facility"], dims["dim_hotel"], dims["dim_date"], old["fact_facility_booking"])
-    staged_room = v.replace("_delta_fact_booking_room", room_delta)
-    staged_fac = v.replace("_delta_fact_facility_booking", fac_delta)
-    _audit_facts(dims, {"fact_booking_room": staged_room, "fact_facility_booking": staged_fac})
+    details, uses = src.as_of("booking_details", as_of), src.as_of("guest_services", as_of)
+    room_cand = facts.room_booking_candidates(
+        details, src.as_of("bookings", as_of), rooms,
+        dims["dim_guest"], dims["dim_hotel"], dims["dim_room"], dims["dim_date"])
+    room_cand = facts.not_loaded_rooms(room_cand, old["fact_booking_room"]).persist(StorageLevel.MEMORY_AND_DISK)
+    fac_cand = facts.facility_candidates(
+        uses, services, dims["dim_guest"], dims["dim_facility"], dims["dim_hotel"], dims["dim_date"]
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    room_delta, room_q = facts.split_room_candidates(room_cand, details)
+    fac_delta, fac_q = facts.split_facility_candidates(fac_cand, uses, old["fact_facility_booking"])
     inserted = {
-        "fact_booking_room": v.append("fact_booking_room", staged_room),
-        "fact_facility_booking": v.append("fact_facility_booking", staged_fac),
+        "fact_booking_room": v.append("fact_booking_room", room_delta),
+        "fact_facility_booking": v.append("fact_facility_booking", fac_delta),
     }
+    _audit_facts(dims, {name: v.segment(name) for name in FACTS})
     v.replace("quarantine_fact_booking_room", room_q)
     v.replace("quarantine_fact_facility_booking", fac_q)
-    for staging in ("_changes_dim_guest", "_changes_dim_hotel", "_changes_dim_room", "_changes_dim_facility",
-                    "_delta_fact_booking_room", "_delta_fact_facility_booking"):
-        v.paths.pop(staging, None)
+    room_cand.unpersist()
+    fac_cand.unpersist()
+    src.release()
     v.publish()
 
-    fact_rows = spark.createDataFrame(
-        [(k, "inserted", n) for k, n in inserted.items()], "table_name string, action string, n long")
-    observed = actions[0]
-    for a in actions[1:]:
-        observed = observed.unionByName(a)
-    return IncrementalResult(_row_counts(v), load_counts(observed.unionByName(fact_rows)), v.version)
+    tallies.extend((k, "inserted", n) for k, n in inserted.items())
+    observed = spark.createDataFrame(tallies, "table_name string, action string, n long")
+    return IncrementalResult(_row_counts(v), load_counts(observed), v.version)
 
 
 LOAD_COUNT_ROWS = (

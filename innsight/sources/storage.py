@@ -139,10 +139,21 @@ class VersionWriter:
         self.paths[name] = [rel]
         return self.warehouse.spark.read.parquet(f"{self.warehouse.root}/{rel}")
 
+    def replace_counted(self, name: str, df: DataFrame, by: str, values: tuple[str, ...]) -> tuple[DataFrame, dict[str, int]]:
+        """Writes ``df`` without column ``by`` as table ``name`` and returns it
+        read back, with the number of rows per value of ``by``, counted while
+        writing."""
+        obs = Observation(f"replace_{name}_{self.version}")
+        counted = df.observe(obs, *[F.count_if(F.col(by) == v).alias(v) for v in values])
+        out = self.replace(name, counted.drop(by))
+        return out, {v: int(obs.get[v]) for v in values}
+
     def append(self, name: str, df: DataFrame) -> int:
         """Adds the rows of ``df`` to fact ``name`` as a new segment; returns
         the number of rows written (counted while writing)."""
         seg = f"segments/{name}/segment={self.version}"
+        self.last_segment = getattr(self, "last_segment", {})
+        self.last_segment[name] = seg
         obs = Observation(f"append_{name}_{self.version}")
         year = (F.col("date_key") / F.lit(10000)).cast("int")
         counted = df.withColumn("year", year).observe(obs, F.count(F.lit(1)).alias("rows"))
@@ -154,6 +165,10 @@ class VersionWriter:
             self.paths[name].append(seg)
         return rows
 
+    def segment(self, name: str) -> DataFrame:
+        """The rows the last :meth:`append` of ``name`` wrote."""
+        return self.warehouse.read(name, [self.last_segment[name]])
+
     def table(self, name: str) -> DataFrame:
         """A table of this version before it is published."""
         return self.warehouse.read(name, self.paths.get(name, []))
