@@ -517,7 +517,7 @@ def annual_growth_report(spark, root):
 def quarterly_metrics(spark, root):
     """Quarterly revenue, volume and lead time of pre-paid stays."""
     built, room, _ = _facts(spark, root)
-    bookings = source_snapshot(spark, root, "bookings", built.as_of)
+    bookings = source_snapshot(spark, root, "bookings", built.as_of, ("booking_id", "payment_date"))
     return reports.quarterly_metrics(room, bookings, built.table("dim_date"))
 
 
@@ -579,7 +579,7 @@ def approx_guest_reach(spark, root):
 def approx_lead_time_quantiles(spark, root):
     """Approximate median and 90th percentile of lead days per quarter."""
     built, room, _ = _facts(spark, root)
-    bookings = source_snapshot(spark, root, "bookings", built.as_of)
+    bookings = source_snapshot(spark, root, "bookings", built.as_of, ("booking_id", "payment_date"))
     return reports.approx_lead_time_quantiles(reports.prepaid_stays(room, bookings, built.table("dim_date")))
 
 

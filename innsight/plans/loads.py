@@ -22,6 +22,7 @@ from innsight.sources.extracts import Timestamp, source_snapshot
 from innsight.sources.schemas import FACT_REFERENCES, FACTS, WAREHOUSE_UNIQUE
 from innsight.sources.storage import VersionWriter, Warehouse
 
+BOOKING_LOOKUP = ("booking_id", "guest_id")
 LOAD_TABLES = ("dim_date", "dim_guest", "dim_hotel", "dim_room", "dim_facility", "fact_booking_room", "fact_facility_booking")
 
 
@@ -45,10 +46,11 @@ class Source:
     def __post_init__(self):
         self._cache: dict[tuple[str, object], DataFrame] = {}
 
-    def as_of(self, table: str, when: Timestamp | None) -> DataFrame:
-        key = (table, when)
+    def as_of(self, table: str, when: Timestamp | None, columns: tuple[str, ...] | None = None) -> DataFrame:
+        key = (table, when, columns)
         if key not in self._cache:
-            self._cache[key] = source_snapshot(self.spark, self.root, table, when).persist(StorageLevel.MEMORY_AND_DISK)
+            snap = source_snapshot(self.spark, self.root, table, when, columns)
+            self._cache[key] = snap.persist(StorageLevel.MEMORY_AND_DISK)
         return self._cache[key]
 
     def release(self) -> None:
@@ -110,7 +112,7 @@ def initial_load(
         "dim_facility": v.replace("dim_facility", dimensions.dim_facility(src.as_of("hotel_services", as_of))),
     }
     room_cand = facts.room_booking_candidates(
-        src.as_of("booking_details", as_of), src.as_of("bookings", as_of), src.as_of("rooms", as_of),
+        src.as_of("booking_details", as_of), src.as_of("bookings", as_of, BOOKING_LOOKUP), src.as_of("rooms", as_of),
         dims["dim_guest"], dims["dim_hotel"], dims["dim_room"], dims["dim_date"]).persist(StorageLevel.MEMORY_AND_DISK)
     fac_cand = facts.facility_candidates(
         src.as_of("guest_services", as_of), src.as_of("hotel_services", as_of),
@@ -168,7 +170,7 @@ def incremental_run(spark: SparkSession, source_root: str, warehouse_root: str,
 
     details, uses = src.as_of("booking_details", as_of), src.as_of("guest_services", as_of)
     room_cand = facts.room_booking_candidates(
-        details, src.as_of("bookings", as_of), rooms,
+        details, src.as_of("bookings", as_of, BOOKING_LOOKUP), rooms,
         dims["dim_guest"], dims["dim_hotel"], dims["dim_room"], dims["dim_date"])
     room_cand = facts.not_loaded_rooms(room_cand, old["fact_booking_room"]).persist(StorageLevel.MEMORY_AND_DISK)
     fac_cand = facts.facility_candidates(

@@ -38,17 +38,27 @@ def source_scan(spark: SparkSession, root: str, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def snapshot(df: DataFrame, keys: tuple[str, ...] | list[str], as_of: Timestamp | Column | None) -> DataFrame:
+def snapshot(
+    df: DataFrame,
+    keys: tuple[str, ...] | list[str],
+    as_of: Timestamp | Column | None,
+    columns: tuple[str, ...] | None = None,
+) -> DataFrame:
     """State of a delivered table as of ``as_of``: one row per key.
 
     Rows delivered after ``as_of`` are ignored; of the rest each key keeps the
     row of its latest extract, so identical repeated deliveries collapse to one
     row and later versions replace earlier ones. Values are returned as
-    delivered. The reduction is a grouped ``max`` over a struct led by
+    delivered. ``columns`` restricts the result (keys and ``extracted_at``
+    always kept) so the scan reads only what the caller needs. The
+    reduction is a grouped ``max`` over a struct led by
     ``extracted_at``: it combines map-side, so a key delivered very many times
     never gathers its rows into one task, and two different rows of one key in
     the same extract resolve the same way on every run.
     """
+    if columns is not None:
+        wanted = list(dict.fromkeys([*keys, *columns, "extracted_at"]))
+        df = df.select(*[c for c in df.columns if c in wanted])
     if "extracted_at" not in df.columns:
         return df.dropDuplicates()
     rows = df if as_of is None else df.where(F.col("extracted_at") <= as_of_column(as_of))
@@ -61,12 +71,14 @@ def as_of_column(value: Timestamp | Column) -> Column:
     return as_timestamp(value)
 
 
-def source_snapshot(spark: SparkSession, root: str, table: str, as_of: Timestamp | None) -> DataFrame:
+def source_snapshot(
+    spark: SparkSession, root: str, table: str, as_of: Timestamp | None, columns: tuple[str, ...] | None = None
+) -> DataFrame:
     """A source table as of ``as_of``; staff tables are returned as delivered."""
     df = source_scan(spark, root, table)
     if table in STAFF_TABLES:
         return df
-    return snapshot(df, SOURCE_KEYS[table], as_of)
+    return snapshot(df, SOURCE_KEYS[table], as_of, columns)
 
 
 def extract_times(spark: SparkSession, root: str, tables: tuple[str, ...] = EXTRACT_TABLES) -> list[dt.datetime]:
