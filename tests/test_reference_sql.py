@@ -4,7 +4,7 @@ import pytest
 
 from innsight.plans import jobs
 from innsight.plans import reference_sql as sql
-from oracle import diff
+from sql_check import diff
 
 CASES = {
     "hotel_snapshot": sql.HOTEL_SNAPSHOT_SQL,

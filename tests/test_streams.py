@@ -6,7 +6,7 @@ from innsight.streaming.streams import WarehouseStream
 from innsight.plans import loads
 from tiny_source import T1, T2, base_rows
 
-from oracle import normalise
+from sql_check import normalise
 
 
 def write_split_source(spark, folder, extracts):
@@ -24,7 +24,7 @@ def table_rows(spark, root, table):
 
 
 def test_stream_restart_equals_batch(spark):
-    # batch reference over the same made-up rows
+    # the batch pipeline over the same made-up rows
     from tiny_source import write_source
     source = write_source(spark)
     batch_root = tempfile.mkdtemp(prefix="innsight-batch-")
