@@ -190,3 +190,43 @@ WHERE x.extracted_at > t.t1 AND x.usage_date < CAST(CAST(t.t1 AS DATE) AS TIMEST
   AND NOT EXISTS (SELECT 1 FROM guest_services y WHERE y.guest_id = x.guest_id AND y.service_id = x.service_id
                   AND y.usage_date = x.usage_date AND y.extracted_at <= t.t1)
 GROUP BY ALL"""
+
+HISTORY_REPLAY_SQL = (
+    "WITH i AS (" + TABLE_ROWS_AFTER_INITIAL_SQL + "), c AS (" + INCREMENTAL_ACTION_COUNTS_SQL + "), "
+    "tt AS (SELECT min(extracted_at) AS t1, max(extracted_at) AS t2 FROM (SELECT extracted_at FROM hotels UNION "
+    "SELECT extracted_at FROM guests UNION SELECT extracted_at FROM rooms UNION SELECT extracted_at FROM hotel_services "
+    "UNION SELECT extracted_at FROM bookings UNION SELECT extracted_at FROM booking_details UNION "
+    "SELECT extracted_at FROM guest_services)) "
+    "SELECT 1 AS step, tt.t1 AS as_of, i.table_name, 'inserted' AS action, i.rows FROM i, tt "
+    "UNION ALL SELECT 2, tt.t2, c.table_name, c.action, c.rows FROM c, tt"
+)
+
+GROWTH_MATRIX_SQL = WAREHOUSE_CTE + """,
+cut AS (SELECT max(full_date) AS cutoff FROM (SELECT date_key FROM fr1 UNION ALL SELECT date_key FROM ff1)
+        JOIN cal USING (date_key)),
+cells AS (
+  SELECT year, quarter,
+         CASE WHEN prev_revenue = 0 THEN 'N/A'
+              ELSE printf('%+.1f', round((room_revenue - prev_revenue) * 100.0 / prev_revenue, 1)) || '%' END AS cell
+  FROM qc, cut WHERE last_day(make_date(year, quarter * 3, 1)) <= cut.cutoff)
+SELECT year,
+       coalesce(max(cell) FILTER (WHERE quarter = 1), 'N/A') AS q1,
+       coalesce(max(cell) FILTER (WHERE quarter = 2), 'N/A') AS q2,
+       coalesce(max(cell) FILTER (WHERE quarter = 3), 'N/A') AS q3,
+       coalesce(max(cell) FILTER (WHERE quarter = 4), 'N/A') AS q4
+FROM cells GROUP BY year"""
+
+SPEND_MIX_SQL = WAREHOUSE_CTE + """,
+p AS (SELECT *, row_number() OVER (ORDER BY ancillary_per_night, hotel_id) AS bar_order,
+             dining + business + recreation + wellness AS total FROM peer),
+u AS (
+  SELECT hotel_id, 'Dining' AS category, 0 AS pos, dining AS revenue, total, city, peer_label, bar_order FROM p
+  UNION ALL SELECT hotel_id, 'Business', 1, business, total, city, peer_label, bar_order FROM p
+  UNION ALL SELECT hotel_id, 'Recreation', 2, recreation, total, city, peer_label, bar_order FROM p
+  UNION ALL SELECT hotel_id, 'Wellness', 3, wellness, total, city, peer_label, bar_order FROM p),
+s AS (SELECT *, CASE WHEN total <> 0 THEN 100.0 * CAST(revenue AS DOUBLE) / CAST(total AS DOUBLE) END AS share_pct FROM u)
+SELECT hotel_id, category, revenue, share_pct,
+       CASE WHEN total <> 0 THEN coalesce(sum(share_pct) OVER (PARTITION BY hotel_id ORDER BY pos
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0.0) END AS offset_pct,
+       city || ' (' || peer_label || ')' AS label, CAST(bar_order AS INTEGER) AS bar_order
+FROM s"""

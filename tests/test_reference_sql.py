@@ -53,6 +53,8 @@ CASES = {
     "fact_key_collisions": sql.FACT_KEY_COLLISIONS_SQL,
     "email_collisions": sql.EMAIL_COLLISIONS_SQL,
     "late_arrivals": sql.LATE_ARRIVALS_SQL,
+    "growth_matrix": sql.GROWTH_MATRIX_SQL,
+    "spend_mix": sql.SPEND_MIX_SQL,
 }
 
 
