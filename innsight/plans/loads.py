@@ -11,6 +11,8 @@ published version, so nothing is loaded twice.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -26,6 +28,14 @@ BOOKING_LOOKUP = ("booking_id", "guest_id")
 LOAD_TABLES = ("dim_date", "dim_guest", "dim_hotel", "dim_room", "dim_facility", "fact_booking_room", "fact_facility_booking")
 
 
+def _concurrently(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Runs independent writes as concurrent Spark jobs and returns their
+    results by name; the first failure is raised after all have finished."""
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 class LoadError(RuntimeError):
     """A load's audits failed; nothing was published."""
 
@@ -104,13 +114,15 @@ def initial_load(
     src = Source(spark, source_root)
     wh = Warehouse(spark, warehouse_root)
     v = wh.begin()
-    dims = {
-        "dim_date": v.replace("dim_date", calendar.dim_date(spark, calendar_start, calendar_end)),
-        "dim_guest": v.replace("dim_guest", dimensions.dim_guest(src.as_of("guests", as_of))),
-        "dim_hotel": v.replace("dim_hotel", dimensions.dim_hotel(src.as_of("hotels", as_of))),
-        "dim_room": v.replace("dim_room", dimensions.dim_room(src.as_of("rooms", as_of))),
-        "dim_facility": v.replace("dim_facility", dimensions.dim_facility(src.as_of("hotel_services", as_of))),
-    }
+    guests, hotels = src.as_of("guests", as_of), src.as_of("hotels", as_of)
+    rooms, services = src.as_of("rooms", as_of), src.as_of("hotel_services", as_of)
+    dims = _concurrently({
+        "dim_date": lambda: v.replace("dim_date", calendar.dim_date(spark, calendar_start, calendar_end)),
+        "dim_guest": lambda: v.replace("dim_guest", dimensions.dim_guest(guests)),
+        "dim_hotel": lambda: v.replace("dim_hotel", dimensions.dim_hotel(hotels)),
+        "dim_room": lambda: v.replace("dim_room", dimensions.dim_room(rooms)),
+        "dim_facility": lambda: v.replace("dim_facility", dimensions.dim_facility(services)),
+    })
     room_cand = facts.room_booking_candidates(
         src.as_of("booking_details", as_of), src.as_of("bookings", as_of, BOOKING_LOOKUP), src.as_of("rooms", as_of),
         dims["dim_guest"], dims["dim_hotel"], dims["dim_room"], dims["dim_date"]).persist(StorageLevel.MEMORY_AND_DISK)
@@ -119,10 +131,12 @@ def initial_load(
         dims["dim_guest"], dims["dim_facility"], dims["dim_hotel"], dims["dim_date"]).persist(StorageLevel.MEMORY_AND_DISK)
     room_fact, room_q = facts.split_room_candidates(room_cand, src.as_of("booking_details", as_of))
     fac_fact, fac_q = facts.split_facility_candidates(fac_cand, src.as_of("guest_services", as_of), None)
-    v.append("fact_booking_room", room_fact)
-    v.append("fact_facility_booking", fac_fact)
-    v.replace("quarantine_fact_booking_room", room_q)
-    v.replace("quarantine_fact_facility_booking", fac_q)
+    _concurrently({
+        "room": lambda: v.append("fact_booking_room", room_fact),
+        "facility": lambda: v.append("fact_facility_booking", fac_fact),
+        "room_quarantine": lambda: v.replace("quarantine_fact_booking_room", room_q),
+        "facility_quarantine": lambda: v.replace("quarantine_fact_facility_booking", fac_q),
+    })
     room_cand.unpersist()
     fac_cand.unpersist()
     src.release()
@@ -161,12 +175,14 @@ def incremental_run(spark: SparkSession, source_root: str, warehouse_root: str,
     rooms = src.as_of("rooms", as_of)
     services = src.as_of("hotel_services", as_of)
     hotels = src.as_of("hotels", as_of)
-    dims = {"dim_date": old["dim_date"]}
-    dims["dim_guest"] = merge("dim_guest", scd.scd1_guest_changes(old["dim_guest"], dimensions.cleanse_guest(guests)))
-    dims["dim_hotel"] = merge("dim_hotel", scd.scd1_hotel_changes(old["dim_hotel"], hotels))
-    expired = scd.scd2_expire_changes(old["dim_room"], rooms, as_of)
-    dims["dim_room"] = merge("dim_room", scd.scd2_room_changes(expired, rooms, as_of))
-    dims["dim_facility"] = merge("dim_facility", scd.scd1_facility_changes(old["dim_facility"], services))
+    merged = _concurrently({
+        "dim_guest": lambda: merge("dim_guest", scd.scd1_guest_changes(old["dim_guest"], dimensions.cleanse_guest(guests))),
+        "dim_hotel": lambda: merge("dim_hotel", scd.scd1_hotel_changes(old["dim_hotel"], hotels)),
+        "dim_room": lambda: merge("dim_room", scd.scd2_room_changes(
+            scd.scd2_expire_changes(old["dim_room"], rooms, as_of), rooms, as_of)),
+        "dim_facility": lambda: merge("dim_facility", scd.scd1_facility_changes(old["dim_facility"], services)),
+    })
+    dims = {"dim_date": old["dim_date"], **merged}
 
     details, uses = src.as_of("booking_details", as_of), src.as_of("guest_services", as_of)
     room_cand = facts.room_booking_candidates(
@@ -178,13 +194,14 @@ def incremental_run(spark: SparkSession, source_root: str, warehouse_root: str,
     ).persist(StorageLevel.MEMORY_AND_DISK)
     room_delta, room_q = facts.split_room_candidates(room_cand, details)
     fac_delta, fac_q = facts.split_facility_candidates(fac_cand, uses, old["fact_facility_booking"])
-    inserted = {
-        "fact_booking_room": v.append("fact_booking_room", room_delta),
-        "fact_facility_booking": v.append("fact_facility_booking", fac_delta),
-    }
+    written = _concurrently({
+        "fact_booking_room": lambda: v.append("fact_booking_room", room_delta),
+        "fact_facility_booking": lambda: v.append("fact_facility_booking", fac_delta),
+        "room_quarantine": lambda: v.replace("quarantine_fact_booking_room", room_q),
+        "facility_quarantine": lambda: v.replace("quarantine_fact_facility_booking", fac_q),
+    })
+    inserted = {name: written[name] for name in FACTS}
     _audit_facts(dims, {name: v.segment(name) for name in FACTS})
-    v.replace("quarantine_fact_booking_room", room_q)
-    v.replace("quarantine_fact_facility_booking", fac_q)
     room_cand.unpersist()
     fac_cand.unpersist()
     src.release()
