@@ -389,13 +389,13 @@ def email_collisions(spark, root, as_of=None):
 def write_quarantine(spark, flagged: dict[str, DataFrame], out: str) -> DataFrame:
     """Writes each table's clean and rejected rows (with every broken rule)
     under ``out`` and returns rejected rows per table and rule."""
-    written = {}
-    for table, df in flagged.items():
+    def write(table: str, df: DataFrame) -> DataFrame:
         outcome = F.when(F.size("rules") == 0, F.lit("clean")).otherwise(F.lit("rejected"))
         df.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(f"{out}/{table}")
         schema = T.StructType(df.schema.fields + [T.StructField("outcome", T.StringType())])
-        written[table] = spark.read.schema(schema).parquet(f"{out}/{table}").where(
-            F.col("outcome") == "rejected")
+        return spark.read.schema(schema).parquet(f"{out}/{table}").where(F.col("outcome") == "rejected")
+
+    written = loads.concurrently({t: (lambda t=t, df=df: write(t, df)) for t, df in flagged.items()})
     return quality.quarantine_counts(written)
 
 
@@ -649,8 +649,10 @@ def _generated_volume(spark, root) -> synth.Volume:
 def _generated_summary(spark, tables: dict[str, DataFrame], out: str) -> DataFrame:
     """Writes generated tables under ``out`` and returns, per table, its rows
     and the violations the column, key, reference and value-list audits find."""
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}.parquet")
+    loads.concurrently({
+        name: (lambda name=name, df=df: df.write.mode("overwrite").parquet(f"{out}/{name}.parquet"))
+        for name, df in tables.items()
+    })
     written = {name: source_scan(spark, out, name) for name in tables}
     cols = quality.audit_columns(written).groupBy(F.col("source_table").alias("table_name")).agg(
         F.sum("violations").alias("v"))

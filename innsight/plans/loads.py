@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 
 from innsight.operators import calendar, dimensions, facts, quality, scd
 from innsight.sources.extracts import Timestamp, source_snapshot
-from innsight.sources.schemas import FACT_REFERENCES, FACTS, WAREHOUSE_UNIQUE
+from innsight.sources.schemas import FACT_REFERENCES, FACTS, MASTER_TABLES, WAREHOUSE_UNIQUE
 from innsight.sources.storage import VersionWriter, Warehouse
 
 BOOKING_LOOKUP = ("booking_id", "guest_id")
 LOAD_TABLES = ("dim_date", "dim_guest", "dim_hotel", "dim_room", "dim_facility", "fact_booking_room", "fact_facility_booking")
 
 
-def _concurrently(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
+def concurrently(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
     """Runs independent writes as concurrent Spark jobs and returns their
     results by name; the first failure is raised after all have finished."""
     with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
@@ -44,8 +44,8 @@ class LoadError(RuntimeError):
 class Source:
     """A folder of delivered source tables.
 
-    Snapshots are cached for the duration of one load, since dimensions,
-    key numbering and fact lookups read the same snapshot several times;
+    Master snapshots are cached for the duration of one load, since
+    dimensions, key numbering and fact lookups read them several times;
     :meth:`release` frees them. A lost cached block is recomputed from its
     lineage, so caching never changes a result.
     """
@@ -57,6 +57,10 @@ class Source:
         self._cache: dict[tuple[str, object], DataFrame] = {}
 
     def as_of(self, table: str, when: Timestamp | None, columns: tuple[str, ...] | None = None) -> DataFrame:
+        """Snapshot of ``table``; masters (read by a dimension and by the fact
+        lookups) are cached, transactions (read once) are not."""
+        if table not in MASTER_TABLES:
+            return source_snapshot(self.spark, self.root, table, when, columns)
         key = (table, when, columns)
         if key not in self._cache:
             snap = source_snapshot(self.spark, self.root, table, when, columns)
@@ -116,7 +120,7 @@ def initial_load(
     v = wh.begin()
     guests, hotels = src.as_of("guests", as_of), src.as_of("hotels", as_of)
     rooms, services = src.as_of("rooms", as_of), src.as_of("hotel_services", as_of)
-    dims = _concurrently({
+    dims = concurrently({
         "dim_date": lambda: v.replace("dim_date", calendar.dim_date(spark, calendar_start, calendar_end)),
         "dim_guest": lambda: v.replace("dim_guest", dimensions.dim_guest(guests)),
         "dim_hotel": lambda: v.replace("dim_hotel", dimensions.dim_hotel(hotels)),
@@ -131,7 +135,7 @@ def initial_load(
         dims["dim_guest"], dims["dim_facility"], dims["dim_hotel"], dims["dim_date"]).persist(StorageLevel.MEMORY_AND_DISK)
     room_fact, room_q = facts.split_room_candidates(room_cand, src.as_of("booking_details", as_of))
     fac_fact, fac_q = facts.split_facility_candidates(fac_cand, src.as_of("guest_services", as_of), None)
-    _concurrently({
+    concurrently({
         "room": lambda: v.append("fact_booking_room", room_fact),
         "facility": lambda: v.append("fact_facility_booking", fac_fact),
         "room_quarantine": lambda: v.replace("quarantine_fact_booking_room", room_q),
@@ -175,7 +179,7 @@ def incremental_run(spark: SparkSession, source_root: str, warehouse_root: str,
     rooms = src.as_of("rooms", as_of)
     services = src.as_of("hotel_services", as_of)
     hotels = src.as_of("hotels", as_of)
-    merged = _concurrently({
+    merged = concurrently({
         "dim_guest": lambda: merge("dim_guest", scd.scd1_guest_changes(old["dim_guest"], dimensions.cleanse_guest(guests))),
         "dim_hotel": lambda: merge("dim_hotel", scd.scd1_hotel_changes(old["dim_hotel"], hotels)),
         "dim_room": lambda: merge("dim_room", scd.scd2_room_changes(
@@ -194,7 +198,7 @@ def incremental_run(spark: SparkSession, source_root: str, warehouse_root: str,
     ).persist(StorageLevel.MEMORY_AND_DISK)
     room_delta, room_q = facts.split_room_candidates(room_cand, details)
     fac_delta, fac_q = facts.split_facility_candidates(fac_cand, uses, old["fact_facility_booking"])
-    written = _concurrently({
+    written = concurrently({
         "fact_booking_room": lambda: v.append("fact_booking_room", room_delta),
         "fact_facility_booking": lambda: v.append("fact_facility_booking", fac_delta),
         "room_quarantine": lambda: v.replace("quarantine_fact_booking_room", room_q),
