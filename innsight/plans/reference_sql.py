@@ -230,3 +230,34 @@ SELECT hotel_id, category, revenue, share_pct,
             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0.0) END AS offset_pct,
        city || ' (' || peer_label || ')' AS label, CAST(bar_order AS INTEGER) AS bar_order
 FROM s"""
+
+YTD_GROWTH_SQL = WAREHOUSE_CTE + """,
+cut AS (SELECT max(full_date) AS cutoff FROM (SELECT date_key FROM fr1 UNION ALL SELECT date_key FROM ff1)
+        JOIN cal USING (date_key)),
+amounts AS (SELECT date_key, calculated_booking_amount AS amount FROM fr1
+            UNION ALL SELECT date_key, facility_total_amount FROM ff1),
+y AS (SELECT CAST(a.date_key / 10000 AS INTEGER) AS year, CAST(sum(a.amount) AS DECIMAL(23,2)) AS ytd_revenue
+      FROM amounts a, cut WHERE a.date_key % 10000 <= month(cut.cutoff) * 100 + day(cut.cutoff) GROUP BY 1)
+SELECT y.year, strftime(cut.cutoff, '%m-%d') AS through, y.ytd_revenue, p.ytd_revenue AS previous_ytd_revenue,
+       CAST(round((y.ytd_revenue - p.ytd_revenue) * 100.0 / p.ytd_revenue, 2) AS DOUBLE) AS growth_pct
+FROM y LEFT JOIN y p ON p.year = y.year - 1, cut ORDER BY y.year"""
+
+
+def _changes(table: str, key: str, columns: list[str]) -> str:
+    cols = sorted(c for c in columns if c not in (key, "extracted_at"))
+    diffs = ", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in cols)
+    return (
+        f"SELECT '{table}' AS source_table, a.{key} AS natural_id, "
+        f"CASE WHEN b.{key} IS NULL THEN 'new' ELSE 'changed' END AS change_kind, "
+        f"CASE WHEN b.{key} IS NULL THEN []::VARCHAR[] ELSE list_filter([{diffs}], lambda x: x IS NOT NULL) END AS changed_columns "
+        f"FROM s2_{table} a LEFT JOIN s1_{table} b ON a.{key} = b.{key}"
+    )
+
+
+SOURCE_CHANGES_SQL = WAREHOUSE_CTE + ", ch AS (" + " UNION ALL ".join([
+    _changes("hotels", "hotel_id", ["email", "phone", "rating", "city", "region", "state", "country", "postal_code"]),
+    _changes("guests", "guest_id", ["first_name", "last_name", "email", "phone", "city", "region", "state", "country",
+                                    "postal_code"]),
+    _changes("rooms", "room_id", ["room_type", "bed_count", "price", "hotel_id"]),
+    _changes("hotel_services", "service_id", ["description", "service_name", "service_price", "service_type", "hotel_id"]),
+]) + ") SELECT * FROM ch WHERE change_kind = 'new' OR len(changed_columns) > 0"

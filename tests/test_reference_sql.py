@@ -55,6 +55,9 @@ CASES = {
     "late_arrivals": sql.LATE_ARRIVALS_SQL,
     "growth_matrix": sql.GROWTH_MATRIX_SQL,
     "spend_mix": sql.SPEND_MIX_SQL,
+    "ytd_growth": sql.YTD_GROWTH_SQL,
+    "source_changes": sql.SOURCE_CHANGES_SQL,
+    "history_replay": sql.HISTORY_REPLAY_SQL,
 }
 
 

@@ -1,5 +1,7 @@
 import tempfile
 
+from pyspark.sql import functions as F
+
 from innsight.sources.schemas import EXTRACT_TABLES, SOURCE_SCHEMAS
 from innsight.sources.storage import Warehouse
 from innsight.streaming.streams import WarehouseStream
@@ -46,3 +48,12 @@ def test_stream_restart_equals_batch(spark):
     stream.run(delivered, f"{base}/checkpoint2", max_files=1)
     for table in ("fact_booking_room", "fact_facility_booking"):
         assert table_rows(spark, stream.warehouse, table) == table_rows(spark, batch_root, table), table
+
+
+def test_stream_quarantine_equals_batch_split(spark, small):
+    from innsight.plans import jobs
+    from innsight.sources.schemas import EXTRACT_TABLES as SEVEN
+
+    streamed = normalise([tuple(r) for r in jobs.stream_quarantine(spark, small).collect()])
+    batch = jobs.source_quarantine(spark, small).where(F.col("source_table").isin(*SEVEN))
+    assert streamed == normalise([tuple(r) for r in batch.collect()])
