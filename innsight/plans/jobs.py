@@ -694,3 +694,15 @@ def synth_source_data(spark, root, seed: int = GENERATOR_SEED):
     volume = _generated_volume(spark, root)
     tables = synth.synth_source(spark, volume, seed, latest_extract(spark, root))
     return _generated_summary(spark, tables, scratch_path(spark, "generated-source"))
+
+
+def fact_quarantine(spark, root):
+    """Source rows the latest load could not put into a fact, per fact and
+    reason (the missing matches, or a repeated fact key)."""
+    built = build_warehouse(spark, root)
+    frames = [
+        built.table(f"quarantine_{fact}").groupBy(F.col("reason")).agg(F.count(F.lit(1)).cast("long").alias("rows"))
+        .select(F.lit(fact).alias("table_name"), "reason", "rows")
+        for fact in ("fact_booking_room", "fact_facility_booking")
+    ]
+    return changes.union_all(frames)
