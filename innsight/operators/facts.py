@@ -97,10 +97,14 @@ def not_loaded_rooms(candidates: DataFrame, fact: DataFrame) -> DataFrame:
     return candidates.join(loaded, ["booking_id", "room_id"], "left_anti")
 
 
-def split_facility_candidates(candidates: DataFrame, uses: DataFrame, existing: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """``(fact rows, quarantine rows)`` of facility candidates; with
-    ``existing``, only days not loaded there become fact rows."""
-    return _facility_split(candidates, uses, existing)
+def split_facility_candidates(
+    candidates: DataFrame, uses: DataFrame, existing: DataFrame | None, loaded_uses: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(fact rows, quarantine rows, loaded uses)`` of facility candidates;
+    with ``existing``, only days not loaded there become fact rows, and with
+    ``loaded_uses`` (the uses earlier loads put into the fact) a different use
+    of an already loaded day is quarantined as skipped."""
+    return _facility_split(candidates, uses, existing, loaded_uses)
 
 
 def fact_booking_room(details, bookings, rooms, dim_guest, dim_hotel, dim_room, dim_date) -> tuple[DataFrame, DataFrame]:
@@ -152,7 +156,7 @@ def _first_use_per_day(loadable: DataFrame) -> DataFrame:
     struct led by the usage time, combined map-side: a guest using one
     service very often never lands in one task."""
     keys = ["guest_key", "facility_key", "date_key"]
-    first = F.min(F.struct("usage_date", "hotel_key", "service_id", "quantity", "service_price", "total_amount"))
+    first = F.min(F.struct("usage_date", "guest_id", "hotel_key", "service_id", "quantity", "service_price", "total_amount"))
     return loadable.groupBy(*keys).agg(first.alias("_f")).select(*keys, "_f.*")
 
 
@@ -166,7 +170,9 @@ def _facility_fact_rows(firsts: DataFrame) -> DataFrame:
     )
 
 
-def _facility_split(cand: DataFrame, uses: DataFrame, existing: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+def _facility_split(
+    cand: DataFrame, uses: DataFrame, existing: DataFrame | None, loaded_uses: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     loadable = cand.where(F.col(REASON).isNull())
     firsts = _first_use_per_day(loadable)
     repeats = loadable.join(
@@ -174,12 +180,27 @@ def _facility_split(cand: DataFrame, uses: DataFrame, existing: DataFrame | None
         ["guest_key", "facility_key", "date_key", "usage_date"],
         "left_anti",
     ).withColumn(REASON, F.lit("repeated_fact_key"))
+    if loaded_uses is not None:
+        # a use an earlier load put into the fact is never quarantined later
+        repeats = repeats.join(loaded_uses.select("guest_id", "service_id", "usage_date"),
+                               ["guest_id", "service_id", "usage_date"], "left_anti")
+    quarantined = [cand.where(F.col(REASON).isNotNull()).select(*uses.columns, REASON), repeats.select(*uses.columns, REASON)]
     if existing is not None:
         loaded = existing.select(F.col("facility_booking_id").alias("service_id"), "guest_key", "date_key")
+        on_loaded_day = firsts.join(loaded, ["service_id", "guest_key", "date_key"], "left_semi")
         firsts = firsts.join(loaded, ["service_id", "guest_key", "date_key"], "left_anti")
-    unloadable = cand.where(F.col(REASON).isNotNull())
-    quarantine = unloadable.select(*uses.columns, REASON).unionByName(repeats.select(*uses.columns, REASON))
-    return _facility_fact_rows(firsts), quarantine
+        if loaded_uses is not None:
+            # the earliest use of a day already loaded from a different use is skipped, not merged
+            skipped = on_loaded_day.select("guest_id", "service_id", "usage_date").join(
+                loaded_uses.select("guest_id", "service_id", "usage_date"), ["guest_id", "service_id", "usage_date"],
+                "left_anti")
+            quarantined.append(loadable.join(skipped, ["guest_id", "service_id", "usage_date"], "left_semi").select(
+                *uses.columns, F.lit("day_already_loaded").alias(REASON)))
+    lineage = firsts.select("guest_id", "service_id", "usage_date", "guest_key", "facility_key", "date_key")
+    quarantine = quarantined[0]
+    for q in quarantined[1:]:
+        quarantine = quarantine.unionByName(q)
+    return _facility_fact_rows(firsts), quarantine, lineage
 
 
 def fact_facility_booking(uses, services, dim_guest, dim_facility, dim_hotel, dim_date) -> tuple[DataFrame, DataFrame]:
@@ -192,7 +213,7 @@ def fact_facility_booking(uses, services, dim_guest, dim_facility, dim_hotel, di
     is the service's.
     """
     cand = facility_candidates(uses, services, dim_guest, dim_facility, dim_hotel, dim_date)
-    return _facility_split(cand, uses, None)
+    return _facility_split(cand, uses, None)[:2]
 
 
 def fact_facility_delta(uses, services, dim_guest, dim_facility, dim_hotel, dim_date, fact) -> tuple[DataFrame, DataFrame]:
@@ -200,7 +221,7 @@ def fact_facility_delta(uses, services, dim_guest, dim_facility, dim_hotel, dim_
     service and day whose ``(facility_booking_id, guest_key, date_key)`` is not
     loaded yet. A later use of a loaded day is skipped, never merged."""
     cand = facility_candidates(uses, services, dim_guest, dim_facility, dim_hotel, dim_date)
-    return _facility_split(cand, uses, fact)
+    return _facility_split(cand, uses, fact)[:2]
 
 
 def fact_key_collisions(uses: DataFrame) -> DataFrame:

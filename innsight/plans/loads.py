@@ -134,10 +134,11 @@ def initial_load(
         src.as_of("guest_services", as_of), src.as_of("hotel_services", as_of),
         dims["dim_guest"], dims["dim_facility"], dims["dim_hotel"], dims["dim_date"]).persist(StorageLevel.MEMORY_AND_DISK)
     room_fact, room_q = facts.split_room_candidates(room_cand, src.as_of("booking_details", as_of))
-    fac_fact, fac_q = facts.split_facility_candidates(fac_cand, src.as_of("guest_services", as_of), None)
+    fac_fact, fac_q, fac_uses = facts.split_facility_candidates(fac_cand, src.as_of("guest_services", as_of), None)
     concurrently({
         "room": lambda: v.append("fact_booking_room", room_fact),
         "facility": lambda: v.append("fact_facility_booking", fac_fact),
+        "facility_uses": lambda: v.append("loaded_facility_uses", fac_uses),
         "room_quarantine": lambda: v.replace("quarantine_fact_booking_room", room_q),
         "facility_quarantine": lambda: v.replace("quarantine_fact_facility_booking", fac_q),
     })
@@ -197,10 +198,12 @@ def incremental_run(spark: SparkSession, source_root: str, warehouse_root: str,
         uses, services, dims["dim_guest"], dims["dim_facility"], dims["dim_hotel"], dims["dim_date"]
     ).persist(StorageLevel.MEMORY_AND_DISK)
     room_delta, room_q = facts.split_room_candidates(room_cand, details)
-    fac_delta, fac_q = facts.split_facility_candidates(fac_cand, uses, old["fact_facility_booking"])
+    fac_delta, fac_q, fac_uses = facts.split_facility_candidates(
+        fac_cand, uses, old["fact_facility_booking"], old.get("loaded_facility_uses"))
     written = concurrently({
         "fact_booking_room": lambda: v.append("fact_booking_room", room_delta),
         "fact_facility_booking": lambda: v.append("fact_facility_booking", fac_delta),
+        "loaded_facility_uses": lambda: v.append("loaded_facility_uses", fac_uses),
         "room_quarantine": lambda: v.replace("quarantine_fact_booking_room", room_q),
         "facility_quarantine": lambda: v.replace("quarantine_fact_facility_booking", fac_q),
     })

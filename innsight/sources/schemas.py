@@ -145,6 +145,14 @@ WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
         ("facility_total_amount", AMOUNT)),
 }
 
+# Which service use each facility fact row came from, appended with the fact,
+# so a later load can tell a skipped use of a loaded day from the loaded one.
+LINEAGE_SCHEMAS: dict[str, T.StructType] = {
+    "loaded_facility_uses": _schema(
+        ("guest_id", LONG), ("service_id", LONG), ("usage_date", TS), ("guest_key", LONG), ("facility_key", LONG),
+        ("date_key", INT)),
+}
+
 DIMENSIONS = ("dim_date", "dim_guest", "dim_hotel", "dim_room", "dim_facility")
 FACTS = ("fact_booking_room", "fact_facility_booking")
 WAREHOUSE_TABLES = DIMENSIONS[1:] + ("dim_date",) + FACTS

@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
-from innsight.sources.schemas import FACTS, WAREHOUSE_SCHEMAS
+from innsight.sources.schemas import FACTS, LINEAGE_SCHEMAS, WAREHOUSE_SCHEMAS
+
+SEGMENTED = {**{f: WAREHOUSE_SCHEMAS[f] for f in FACTS}, **LINEAGE_SCHEMAS}
 
 PUBLISHED = "_published"
 
@@ -95,8 +97,8 @@ class Warehouse:
 
     def read(self, name: str, rel_paths: list[str], with_year: bool = False) -> DataFrame:
         paths = [f"{self.root}/{p}" for p in rel_paths]
-        if name in FACTS:
-            schema = T.StructType(WAREHOUSE_SCHEMAS[name].fields + [
+        if name in SEGMENTED:
+            schema = T.StructType(SEGMENTED[name].fields + [
                 T.StructField("segment", T.StringType()), T.StructField("year", T.IntegerType())])
             if not paths:
                 df = self.spark.createDataFrame([], schema)

@@ -108,3 +108,17 @@ def test_scd1_guest_is_idempotent(spark):
     twice = scd.scd1_guest_changes(once, cleansed)
     assert {r["_action"] for r in twice.collect()} == {"kept"}
     assert {r["guest_id"]: r["guest_full_name"] for r in once.collect()} == {1: "A B", 2: "C "}
+
+
+def test_skipped_same_day_use_is_quarantined(spark, loaded):
+    root, _, _ = loaded
+    wh = Warehouse(spark, root)
+    q = {(r["guest_id"], r["service_id"], r["usage_date"].hour): r["reason"]
+         for r in wh.table("quarantine_fact_facility_booking").collect()}
+    # the late 07:00 use of an already loaded day is skipped; the loaded 08:00 use is not quarantined
+    assert q[(10, 1000, 7)] == "day_already_loaded"
+    assert (10, 1000, 8) not in q
+    assert q[(10, 1000, 19)] == "repeated_fact_key"
+    assert q[(10, 9999, 9)] == "service"
+    uses = {(r["guest_id"], r["service_id"], r["usage_date"].hour) for r in wh.table("loaded_facility_uses").collect()}
+    assert uses == {(10, 1000, 8), (11, 1001, 9), (12, 1001, 9)}
