@@ -86,6 +86,7 @@ def build_warehouse(spark: SparkSession, root: str) -> BuiltWarehouse:
     latest, into a new folder under the shared folder; once per session."""
     key = (spark.sparkContext.applicationId, os.path.abspath(root))
     if key not in _WAREHOUSES:
+        discovering = time.perf_counter()
         first, last = first_extract(spark, root), latest_extract(spark, root)
         path = scratch_path(spark, "warehouse")
         started = time.perf_counter()
@@ -94,7 +95,8 @@ def build_warehouse(spark: SparkSession, root: str) -> BuiltWarehouse:
         initial_version = wh.current_version()
         loaded = time.perf_counter()
         result = loads.incremental_run(spark, root, path, last)
-        seconds = {"initial_load": loaded - started, "incremental_load": time.perf_counter() - loaded}
+        seconds = {"extract_discovery": started - discovering, "initial_load": loaded - started,
+                   "incremental_load": time.perf_counter() - loaded}
         _WAREHOUSES[key] = BuiltWarehouse(
             wh, initial_version, result.version, result.load_counts, first, last, seconds)
     return _WAREHOUSES[key]
