@@ -8,3 +8,11 @@ Conventions that hold for every operator: a null text counts as an empty one,
 rows that repeat an id are one document, and columns an operator does not need
 are ignored, whatever their names.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks receive this package's functions with the job, so executors need no copy
+# of it. Broadcast values must then be of types that every worker knows.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -39,6 +39,7 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     marked = hashed.withColumn("maybe", may_contain(hashed, "hash", bloom_filter(hashed, "hash", 2, bits), bits))
     repeated = marked.filter("maybe")
     groups = repeated.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    groups = groups.checkpoint()  # shuffled anew for the join, whose large partitions Spark can then split
     grouped = repeated.join(groups, "text_sha256")
     single = marked.filter("not maybe").withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")})
     columns = ["doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"]

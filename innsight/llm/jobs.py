@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from innsight.llm import exact_copies as copies
-from innsight.llm import mixing, sharding
+from innsight.llm import decontamination, language, licenses, mixing, sharding, toxicity
 from innsight.session import scratch_path
 
 
@@ -26,3 +26,23 @@ def shard_places(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which of equal texts stays."""
     return copies.exact_copies(documents(spark, folder))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences each document names."""
+    return licenses.license_scan(documents(spark, folder))
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from the labelled three quarters."""
+    return language.predict_languages(documents(spark, folder))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic."""
+    return toxicity.toxicity_scores(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents contain."""
+    return decontamination.benchmark_leaks(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
