@@ -216,3 +216,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = S
         id_type = narrow.schema["doc_id"].dataType.simpleString()
         return docs.sparkSession.createDataFrame([], f"doc_id {id_type}, item_id long, first_word long, n_words int, edits int, similarity double")
     return reduce(DataFrame.unionByName, found)
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The documents that contain no benchmark item, with all their columns; rows without an id stay."""
+    leaks = benchmark_leaks(docs, benchmark, similarity, id_column, text_column).select(F.col("doc_id").alias(id_column)).distinct()
+    return docs.join(leaks, id_column, "left_anti").select(docs.columns)

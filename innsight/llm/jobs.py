@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from innsight.llm import exact_copies as copies
-from innsight.llm import decontamination, language, licenses, mixing, sharding, toxicity
+from innsight.llm import decontamination, language, licenses, mixing, repeated_strings, sharding, toxicity
+from innsight.llm import near_copies as near
 from innsight.session import scratch_path
 
 
@@ -46,3 +47,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that documents contain."""
     return decontamination.benchmark_leaks(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their runs of three words."""
+    return near.near_copies(documents(spark, folder), shingle_words=3, similarity=0.85)
+
+
+def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document keeps after strings of 200 bytes that occur twice are removed."""
+    return repeated_strings.remove_repeated_strings(documents(spark, folder))

@@ -138,3 +138,17 @@ def predict_languages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     found = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(rest == 2, F.lit(False)).alias("held_out"),
                         identify(docs, F.col(text_column), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def identified_documents(docs: DataFrame, least: float = 0.5, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang") -> DataFrame:
+    """The documents whose text has a language.
+
+    Texts without letters go, and those for which no language reaches the
+    least probability. If no row has a language to learn from, all stay that
+    have letters.
+    """
+    model = train(docs, text_column, lang_column, id_column)
+    if not model.languages:
+        return docs.filter(F.col(text_column).rlike(r"\p{L}"))
+    found = identify(docs, F.col(text_column), model)
+    return docs.filter((found["lang"] != UNKNOWN) & (found["score"] >= least))

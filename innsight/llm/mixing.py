@@ -134,13 +134,15 @@ def mix_sources(docs: DataFrame, sources: Column, size: Column, quotas: dict[str
     size are taken together.
     """
     spark = docs.sparkSession
-    placed = docs.withColumns({
-        "pattern": F.to_json(F.array_sort(F.array_distinct(F.coalesce(sources, F.array())))),
-        "size_class": F.when(size > 0, F.floor(F.log2(size))).cast("int"),
-        "mix_bin": F.pmod(F.xxhash64(F.col(id_column), F.lit(seed)), F.lit(BINS)).cast("int"),
-    })
+    own = [c for c in docs.columns if c not in ("mix_sources", "mix_repeats")]
+    placed = docs.select(  # the document is packed, so its columns may have any names
+        F.struct(*own).alias("document"),
+        F.to_json(F.array_sort(F.array_distinct(F.coalesce(sources, F.array())))).alias("pattern"),
+        F.when(size > 0, F.floor(F.log2(size))).cast("int").alias("size_class"),
+        F.pmod(F.xxhash64(F.col(id_column), F.lit(seed)), F.lit(BINS)).cast("int").alias("mix_bin"),
+        size.alias("words"))
     histograms: dict = defaultdict(lambda: defaultdict(lambda: [0] * BINS))
-    for r in placed.filter("size_class is not null").groupBy("pattern", "size_class", "mix_bin").agg(F.sum(size).alias("words")).collect():
+    for r in placed.filter("size_class is not null").groupBy("pattern", "size_class", "mix_bin").agg(F.sum("words").alias("words")).collect():
         histograms[r.pattern][r.size_class][r.mix_bin] = r.words
     histograms = dict(sorted(histograms.items()))
     supply = {g: sum(map(sum, h.values())) for g, h in histograms.items()}
@@ -151,7 +153,7 @@ def mix_sources(docs: DataFrame, sources: Column, size: Column, quotas: dict[str
     taken = F.coalesce(F.filter(copies, lambda r: r["copies"] > 0), F.array().cast("array<struct<source: string, copies: int>>"))
     return (placed.join(F.broadcast(table), ["pattern", "size_class"], "left").withColumn("mix_sources", taken)
             .withColumn("mix_repeats", F.aggregate("mix_sources", F.lit(0), lambda n, r: n + r["copies"]))
-            .drop("pattern", "size_class", "mix_bin", "routes"))
+            .select("document.*", "mix_sources", "mix_repeats"))
 
 
 def weighted_quotas(sizes: dict[str | None, int], weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, cap: float = 2.0) -> dict:
@@ -181,3 +183,13 @@ def source_mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     return (mixed.alias("d").join(F.broadcast(table).alias("t"), F.expr("d.source <=> t.source"))
             .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("mix_repeats")).alias("taken"),
                     "d.source", "mix_repeats"))
+
+
+def mixed_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
+    """The documents as the weighted mix takes them: left out, once, or repeated as further rows."""
+    sizes = {r.source: r.words for r in docs.select(F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size"))
+             .groupBy("source").agg(F.sum("size").alias("words")).collect()}
+    quotas = {s: round(t) for s, t in weighted_quotas(sizes).items()}
+    mixed = mix_sources(docs, F.array(source_column), word_count(F.col(text_column)), quotas, id_column=id_column)
+    copies = F.explode(F.array_repeat(F.lit(0), F.col("mix_repeats")))
+    return mixed.withColumn("mix_sources", copies).select([c for c in docs.columns if c not in ("mix_sources", "mix_repeats")])

@@ -184,3 +184,9 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8
     result = sketched.select("doc_id", *identity).join(grouped.select(*identity, "id"), identity, "left")
     return result.select("doc_id", "n_shingles", F.coalesce("id", "doc_id").alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def without_near_copies(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One document of each group of near copies, with all its columns; rows without an id stay."""
+    dropped = near_copies(docs, shingle_words, similarity, id_column, text_column).filter("not kept").select(F.col("doc_id").alias(id_column))
+    return docs.join(dropped, id_column, "left_anti").select(docs.columns)

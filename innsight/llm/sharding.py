@@ -81,7 +81,7 @@ def shard_documents(docs: DataFrame, folder: str, shards: int = 8, slots: int =
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """All columns of the documents, the virtual slot and the shard; no row moves.
 
-    ``folder`` receives the versions of the slot map. Columns named
+    ``folder`` receives the versions of the slot map. Existing columns named
     ``virtual_slot`` or ``shard`` are replaced. Rows with a null id share one
     slot, rows that repeat an id share theirs.
     """
