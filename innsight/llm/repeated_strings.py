@@ -19,12 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innsight.llm.bloom import bloom_filter, may_contain
+from innsight.llm.tables import stored
 from innsight.llm.texts import Slice, prefix_hashes, slices, span_hashes
 from innsight.session import shared_folder
 
 LENGTH = 200
 ANCHOR = 32  # bytes of an anchor
-CHUNK = 4 << 20  # bytes of stretches sorted at once
+CHUNK = 2 << 20  # bytes of stretches gathered before whole anchors are compared
+TOGETHER = 1_000  # stretches whose suffixes are sorted at once, or more if they share an anchor
 PLACE_BITS = np.uint64(28)  # of a place within one slice of text
 
 
@@ -76,8 +78,8 @@ def repeated_windows(data: np.ndarray, starts: np.ndarray, length: int) -> np.nd
         follows[1:] = (starts[one[1:]] == starts[one[:-1]] + 1) & (starts[other[1:]] == starts[other[:-1]] + 1)
     equal = data[starts[one] + length - 1] == data[starts[other] + length - 1]
     heads = np.flatnonzero(~follows)
-    for first in range(0, len(heads), 20_000):
-        some = heads[first:first + 20_000]
+    for first in range(0, len(heads), 4_000):
+        some = heads[first:first + 4_000]
         places = np.arange(length)
         equal[some] = (data[starts[one[some]][:, None] + places] == data[starts[other[some]][:, None] + places]).all(axis=1)
     found = np.zeros(len(starts), bool)
@@ -122,7 +124,7 @@ def repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
                 times = np.diff(np.append(first, len(rows)))
                 yield pa.RecordBatch.from_arrays([pa.array(ids[part.first + rows[first]]), pa.array(anchors[first].view(np.int64)), pa.array(times)], ["text_id", "anchor", "times"])
 
-    found = texts.mapInArrow(find, "text_id long, anchor long, times long").checkpoint()
+    found = stored(texts.mapInArrow(find, "text_id long, anchor long, times long"), "anchors")
     often = found.groupBy("anchor").agg(F.sum("times").alias("times")).filter("times > 1").select("anchor")
     return found.join(often, "anchor", "left_semi").groupBy("text_id").agg(F.collect_list("anchor").alias("anchors"))
 
@@ -154,10 +156,17 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
             anchors = rows.column("anchor").to_numpy()
             whole = int(np.searchsorted(anchors, anchors[-1]))  # the last anchor may go on
             if whole:
-                yield compare_stretches(rows.slice(0, whole), length)
+                yield from pieces(rows.slice(0, whole))
                 held = rows.slice(whole).combine_chunks().to_batches()
         if held:
-            yield compare_stretches(pa.Table.from_batches(held), length)
+            yield from pieces(pa.Table.from_batches(held))
+
+    def pieces(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        anchors, first = rows.column("anchor").to_numpy(), 0
+        while first < len(rows):
+            last = int(np.searchsorted(anchors, anchors[min(first + TOGETHER, len(rows)) - 1], "right"))
+            yield compare_stretches(rows.slice(first, last - first), length)
+            first = last
 
     stretches = texts.mapInArrow(cut, "anchor long, text_id long, place long, stretch binary")
     return stretches.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "text_id long, low long, high long")
@@ -197,7 +206,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, id_column: st
     texts = distinct_texts(long, whole.filter(F.col("n_bytes") >= length))
     anchors = repeated_anchors(texts, length).checkpoint()
     met = texts.withColumn("maybe", may_contain(texts, "text_id", bloom_filter(anchors, "text_id"))).filter("maybe").drop("maybe")
-    met = met.join(anchors, "text_id").checkpoint()
+    met = stored(met.join(anchors, "text_id"), "texts-with-repeats")
     ranges = repeated_ranges(met, length).groupBy("text_id").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
     cleaned = met.select("text_id", "text").join(ranges, "text_id").mapInArrow(remove_ranges, "text_id long, n_removed long, n_spans long, kept_sha256 string")
     copied = whole.groupBy("text_id").agg(F.count("*").alias("copies")).filter("copies > 1")

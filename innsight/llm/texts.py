@@ -1,7 +1,7 @@
 """Words and rolling hashes of whole Arrow batches, as numpy arrays.
 
-Texts are handled as UTF-8 bytes. A batch is cut into slices of a few
-megabytes (one document is never cut), so working arrays stay small whatever
+Texts are handled as UTF-8 bytes. A batch is cut into slices of half a
+megabyte (one document is never cut), so working arrays stay small whatever
 the batch size.
 """
 
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
