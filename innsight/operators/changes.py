@@ -50,20 +50,24 @@ def email_local_part(first: Column, last: Column) -> Column:
     return F.lower(F.regexp_replace(name, " ", "."))
 
 
-def unique_emails(guests: DataFrame, default_domain: str = "guests.example") -> DataFrame:
-    """A unique address per guest built from the name at the domain of the
-    guest's current address: the first holder (by guest id) of a name gets
-    ``first.last@domain``, later ones ``first.last1@domain``, ``first.last2@...``.
-
-    Numbering uses bucketed offsets, so one very common name is spread over
-    many tasks."""
-    domain = F.coalesce(F.nullif(F.substring_index(F.col("email"), "@", -1), F.col("email")), F.lit(default_domain))
-    base = guests.select(
-        "guest_id", email_local_part(F.col("first_name"), F.col("last_name")).alias("_local"),
-        F.lower(F.trim(domain)).alias("_domain"))
-    numbered = number_rows(base, "guest_id", "_n", 0, partition_by=("_local", "_domain"))
-    suffix = F.when(F.col("_n") == 0, F.lit("")).otherwise(F.col("_n").cast("string"))
-    return numbered.select("guest_id", F.concat(F.col("_local"), suffix, F.lit("@"), F.col("_domain")).alias("email"))
+def unique_emails(guests: DataFrame, domain: str = "guests.example") -> DataFrame:
+    """A unique address per guest built from the name: the first holder (by
+    guest id) of a name gets ``first.last@domain``, later ones
+    ``first.last1@domain``, ``first.last2@...``.
+
+    A number is left out where it would spell another guest's name, as
+    ``ann.lee1`` does for a guest called Lee1. Numbering uses bucketed offsets,
+    so one very common name is spread over many tasks."""
+    base = guests.select("guest_id", email_local_part(F.col("first_name"), F.col("last_name")).alias("_local"))
+    numbered = number_rows(base, "guest_id", "_n", 0, partition_by=("_local",))
+    digits = F.length(F.regexp_extract("_local", r"([0-9]{1,9})$", 1))
+    taken = numbered.select("_local").distinct().where(digits > 0).select("_local", F.explode(F.sequence(F.lit(1), digits)).alias("_k"))
+    taken = taken.select(
+        F.expr("left(_local, length(_local) - _k)").alias("_local"), F.expr("right(_local, _k)").alias("_number"),
+    ).where(~F.col("_number").startswith("0")).groupBy("_local").agg(F.array_sort(F.collect_set(F.col("_number").cast("long"))).alias("_taken"))
+    free = F.aggregate(F.coalesce("_taken", F.array().cast("array<long>")), F.col("_n"), lambda n, t: F.when(t <= n, n + 1).otherwise(n))
+    suffix = F.when(F.col("_n") == 0, F.lit("")).otherwise(free.cast("string"))
+    return numbered.join(taken, "_local", "left").select("guest_id", F.concat(F.col("_local"), suffix, F.lit(f"@{domain}")).alias("email"))
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

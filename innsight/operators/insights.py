@@ -75,14 +75,11 @@ def ytd_growth(room_fact: DataFrame, facility_fact: DataFrame, dim_date: DataFra
     revenue = room_fact.select("date_key", F.col("calculated_booking_amount").alias("amount")).unionByName(
         facility_fact.select("date_key", F.col("facility_total_amount").alias("amount")))
     in_span = (F.col("date_key") % 10000) <= cut_mmdd
-    per_year = revenue.where(in_span).groupBy(year_from_key(F.col("date_key")).alias("year")).agg(
-        F.sum("amount").cast("decimal(23,2)").alias("ytd_revenue"))
-    prev = per_year.select((F.col("year") + 1).alias("year"), F.col("ytd_revenue").alias("previous_ytd_revenue"))
-    out = per_year.join(prev, "year", "left").withColumn(
-        "growth_pct", round_half_away(percent_change(F.col("ytd_revenue"), F.col("previous_ytd_revenue")), 2).cast("double"))
-    return out.select(
-        "year", F.date_format(cut, "MM-dd").alias("through"), "ytd_revenue", "previous_ytd_revenue", "growth_pct",
-    ).orderBy("year")
+    per_year = revenue.groupBy(year_from_key(F.col("date_key")).alias("year")).agg(
+        F.sum(F.when(in_span, F.col("amount")).otherwise(0)).cast("decimal(23,2)").alias("ytd_revenue"))
+    prev = per_year.select((F.col("year") + 1).alias("year"), F.col("ytd_revenue").alias("prev_ytd_revenue"))
+    ratio = F.col("ytd_revenue").cast("double") / F.nullif(F.col("prev_ytd_revenue").cast("double"), F.lit(0.0))
+    return per_year.join(prev, "year", "left").withColumn("ytd_growth_pct", 100 * (ratio - 1)).orderBy("year")
 
 
 def spend_mix(peer: DataFrame) -> DataFrame:

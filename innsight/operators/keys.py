@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+from innsight.session import shared_folder
+
+BUCKETS = 256
 QUANTILE_ACCURACY = 10000
 
 
@@ -28,12 +30,13 @@ def _bounds(df: DataFrame, order_col: str, buckets: int) -> list:
 
 def _bucket(order_col: str, bounds: list) -> Column:
     """Index of the first bound not below the value; ties share a bucket."""
-    if not bounds:
-        return F.lit(0)
-    expr = F.lit(len(bounds))
-    for i in range(len(bounds) - 1, -1, -1):
-        expr = F.when(F.col(order_col) <= F.lit(bounds[i]), F.lit(i)).otherwise(expr)
-    return expr
+    def search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(F.col(order_col) <= F.lit(bounds[middle]), search(low, middle)).otherwise(search(middle + 1, high))
+
+    return search(0, len(bounds))
 
 
 def number_rows(
@@ -43,7 +46,7 @@ def number_rows(
     start: int | Column = 1,
     partition_by: tuple[str, ...] = (),
     tie_break: tuple[str, ...] = (),
-    buckets: int | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Adds ``out_col``: ``start`` plus the row's position (from 0) in ascending
     ``order_col`` (then ``tie_break``) order within ``partition_by``.
@@ -53,9 +56,8 @@ def number_rows(
     is split over all buckets, so no task receives more than about
     ``1 / buckets`` of the data.
     """
-    spark = df.sparkSession
-    if buckets is None:
-        buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    shared_folder(df.sparkSession)
+    df = df.checkpoint()  # read for the bounds, the sizes and the rows
     bounds = _bounds(df, order_col, buckets)
     keyed = df.withColumn("_bucket", _bucket(order_col, bounds))
     part = list(partition_by)

@@ -206,25 +206,17 @@ def facility_type_revenue(facility_fact: DataFrame, dim_facility: DataFrame) ->
         F.sum("_qty").cast("long").alias("quantity"))
 
 
-EXACT_BELOW = 200
-
-
-def approx_guest_reach(room_fact: DataFrame, facility_fact: DataFrame, dim_hotel: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_guest_reach(room_fact: DataFrame, facility_fact: DataFrame, dim_hotel: DataFrame, log_entries: int = 14) -> DataFrame:
     """Distinct guests per hotel and year across both facts.
 
-    Large groups are estimated with HyperLogLog++ sketches merged map-side
-    (relative error about ``rsd``); groups whose estimate is small are
-    counted exactly, from their own rows only, so counts up to a hundred are
-    exact."""
+    Theta sketches merge map-side. A sketch counts exactly until it has about
+    ``2 ** log_entries`` guests and is within 2% or so beyond."""
     year = year_from_key(F.col("date_key")).alias("year")
     acts = room_fact.select("hotel_key", year, "guest_key").unionByName(
         facility_fact.select("hotel_key", year, "guest_key"))
-    est = acts.groupBy("hotel_key", "year").agg(F.approx_count_distinct("guest_key", rsd).alias("_est"))
-    small = est.where(F.col("_est") <= EXACT_BELOW).select("hotel_key", "year")
-    exact = (acts.join(small, ["hotel_key", "year"], "left_semi").distinct()
-             .groupBy("hotel_key", "year").agg(F.count(F.lit(1)).alias("_exact")))
-    out = est.join(exact, ["hotel_key", "year"], "left").join(dim_hotel.select("hotel_key", "hotel_id"), "hotel_key")
-    return out.select("hotel_id", "year", F.coalesce("_exact", "_est").cast("double").alias("distinct_guests"))
+    reach = acts.groupBy("hotel_key", "year").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("guest_key", log_entries)).cast("double").alias("distinct_guests"))
+    return reach.join(dim_hotel.select("hotel_key", "hotel_id"), "hotel_key").select("hotel_id", "year", "distinct_guests")
 
 
 def approx_lead_time_quantiles(prepaid: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -485,9 +485,9 @@ def late_arrivals(spark, root, cut=None, first=None):
     ])
 
 
-def unique_emails(spark, root):
-    """A unique name-based address for every guest of the latest extract."""
-    return changes.unique_emails(source_snapshot(spark, root, "guests", latest_extract(spark, root)))
+def unique_emails(spark, root, as_of=None, domain: str = "guests.example"):
+    """A unique name-based address for every guest, by default of the latest extract."""
+    return changes.unique_emails(source_snapshot(spark, root, "guests", as_of or latest_extract(spark, root)), domain)
 
 
 # -- reports ------------------------------------------------------------------------------
@@ -627,7 +627,7 @@ def report_chart_data(spark, root):
         F.col("direction").alias("series"), F.col("pct_change").alias("value"))
     ytd = ytd_growth(spark, root).select(
         F.lit("ytd_growth").alias("chart"), F.col("year").cast("string").alias("x"),
-        F.lit("growth_pct").alias("series"), F.col("growth_pct").alias("value"))
+        F.lit("ytd_growth_pct").alias("series"), F.col("ytd_growth_pct").alias("value"))
     quarters = complete_quarters(spark, root).select(
         F.lit("complete_quarters").alias("chart"), F.concat_ws(" ", F.col("year").cast("string"), "quarter").alias("x"),
         F.lit("room_revenue").alias("series"), F.col("room_revenue").cast("double").alias("value"))

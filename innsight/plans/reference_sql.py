@@ -236,11 +236,12 @@ cut AS (SELECT max(full_date) AS cutoff FROM (SELECT date_key FROM fr1 UNION ALL
         JOIN cal USING (date_key)),
 amounts AS (SELECT date_key, calculated_booking_amount AS amount FROM fr1
             UNION ALL SELECT date_key, facility_total_amount FROM ff1),
-y AS (SELECT CAST(a.date_key / 10000 AS INTEGER) AS year, CAST(sum(a.amount) AS DECIMAL(23,2)) AS ytd_revenue
-      FROM amounts a, cut WHERE a.date_key % 10000 <= month(cut.cutoff) * 100 + day(cut.cutoff) GROUP BY 1)
-SELECT y.year, strftime(cut.cutoff, '%m-%d') AS through, y.ytd_revenue, p.ytd_revenue AS previous_ytd_revenue,
-       CAST(round((y.ytd_revenue - p.ytd_revenue) * 100.0 / p.ytd_revenue, 2) AS DOUBLE) AS growth_pct
-FROM y LEFT JOIN y p ON p.year = y.year - 1, cut ORDER BY y.year"""
+y AS (SELECT CAST(a.date_key // 10000 AS INTEGER) AS year, CAST(coalesce(sum(a.amount) FILTER (
+          WHERE a.date_key % 10000 <= month(cut.cutoff) * 100 + day(cut.cutoff)), 0) AS DECIMAL(23,2)) AS ytd_revenue
+      FROM amounts a, cut GROUP BY 1)
+SELECT y.year, y.ytd_revenue, p.ytd_revenue AS prev_ytd_revenue,
+       100 * (CAST(y.ytd_revenue AS DOUBLE) / nullif(CAST(p.ytd_revenue AS DOUBLE), 0) - 1) AS ytd_growth_pct
+FROM y LEFT JOIN y p ON p.year = y.year - 1 ORDER BY y.year"""
 
 
 def _changes(table: str, key: str, columns: list[str]) -> str:

@@ -3,6 +3,8 @@
 Plain Parquet has no transactions, so a warehouse folder holds immutable
 versions. A load writes every table of a new version, audits it, and only then
 publishes it by creating a marker file named after a growing sequence number.
+A load claims the number that follows the last one it saw when it began, so of
+two loads from the same base only the first can publish.
 Readers open the version of the highest marker. A failed or stopped load
 leaves an unpublished folder behind that no reader ever opens, and the
 previous version stays readable. Facts are partitioned by calendar year so
@@ -13,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql import functions as F
@@ -24,6 +27,10 @@ SEGMENTED = {**{f: WAREHOUSE_SCHEMAS[f] for f in FACTS}, **LINEAGE_SCHEMAS}
 PUBLISHED = "_published"
 
 
+class ConcurrentLoadError(RuntimeError):
+    """Another load published first; this one has to start again from its version."""
+
+
 class _FileSystem:
     """The few file operations the publish protocol needs, through Hadoop's API
     so the same code works on local disks, HDFS and object stores."""
@@ -118,19 +125,32 @@ class Warehouse:
     def begin(self, base: str | None = None) -> "VersionWriter":
         """Starts a new version, optionally carrying the tables of ``base``."""
         carried = dict(self.manifest(base)) if base else {}
-        return VersionWriter(self, f"v{uuid.uuid4().hex[:16]}", carried)
+        return VersionWriter(self, f"v{uuid.uuid4().hex[:16]}", carried, self._last_sequence() + 1)
+
+    def _last_sequence(self) -> int:
+        """The highest number published or claimed so far; 0 if there is none."""
+        names = self._fs.list_names(f"{self.root}/{PUBLISHED}")
+        return max((int(n.partition("-")[0]) for n in names if n.partition("-")[0].isdigit()), default=0)
+
+    def publish(self, version: str, sequence: int) -> None:
+        """Makes ``version`` the one readers open.
 
-    def publish(self, version: str) -> None:
-        """Makes ``version`` the one readers open; creating the marker is atomic."""
-        seq = (self.published_versions() or [(0, "")])[-1][0] + 1
-        self._fs.touch(f"{self.root}/{PUBLISHED}/{seq:012d}-{version}")
+        Creating the claim fails if another load took the number since this
+        one began; then nothing is published.
+        """
+        try:
+            self._fs.touch(f"{self.root}/{PUBLISHED}/{sequence:012d}")
+        except Py4JJavaError as error:
+            raise ConcurrentLoadError(f"another load published to {self.root} in the meantime") from error
+        self._fs.touch(f"{self.root}/{PUBLISHED}/{sequence:012d}-{version}")
 
 
 class VersionWriter:
     """Collects the tables of one unpublished version."""
 
-    def __init__(self, warehouse: Warehouse, version: str, carried: dict[str, list[str]]):
+    def __init__(self, warehouse: Warehouse, version: str, carried: dict[str, list[str]], sequence: int):
         self.warehouse = warehouse
+        self.sequence = sequence
         self.version = version
         self.paths = {k: list(v) for k, v in carried.items()}
 
@@ -185,4 +205,4 @@ class VersionWriter:
 
     def publish(self) -> None:
         self.commit()
-        self.warehouse.publish(self.version)
+        self.warehouse.publish(self.version, self.sequence)

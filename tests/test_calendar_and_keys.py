@@ -1,5 +1,7 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from innsight.operators.calendar import dim_date
 from innsight.operators.keys import number_rows, surrogate_keys
 
@@ -56,3 +58,15 @@ def test_number_rows_global_ties_broken(spark):
     df = spark.createDataFrame([(1.0, 3), (1.0, 1), (0.5, 9), (2.0, 2)], "x double, id long")
     got = sorted((r["n"], r["id"]) for r in number_rows(df, "x", "n", 1, tie_break=("id",), buckets=3).collect())
     assert [i for _, i in got] == [9, 1, 3, 2]
+
+
+def test_keys_do_not_depend_on_shuffle_partitions(spark):
+    values = spark.range(0, 5000, 3).select((F.col("id") * 7919 % 10007).alias("id"))
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in ("8", "1000"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            found.append(sorted(map(tuple, surrogate_keys(values, "id").collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1] == [(v, k) for k, v in enumerate(sorted({i * 7919 % 10007 for i in range(0, 5000, 3)}), 1)]

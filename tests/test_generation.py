@@ -9,18 +9,19 @@ from innsight.sources.schemas import SOURCE_REFERENCES, SOURCE_SCHEMAS, SOURCE_U
 def test_unique_emails_against_brute_force(spark):
     # made-up guests: one very common name, a name with a space, a null last name and a guest without an address
     rows = [(i, "Ann", "Lee", f"x{i}@mail.test") for i in range(1, 400)]
-    rows += [(1000, "Mary Jo", "Ray", "m@other.test"), (1001, "Bo", None, None), (1002, "Ann", "Lee", "a@other.test")]
+    rows += [(1000, "Mary Jo", "Ray", "m@other.test"), (1001, "Bo", None, None), (1002, "Ann", "Lee", "a@other.test"),
+             (1003, "Ann", "Lee1", None), (1004, "Ann", "Lee12", None)]
     guests = spark.createDataFrame(rows, "guest_id long, first_name string, last_name string, email string")
-    got = {r["guest_id"]: r["email"] for r in unique_emails(guests).collect()}
-    seen: dict[str, int] = {}
-    expected = {}
-    for gid, first, last, email in sorted(rows):
-        local = f"{first or ''}.{last or ''}".replace(" ", ".").lower()
-        domain = email.split("@", 1)[1] if email else "guests.example"
-        n = seen.get((local, domain), 0)
-        seen[(local, domain)] = n + 1
-        expected[gid] = f"{local}{n if n else ''}@{domain}"
-    assert got == expected
+    got = {r["guest_id"]: r["email"] for r in unique_emails(guests, "hotel.test").collect()}
+    names = {gid: f"{first or ''}.{last or ''}".replace(" ", ".").lower() for gid, first, last, _ in rows}
+    used, expected = set(names.values()), {}
+    for gid in sorted(names):
+        if names[gid] not in {names[g] for g in expected}:
+            expected[gid] = names[gid]
+        else:
+            expected[gid] = next(x for n in range(1, 1000) if (x := f"{names[gid]}{n}") not in used)
+            used.add(expected[gid])
+    assert got == {gid: f"{name}@hotel.test" for gid, name in expected.items()}
     assert len(set(got.values())) == len(got)
 
 

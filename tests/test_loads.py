@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from innsight.operators import dimensions, scd
 from innsight.plans import loads
-from innsight.sources.storage import Warehouse
+from innsight.sources.storage import ConcurrentLoadError, Warehouse
 from tiny_source import T1, T2, write_source
 
 
@@ -97,6 +97,17 @@ def test_failed_audit_publishes_nothing(spark, source):
     assert Warehouse(spark, root).current_version() == before
 
 
+def test_second_of_two_loads_from_one_base_publishes_nothing(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="innsight-wh-"))
+    first, second = wh.begin(), wh.begin()
+    for writer in (first, second):
+        writer.replace("dim_guest", spark.range(1))
+    first.publish()
+    with pytest.raises(ConcurrentLoadError):
+        second.publish()
+    assert wh.current_version() == first.version
+
+
 def test_scd1_guest_is_idempotent(spark):
     # made-up guests for the test
     guests = spark.createDataFrame(
