@@ -24,7 +24,7 @@ from innsight.session import shared_folder
 BINS = 196
 MISSED = 1e-4  # chance that two documents just similar enough meet in no bucket
 MORE_HUBS = 8
-AGREEING = 128  # bins of which two bits are kept to tell unlike pairs early
+PARITY_BITS = 1024  # of each set, to tell unlike pairs before reading their sets
 
 
 def band_rows(similarity: float) -> int:
@@ -69,8 +69,20 @@ def sketches(sets: list[np.ndarray]) -> np.ndarray:
     return least
 
 
+def parities(sets: list[np.ndarray]) -> np.ndarray:
+    """Whether an odd number of a set's hashes fall into each of 1,024 places, as 16 words of bits.
+
+    Two sets' bits differ in at most as many places as the sets have members
+    that the other lacks.
+    """
+    odd = np.zeros((len(sets), PARITY_BITS), np.uint8)
+    for row, own in enumerate(sets):
+        odd[row] = np.bincount((own & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd, axis=1).view(np.uint64)
+
+
 def sketch_documents(docs: DataFrame, size: int, rows: int) -> DataFrame:
-    """``doc_id``, the set's size, its identity (two sums of hashes), band keys and two bits of each bin."""
+    """``doc_id``, the set's size, its identity (two sums of hashes), band keys and parity bits."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, sets in shingle_sets(batch.column("text"), size):
@@ -81,8 +93,7 @@ def sketch_documents(docs: DataFrame, size: int, rows: int) -> DataFrame:
                     for k in range(band * rows, (band + 1) * rows):
                         key = mix(key * np.uint64(0x9E3779B97F4A7C15) + least[:, k])
                     keys[:, band] = key
-                pairs = (least[:, :AGREEING] & np.uint64(3)).reshape(len(sets), -1, 32) << (np.arange(32, dtype=np.uint64) * np.uint64(2))
-                bits = np.bitwise_or.reduce(pairs, axis=2)
+                bits = parities(sets)
                 sums = [np.array([f(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64) for f in (np.asarray, mix)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, len(sets)), pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, sums),
@@ -109,13 +120,11 @@ def full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
 
 
 def may_link(similarity: float) -> Column:
-    """Whether sizes and sketches of a pair allow the similarity; misses one true pair in 100,000 or so."""
-    differing = sum((F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x5555555555555555)))
-                     for k in range(AGREEING // 32) for x in [F.col("a.bits")[k].bitwiseXOR(F.col("b.bits")[k])]), F.lit(0))
-    expected = 0.75 * (1 - similarity)
-    allowed = AGREEING * (expected + 4.5 * (expected * (1 - expected) / AGREEING) ** 0.5)
+    """Whether sizes and parity bits of a pair allow the similarity; true for every similar pair."""
+    differing = sum((F.bit_count(F.col("a.bits")[k].bitwiseXOR(F.col("b.bits")[k])) for k in range(PARITY_BITS // 64)), F.lit(0))
     small, large = F.least("a.n_shingles", "b.n_shingles"), F.greatest("a.n_shingles", "b.n_shingles")
-    return (small >= similarity * large - 1e-6) & (differing <= allowed)
+    allowed = (1 - similarity) / (1 + similarity) * (small + large)
+    return (small >= similarity * large - 1e-6) & (differing <= allowed + 1e-6)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -153,12 +162,12 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8
     distinct = (sketched.filter("n_shingles > 0 and doc_id is not null").groupBy(identity)
                 .agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.first("bits").alias("bits")).checkpoint())
     # Sets this small are similar only if they are equal.
-    banded = distinct.filter(F.col("n_shingles") >= int(similarity / (1 - similarity))).select("id", "n_shingles", "bits", F.explode("bands").alias("key"))
+    banded = distinct.filter(F.col("n_shingles") >= int(similarity / (1 - similarity))).select("id", F.explode("bands").alias("key"))
     shared = banded.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
     met = banded.join(shared, "key").checkpoint()
     central = met.groupBy("id").agg(F.sum("size").alias("met"))
     rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("met"), "id"))
-    members = met.join(central, "id").withColumn("rank", rank).select("key", "id", "rank", "size", "n_shingles", "bits").withColumn("component", F.col("id")).checkpoint()
+    members = met.join(central, "id").join(distinct.select("id", "n_shingles", "bits"), "id").withColumn("rank", rank).select("key", "id", "rank", "size", "n_shingles", "bits").withColumn("component", F.col("id")).checkpoint()
     sets, links, labels = full_sets(docs, met.select("id").distinct(), shingle_words).checkpoint(), None, None
     low, high = 0, 1
     while not members.isEmpty():
