@@ -6,6 +6,11 @@ that occur once settle all their windows without moving any text. For the
 others, the short stretches around them meet by anchor, and their suffixes are
 merge-sorted by polynomial prefix hashes: suffixes that agree in a whole window
 become neighbours, which are then compared byte by byte.
+
+Equal stretches settle each other wherever they meet, before and after the
+shuffle, and one of them goes on. Stretches around frequent anchors are cut in
+four and meet by the longer string that all windows of such a part share, so
+no task gets everything around a common passage.
 """
 
 from __future__ import annotations
@@ -15,18 +20,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innsight.llm.bloom import bloom_filter, may_contain
 from innsight.llm.tables import stored
-from innsight.llm.texts import Slice, prefix_hashes, slices, span_hashes
+from innsight.llm.texts import Slice, mix, prefix_hashes, slices, span_hashes
 from innsight.session import shared_folder
 
 LENGTH = 200
 ANCHOR = 32  # bytes of an anchor
 CHUNK = 2 << 20  # bytes of stretches gathered before whole anchors are compared
 TOGETHER = 1_000  # stretches whose suffixes are sorted at once, or more if they share an anchor
+OFTEN = 500  # occurrences from which an anchor counts as frequent
+PARTS = 4  # of a stretch around a frequent anchor
+STRETCHES = "anchor long, text_id long, place long, size long, stretch binary"
 PLACE_BITS = np.uint64(28)  # of a place within one slice of text
 
 
@@ -42,10 +51,10 @@ def smallest_in_windows(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchored_stretches(part: Slice, length: int) -> tuple[np.ndarray, ...]:
-    """Row, anchor hash, first and last window start of each run of windows with one anchor."""
+    """Row, anchor hash, first and last window start and anchor place of each run of windows with one anchor."""
     none = np.zeros(0, np.int64)
     if len(part.data) < length:
-        return none, none.view(np.uint64), none, none
+        return none, none.view(np.uint64), none, none, none
     at = np.arange(len(part.data) - ANCHOR + 1)
     hashes = span_hashes(prefix_hashes(part.data), at, at + ANCHOR)
     ranked = (hashes >> PLACE_BITS << PLACE_BITS) | at.astype(np.uint64)  # of equal anchors the first counts
@@ -54,11 +63,56 @@ def anchored_stretches(part: Slice, length: int) -> tuple[np.ndarray, ...]:
     inside = np.arange(len(chosen)) + length <= part.offsets[1:][rows]
     starts = np.flatnonzero(inside)
     if not len(starts):
-        return none, none.view(np.uint64), none, none
+        return none, none.view(np.uint64), none, none, none
     begins = np.flatnonzero(np.diff(chosen[starts], prepend=-1) | (np.diff(rows[starts], prepend=-1) != 0))
     lasts = starts[np.append(begins[1:], len(starts)) - 1]
     firsts = starts[begins]
-    return rows[firsts], hashes[chosen[firsts]], firsts, lasts
+    return rows[firsts], hashes[chosen[firsts]], firsts, lasts, chosen[firsts]
+
+
+def cut_frequent(part: Slice, frequent: np.ndarray, runs: tuple[np.ndarray, ...], length: int) -> tuple[np.ndarray, ...]:
+    """The runs of windows, those of frequent anchors cut by how far the window starts before its anchor.
+
+    Equal windows start equally far before it. The windows of a part share all
+    but a few of their bytes; the hash of these takes the anchor's place.
+    """
+    rows, anchors, firsts, lasts, places = runs
+    if not frequent.any():
+        return rows, anchors, firsts, lasts
+    pieces = [[x[~frequent] for x in (rows, anchors, firsts, lasts)]]
+    rows, firsts, lasts, places = (x[frequent] for x in (rows, firsts, lasts, places))
+    prefixes, width = prefix_hashes(part.data), (length - ANCHOR) // PARTS + 1
+    for k in range(PARTS):
+        latest, earliest = places - k * width, places - (k + 1) * width + 1
+        first, last = np.maximum(firsts, earliest), np.minimum(lasts, latest)
+        some = first <= last
+        shared = span_hashes(prefixes, latest[some], earliest[some] + length)
+        pieces.append([rows[some], mix(shared + np.uint64(k)), first[some], last[some]])
+    return tuple(np.concatenate(x) for x in zip(*pieces, strict=True))
+
+
+def settle_equal(rows: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """(one of each different stretch, rows settled by an equal stretch at the same anchor).
+
+    The size of a row is the number of bytes it stands for: 0 if they are
+    settled and the stretch only serves to compare others with it.
+    """
+    anchors, sizes = rows.column("anchor").to_numpy(), rows.column("size").to_numpy()
+    forms = rows.column("stretch").combine_chunks().dictionary_encode().indices.to_numpy()
+    order = np.lexsort((forms, anchors))
+    heads = np.flatnonzero((np.diff(anchors[order], prepend=0) != 0) | (np.diff(forms[order], prepend=-1) != 0))
+    times = np.diff(np.append(heads, len(order)))
+    settled = np.zeros(len(order), bool)
+    settled[order] = np.repeat(times > 1, times)
+    kept = order[heads]
+    left = rows.take(kept).set_column(3, "size", pa.array(np.where(settled[kept], 0, sizes[kept])))
+    return left, rows.filter(pa.array(settled & (sizes > 0)))
+
+
+def as_ranges(rows: pa.Table) -> pa.RecordBatch:
+    low = rows.column("place").to_numpy()
+    return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (rows.column("text_id").to_numpy(), low, low + rows.column("size").to_numpy())],
+                                      ["text_id", "low", "high"])
 
 
 def repeated_windows(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -96,7 +150,7 @@ def compare_stretches(rows: pa.Table, length: int) -> pa.RecordBatch:
         sizes = np.diff(part.offsets) - length + 1
         owner = np.repeat(np.arange(len(sizes)), sizes)
         starts = part.offsets[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        hit = np.flatnonzero(repeated_windows(part.data, starts, length))
+        hit = np.flatnonzero(repeated_windows(part.data, starts, length) & (rows.column("size").to_numpy() > 0)[owner])
         if len(hit):
             breaks = np.flatnonzero((np.diff(starts[hit]) > length) | (np.diff(owner[hit]) != 0)) + 1
             first, last = hit[np.append(0, breaks)], hit[np.append(breaks, len(hit)) - 1]
@@ -112,12 +166,12 @@ def distinct_texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
-    """The anchors of each text that occur anywhere else too, as one array."""
+    """The anchors of each text that occur anywhere else too, and which of them are frequent, as arrays."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("text_id").to_numpy()
             for part in slices(batch.column("text")):
-                rows, anchors, _, _ = anchored_stretches(part, length)
+                rows, anchors, *_ = anchored_stretches(part, length)
                 order = np.lexsort((anchors, rows))
                 rows, anchors = rows[order], anchors[order]
                 first = np.flatnonzero((np.diff(rows, prepend=-1) != 0) | (np.diff(anchors, prepend=0) != 0))
@@ -125,41 +179,54 @@ def repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(ids[part.first + rows[first]]), pa.array(anchors[first].view(np.int64)), pa.array(times)], ["text_id", "anchor", "times"])
 
     found = stored(texts.mapInArrow(find, "text_id long, anchor long, times long"), "anchors")
-    often = found.groupBy("anchor").agg(F.sum("times").alias("times")).filter("times > 1").select("anchor")
-    return found.join(often, "anchor", "left_semi").groupBy("text_id").agg(F.collect_list("anchor").alias("anchors"))
+    often = found.groupBy("anchor").agg(F.sum("times").alias("times")).filter("times > 1")
+    joined = found.drop("times").join(often, "anchor")
+    return joined.groupBy("text_id").agg(F.collect_list("anchor").alias("anchors"), F.collect_list(F.when(F.col("times") >= OFTEN, F.col("anchor"))).alias("frequent"))
 
 
 def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
     """Byte ranges covered by repeated windows, from texts with their ``anchors``."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, wanted = batch.column("text_id").to_numpy(), batch.column("anchors")
+            ids, wanted, frequent = batch.column("text_id").to_numpy(), batch.column("anchors"), batch.column("frequent")
             for part in slices(batch.column("text")):
-                rows, anchors, firsts, lasts = anchored_stretches(part, length)
-                keep = np.zeros(len(rows), bool)
+                runs = anchored_stretches(part, length)
+                rows, anchors = runs[0], runs[1].view(np.int64)
+                keep, often = np.zeros(len(rows), bool), np.zeros(len(rows), bool)
                 for row in np.unique(rows):
                     own = slice(*np.searchsorted(rows, [row, row + 1]))
-                    keep[own] = np.isin(anchors[own].view(np.int64), wanted[part.first + int(row)].values.to_numpy())
-                rows, anchors, firsts, lasts = rows[keep], anchors[keep], firsts[keep], lasts[keep]
+                    keep[own] = np.isin(anchors[own], wanted[part.first + int(row)].values.to_numpy())
+                    often[own] = np.isin(anchors[own], frequent[part.first + int(row)].values.to_numpy())
+                rows, anchors, firsts, lasts = cut_frequent(part, often[keep], tuple(x[keep] for x in runs), length)
                 stretches = pa.array([part.data[a:b + length].tobytes() for a, b in zip(firsts, lasts, strict=True)], pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchors.view(np.int64)), pa.array(ids[part.first + rows]), pa.array(firsts - part.offsets[rows]), stretches],
-                    ["anchor", "text_id", "place", "stretch"])
+                left, settled = settle_equal(pa.table({
+                    "anchor": anchors.view(np.int64), "text_id": ids[part.first + rows], "place": firsts - part.offsets[rows],
+                    "size": lasts - firsts + length, "stretch": stretches}))
+                yield from left.to_batches()
+                # settled rows carry no text and go anywhere
+                yield from settled.set_column(0, "anchor", settled.column("text_id")).set_column(4, "stretch", pa.nulls(len(settled), pa.binary())).to_batches()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
+        held, limit = pa.table({}), CHUNK
         for batch in batches:
-            held.append(batch)
-            if sum(b.nbytes for b in held) < CHUNK:
+            rows = pa.Table.from_batches([batch])
+            open_rows = pc.is_valid(rows.column("stretch"))
+            yield as_ranges(rows.filter(pc.invert(open_rows)))
+            rows = rows.filter(open_rows)
+            held = pa.concat_tables([held, rows]) if len(held) else rows
+            if held.nbytes < limit:
                 continue
-            rows = pa.Table.from_batches(held)
-            anchors = rows.column("anchor").to_numpy()
+            held, settled = settle_equal(held)
+            yield as_ranges(settled)
+            anchors = held.column("anchor").to_numpy()
             whole = int(np.searchsorted(anchors, anchors[-1]))  # the last anchor may go on
-            if whole:
-                yield from pieces(rows.slice(0, whole))
-                held = rows.slice(whole).combine_chunks().to_batches()
-        if held:
-            yield from pieces(pa.Table.from_batches(held))
+            yield from pieces(held.slice(0, whole))
+            held = held.take(np.arange(whole, len(held)))
+            limit = max(CHUNK, 2 * held.nbytes)
+        if len(held):
+            held, settled = settle_equal(held)
+            yield as_ranges(settled)
+            yield from pieces(held)
 
     def pieces(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         anchors, first = rows.column("anchor").to_numpy(), 0
@@ -168,7 +235,7 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
             yield compare_stretches(rows.slice(first, last - first), length)
             first = last
 
-    stretches = texts.mapInArrow(cut, "anchor long, text_id long, place long, stretch binary")
+    stretches = texts.mapInArrow(cut, STRETCHES)
     return stretches.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "text_id long, low long, high long")
 
 

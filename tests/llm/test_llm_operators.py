@@ -43,7 +43,9 @@ def test_near_copies(docs, empty):
     assert near_copies.near_copies(empty).count() == 0
 
 
-def test_repeated_strings(docs, empty):
+@pytest.mark.parametrize("often", [2, 500])
+def test_repeated_strings(docs, empty, monkeypatch, often):
+    monkeypatch.setattr(repeated_strings, "OFTEN", often)
     got = Counter((r.doc_id, r.n_removed, r.kept_sha256) for r in repeated_strings.remove_repeated_strings(docs).collect())
     texts, starts = [(r[0], (r[1] or "").encode()) for r in ROWS], Counter()
     for _, text in texts:
