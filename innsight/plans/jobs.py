@@ -5,13 +5,13 @@
 there: the first extract for the initial load, the latest for incremental
 runs. Jobs that report on "the warehouse" build it once per session and
 source folder, in the shared folder named by ``spark.checkpoint.dir``: the
-initial load at the first extract, then one incremental run at the latest.
+initial load at the first extract, then one incremental run at the latest. A
+new delivery makes the next job build it anew.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 import time
 from dataclasses import dataclass
 
@@ -25,23 +25,29 @@ from innsight.plans import loads
 from innsight.session import scratch_path
 from innsight.streaming import streams
 from innsight.sources.extracts import extract_times as find_extract_times
-from innsight.sources.extracts import source_scan, source_snapshot
+from innsight.sources.extracts import snapshot, source_scan, source_snapshot
 from innsight.sources.schemas import (
     EXTRACT_TABLES, FACT_REFERENCES, MASTER_TABLES, SOURCE_KEYS, SOURCE_REFERENCES, SOURCE_UNIQUE,
     STAFF_TABLES, TRANSACTION_TABLES, WAREHOUSE_UNIQUE,
 )
-from innsight.sources.storage import Warehouse
+from innsight.sources.storage import FileSystem, Warehouse
 
 ALL_SOURCE_TABLES = EXTRACT_TABLES + STAFF_TABLES
 
 
 # -- points in time -----------------------------------------------------------------
 
-_TIMES: dict[tuple[str, str], list[dt.datetime]] = {}
+_TIMES: dict[tuple, list[dt.datetime]] = {}
+
+
+def delivered_state(spark: SparkSession, root: str) -> tuple:
+    """Identifies the session and what the folder holds now, so a new delivery is never missed."""
+    files = FileSystem(spark, root)
+    return spark.sparkContext.applicationId, root, *(files.state(f"{root.rstrip('/')}/{t}.parquet") for t in ALL_SOURCE_TABLES)
 
 
 def extract_times(spark: SparkSession, root: str) -> list[dt.datetime]:
-    key = (spark.sparkContext.applicationId, os.path.abspath(root))
+    key = delivered_state(spark, root)
     if key not in _TIMES:
         _TIMES[key] = find_extract_times(spark, root)
     return _TIMES[key]
@@ -78,13 +84,13 @@ class BuiltWarehouse:
         return self.warehouse.table(table, self.current_version, with_year=with_year)
 
 
-_WAREHOUSES: dict[tuple[str, str], BuiltWarehouse] = {}
+_WAREHOUSES: dict[tuple, BuiltWarehouse] = {}
 
 
 def build_warehouse(spark: SparkSession, root: str) -> BuiltWarehouse:
     """Initial load at the first extract, then an incremental run at the
     latest, into a new folder under the shared folder; once per session."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(root))
+    key = delivered_state(spark, root)
     if key not in _WAREHOUSES:
         discovering = time.perf_counter()
         first, last = first_extract(spark, root), latest_extract(spark, root)
@@ -411,13 +417,13 @@ def source_quarantine(spark, root, as_of=None, out: str | None = None):
 
 # -- streams -------------------------------------------------------------------------------
 
-_STREAMS: dict[tuple[str, str], streams.WarehouseStream] = {}
+_STREAMS: dict[tuple, streams.WarehouseStream] = {}
 
 
 def streamed_warehouse(spark, root) -> streams.WarehouseStream:
     """Runs the delivered-table stream into a new warehouse once per session
     and source folder, processing everything delivered so far."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(root))
+    key = delivered_state(spark, root)
     if key not in _STREAMS:
         base = scratch_path(spark, "stream")
         stream = streams.WarehouseStream(spark, f"{base}/landing", f"{base}/warehouse")
@@ -449,16 +455,15 @@ def stream_room_history(spark, root):
 def stream_annual_revenue(spark, root):
     """Yearly revenue kept by a stateful stream over the continuous load's facts."""
     stream = streamed_warehouse(spark, root)
-    base = scratch_path(spark, "revenue")
-    streams.revenue_stream(spark, stream.warehouse, f"{base}/yearly", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/yearly")
+    base = f"{stream.warehouse}-revenue"  # a later call goes on from the same checkpoint
+    return streams.revenue_stream(spark, stream.warehouse, f"{base}/totals", f"{base}/checkpoint")
 
 
 def stream_quarantine(spark, root):
     """Rejected rows per table and rule over the streamed rows."""
     stream = streamed_warehouse(spark, root)
     flagged = quality.flag_rejections(
-        {t: streams.snapshot(stream.landed(t), SOURCE_KEYS[t], stream.applied()[-1]) for t in EXTRACT_TABLES})
+        {t: snapshot(stream.landed(t), SOURCE_KEYS[t], stream.applied()[-1]) for t in EXTRACT_TABLES})
     return write_quarantine(spark, flagged, scratch_path(spark, "stream-quarantine"))
 
 

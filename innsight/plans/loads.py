@@ -158,13 +158,14 @@ class IncrementalResult:
     version: str
 
 
-def incremental_run(spark: SparkSession, source_root: str, warehouse_root: str, as_of: Timestamp) -> IncrementalResult:
+def incremental_run(spark: SparkSession, source_root: str, warehouse_root: str, as_of: Timestamp, base: str | None = None) -> IncrementalResult:
     """Merges the dimensions (guests through the cleansing step, hotels,
     rooms as type 2, facilities), then appends the new fact rows, as one new
-    version. The calendar is not extended."""
+    version on top of ``base`` (default the published one). The calendar is
+    not extended."""
     src = Source(spark, source_root)
     wh = Warehouse(spark, warehouse_root)
-    base = wh.current_version()
+    base = base or wh.current_version()
     if base is None:
         raise LoadError(f"no published warehouse in {warehouse_root} to load into")
     old = wh.tables(base)

@@ -31,7 +31,7 @@ class ConcurrentLoadError(RuntimeError):
     """Another load published first; this one has to start again from its version."""
 
 
-class _FileSystem:
+class FileSystem:
     """The few file operations the publish protocol needs, through Hadoop's API
     so the same code works on local disks, HDFS and object stores."""
 
@@ -49,6 +49,12 @@ class _FileSystem:
             return []
         return [s.getPath().getName() for s in self._fs.listStatus(self._path(path))]
 
+    def state(self, path: str) -> tuple:
+        """Name, size and time of the files right under a path; changes with every delivery."""
+        if not self.exists(path):
+            return ()
+        return tuple((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in self._fs.listStatus(self._path(path)))
+
     def touch(self, path: str) -> None:
         self._fs.create(self._path(path), False).close()
 
@@ -66,7 +72,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._fs = _FileSystem(spark, self.root)
+        self._fs = FileSystem(spark, self.root)
         self._manifests: dict[str, dict[str, list[str]]] = {}
 
     # -- reading -----------------------------------------------------------

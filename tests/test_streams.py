@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from innsight.sources.schemas import EXTRACT_TABLES, SOURCE_SCHEMAS
 from innsight.sources.storage import Warehouse
-from innsight.streaming.streams import WarehouseStream
+from innsight.streaming.streams import WarehouseStream, revenue_stream
 from innsight.plans import loads
 from tiny_source import T1, T2, base_rows
 
@@ -21,6 +21,30 @@ def write_split_source(spark, folder, extracts):
             df.write.mode("append").parquet(f"{folder}/{table}.parquet")
 
 
+def test_extract_in_several_batches(spark):
+    # made-up rows; every file holds one row, so each extract is spread over several batches
+    rows = base_rows()
+    rows["guest_services"] = [(*r[:3], r[3].replace(microsecond=123456), *r[4:]) for r in rows["guest_services"]]
+    source, base = tempfile.mkdtemp(prefix="innsight-source-"), tempfile.mkdtemp(prefix="innsight-stream-")
+    for table, schema in SOURCE_SCHEMAS.items():
+        n = len(rows[table]) if table in ("guests", "guest_services") else 1
+        spark.createDataFrame(rows[table], schema).repartition(n).write.parquet(f"{source}/{table}.parquet")
+    loads.initial_load(spark, source, f"{base}/batch", T1)
+    loads.incremental_run(spark, source, f"{base}/batch", T2)
+    stream = WarehouseStream(spark, f"{base}/landing", f"{base}/warehouse")
+    stream.run(source, f"{base}/checkpoint", max_files=3)
+    for table in ("dim_guest", "dim_room", "fact_booking_room", "fact_facility_booking", "loaded_facility_uses"):
+        assert table_rows(spark, stream.warehouse, table) == table_rows(spark, f"{base}/batch", table), table
+    # a version written but not yet published counts as soon as it is published, also after a restart
+    wh = Warehouse(spark, stream.warehouse)
+    writer = wh.begin(wh.current_version())
+    writer.append("fact_booking_room", wh.table("fact_booking_room"))
+    places = (stream.warehouse, f"{base}/totals", f"{base}/revenue")
+    before = {r.year: r.room_revenue for r in revenue_stream(spark, *places).collect()}
+    writer.publish()
+    assert {r.year: r.room_revenue for r in revenue_stream(spark, *places).collect()} == {y: 2 * n for y, n in before.items()}
+
+
 def table_rows(spark, root, table):
     return normalise([tuple(r) for r in Warehouse(spark, root).table(table).collect()])
 
