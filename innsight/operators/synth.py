@@ -4,7 +4,8 @@ Every value is a function of (seed, table, row id, column) through a hash,
 so the output does not depend on partitioning and a rerun repeats it
 exactly. Keys are valid by construction: children pick parents by arithmetic
 on generated id ranges, composite keys come from injective mappings instead
-of retry loops, and staff stay inside their hotel.
+of retry loops, and staff stay inside their hotel. Categories, amounts,
+volumes and the share of the busiest guest follow a delivered source.
 """
 
 from __future__ import annotations
@@ -16,41 +17,60 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innsight.operators.changes import unique_emails
-from innsight.sources.schemas import PAYMENT_METHODS, ROOM_TYPES, SOURCE_SCHEMAS
-
-# Job titles of the staff master, one per job id in this order.
-JOB_TITLES = (
-    "General Manager", "Front Desk Clerk", "Concierge", "Housekeeper", "Executive Chef", "Sous Chef",
-    "Bartender", "Waiter/Waitress", "Maintenance Manager", "Security Guard", "Hotel Accountant",
-    "Marketing Manager", "Events Coordinator", "IT Specialist", "HR Manager",
-)
-# Departments of every hotel, in this order.
-DEPARTMENTS = ("Management", "Front Office", "Housekeeping", "Food and Beverage", "Maintenance")
-# The ten services of every hotel with their types, in this order.
-SERVICES = (
-    ("Airport Shuttle", "Transport"), ("Room Service", "Dining"), ("Laundry Service", "Convenience"),
-    ("Spa Treatment", "Wellness"), ("Gym Access", "Recreation"), ("Valet Parking", "Transport"),
-    ("Conference Room Rental", "Business"), ("Bike Rental", "Recreation"), ("City Tour Package", "Recreation"),
-    ("Pet Care", "Convenience"),
-)
+from innsight.sources.schemas import PAYMENT_METHODS, ROOM_TYPES, SERVICE_TYPES, SOURCE_SCHEMAS
+
 # Syllables names are built from.
 SYLLABLES = ("an", "bel", "cor", "da", "el", "fin", "gar", "hal", "is", "jor", "ka", "lin", "mar", "nor",
              "ol", "per", "quin", "ros", "sal", "tor", "ul", "ven", "wil", "yor", "zan")
 
 
 @dataclass(frozen=True)
-class Volume:
-    """Rows per hotel of each generated table."""
+class Profile:
+    """What a generated source takes over from a delivered one."""
 
     hotels: int
-    guests_per_hotel: int = 500
-    rooms_per_hotel: int = 50
-    employees_per_hotel: int = 30
-    bookings_per_hotel: int = 3500
-    details_per_hotel: int = 4000
-    uses_per_hotel: int = 3000
-    start: dt.date = dt.date(2010, 1, 1)
-    end: dt.date = dt.date(2025, 8, 31)
+    per_hotel: dict[str, float]  # rows of each table for one hotel
+    job_titles: list[str]
+    departments: list[str]
+    services: list[tuple[str, str]]  # name and type
+    amounts: dict[str, tuple[float, float]]  # smallest and largest of each column of money
+    busiest: dict[str, float]  # share of the rows that the busiest guest has
+    start: dt.date
+    end: dt.date
+
+    def rows(self, table: str) -> int:
+        return max(1, round(self.hotels * self.per_hotel[table]))
+
+
+AMOUNTS = (("job_titles", "min_salary"), ("job_titles", "max_salary"), ("rooms", "price"), ("hotel_services", "service_price"), ("bookings", "total_price"))
+
+
+def source_profile(tables: dict[str, DataFrame], services: int = 10, hotels: int | None = None) -> Profile:
+    """Measures a delivered source: volumes, categories, amounts, dates and the busiest guest.
+
+    Of the services, the most frequent ones with a declared type are taken;
+    every generated hotel sells each of them.
+    """
+    sizes = {t: df.count() for t, df in tables.items()}
+    per_hotel = {t: n / max(1, sizes["hotels"]) for t, n in sizes.items()}
+    amounts = {}
+    for table, column in AMOUNTS:
+        low, high = tables[table].agg(F.min(column), F.max(column)).first()
+        amounts[column] = (float(low or 0), float(high or 0))
+    busiest = {}
+    for table in ("bookings", "guest_services"):
+        top = tables[table].groupBy("guest_id").count().agg(F.max("count")).first()[0]
+        busiest[table] = (top or 0) / max(1, sizes[table])
+    sold = tables["hotel_services"].where(F.col("service_type").isin(*SERVICE_TYPES)).groupBy("service_name").agg(
+        F.count("*").alias("n"), F.min("service_type").alias("service_type"))
+    start, end = tables["guest_services"].agg(F.to_date(F.min("usage_date")), F.to_date(F.max("usage_date"))).first()
+    return Profile(
+        hotels or sizes["hotels"], per_hotel,
+        [r[0] for r in tables["job_titles"].orderBy("job_id").select("job_title").collect()],
+        [r[0] for r in tables["departments"].groupBy("department_name").count().orderBy(F.desc("count"), "department_name")
+         .limit(max(1, round(per_hotel["departments"]))).collect()],
+        [(r.service_name, r.service_type) for r in sold.orderBy(F.desc("n"), "service_name").limit(services).collect()],
+        amounts, busiest, start, end)
 
 
 def _h(seed: int, table: str, column: str, idx: Column) -> Column:
@@ -70,15 +90,22 @@ def _name(seed, table, column, idx) -> Column:
     return F.initcap(F.concat(*parts))
 
 
-def _money(seed, table, column, idx, lo: float, hi: float) -> Column:
+def _guest(seed, table, idx, guests: int, busiest: float) -> Column:
+    """A guest for each row; guest 1 gets the share of the busiest one."""
+    common = _pick(seed, table, "busy", idx, 10_000) < int(busiest * 10_000)
+    return F.when(common, F.lit(1)).otherwise(_pick(seed, table, "guest", idx, guests) + 1).cast("long")
+
+
+def _money(seed, table, column, idx, bounds: tuple[float, float]) -> Column:
+    lo, hi = bounds
     cents = F.pmod(_h(seed, table, column, idx), F.lit(int((hi - lo) * 100) + 1))
     return (F.lit(lo) + cents / F.lit(100)).cast("decimal(10,2)")
 
 
-def synth_master(spark: SparkSession, volume: Volume, seed: int, extracted_at: dt.datetime) -> dict[str, DataFrame]:
+def synth_master(spark: SparkSession, profile: Profile, seed: int, extracted_at: dt.datetime) -> dict[str, DataFrame]:
     """Hotels, guests, job titles, departments, rooms, services and employees."""
     ts = F.lit(extracted_at).cast("timestamp_ntz")
-    h = volume.hotels
+    h = profile.hotels
     ids = F.col("id") + 1
     hotels = spark.range(h).select(
         ids.alias("hotel_id"),
@@ -88,7 +115,7 @@ def synth_master(spark: SparkSession, volume: Volume, seed: int, extracted_at: d
         _name(seed, "h", "city", ids).alias("city"), F.lit(None).cast("string").alias("region"),
         _name(seed, "h", "state", ids).alias("state"), _name(seed, "h", "country", ids).alias("country"),
         F.lpad(_pick(seed, "h", "post", ids, 10**5).cast("string"), 5, "0").alias("postal_code"), ts.alias("extracted_at"))
-    n_guests = h * volume.guests_per_hotel
+    n_guests = profile.rows("guests")
     guests = spark.range(n_guests).select(
         ids.alias("guest_id"), _name(seed, "g", "first", ids).alias("first_name"),
         _name(seed, "g", "last", ids).alias("last_name"), F.lit(None).cast("string").alias("email"),
@@ -98,62 +125,57 @@ def synth_master(spark: SparkSession, volume: Volume, seed: int, extracted_at: d
         F.lpad(_pick(seed, "g", "post", ids, 10**5).cast("string"), 5, "0").alias("postal_code"), ts.alias("extracted_at"))
     addressed = unique_emails(guests)
     guests = guests.drop("email").join(addressed, "guest_id").select(*[f.name for f in SOURCE_SCHEMAS["guests"].fields])
-    jobs = spark.createDataFrame([(i + 1, t) for i, t in enumerate(JOB_TITLES)], "job_id long, job_title string")
-    jobs = jobs.select("job_id", "job_title", _money(seed, "j", "min", F.col("job_id"), 30000, 50000).alias("min_salary")).withColumn(
-        "max_salary", (F.col("min_salary") + _money(seed, "j", "max", F.col("job_id"), 10000, 30000)).cast("decimal(10,2)"))
-    nd = len(DEPARTMENTS)
+    jobs = spark.createDataFrame([(i + 1, t) for i, t in enumerate(profile.job_titles)], "job_id long, job_title string").select(
+        "job_id", "job_title", *[_money(seed, "j", c, F.col("job_id"), profile.amounts[c]).alias(c) for c in ("min_salary", "max_salary")])
+    jobs = jobs.select("job_id", "job_title", F.least("min_salary", "max_salary").alias("min_salary"), F.greatest("min_salary", "max_salary").alias("max_salary"))
+    nd = len(profile.departments)
     departments = spark.range(h * nd).select(
         ids.alias("department_id"),
-        F.element_at(F.array(*[F.lit(d) for d in DEPARTMENTS]), (F.col("id") % nd + 1).cast("int")).alias("department_name"),
-        (F.col("id") / nd).cast("long").alias("_hi")).select("department_id", "department_name", (F.col("_hi") + 1).alias("hotel_id"))
+        F.element_at(F.array(*[F.lit(d) for d in profile.departments]), (F.col("id") % nd + 1).cast("int")).alias("department_name"),
+        (F.floor(F.col("id") / nd) + 1).alias("hotel_id"))
     room_type = _choice(seed, "r", "type", ids, ROOM_TYPES)
     beds = (F.when(room_type == "Single", F.lit(1)).when(room_type.isin("Double", "Deluxe"), F.lit(2))
             .otherwise(F.lit(2) + _pick(seed, "r", "beds", ids, 3)).cast("int"))
-    rooms = spark.range(h * volume.rooms_per_hotel).select(
+    rooms = spark.range(profile.rows("rooms")).select(
         ids.alias("room_id"), room_type.alias("room_type"), beds.alias("bed_count"),
-        _money(seed, "r", "price", ids, 80, 500).alias("price"),
-        ((F.col("id") / volume.rooms_per_hotel).cast("long") + 1).alias("hotel_id"), ts.alias("extracted_at"))
-    ns = len(SERVICES)
+        _money(seed, "r", "price", ids, profile.amounts["price"]).alias("price"),
+        (F.col("id") % h + 1).alias("hotel_id"), ts.alias("extracted_at"))
+    ns = len(profile.services)
+    sold = F.element_at(F.array(*[F.struct(F.lit(n).alias("name"), F.lit(t).alias("type")) for n, t in profile.services]), (F.col("id") % ns + 1).cast("int"))
     services = spark.range(h * ns).select(
-        ids.alias("service_id"),
-        F.concat(F.lit("Provides "), F.element_at(F.array(*[F.lit(n) for n, _ in SERVICES]), (F.col("id") % ns + 1).cast("int")),
-                 F.lit(" for guests.")).alias("description"),
-        F.element_at(F.array(*[F.lit(n) for n, _ in SERVICES]), (F.col("id") % ns + 1).cast("int")).alias("service_name"),
-        _money(seed, "s", "price", ids, 15, 200).alias("service_price"),
-        F.element_at(F.array(*[F.lit(t) for _, t in SERVICES]), (F.col("id") % ns + 1).cast("int")).alias("service_type"),
-        ((F.col("id") / ns).cast("long") + 1).alias("hotel_id"), ts.alias("extracted_at"))
-    per = volume.employees_per_hotel
-    hotel_of = (F.col("id") / per).cast("long")
-    employees = spark.range(h * per).select(
+        ids.alias("service_id"), F.lit(None).cast("string").alias("description"), sold["name"].alias("service_name"),
+        _money(seed, "s", "price", ids, profile.amounts["service_price"]).alias("service_price"), sold["type"].alias("service_type"),
+        (F.floor(F.col("id") / ns) + 1).alias("hotel_id"), ts.alias("extracted_at"))
+    employees = spark.range(profile.rows("employees")).select(
         ids.alias("employee_id"), _name(seed, "e", "first", ids).alias("first_name"),
         _name(seed, "e", "last", ids).alias("last_name"),
         F.concat(F.lit("staff."), ids.cast("string"), F.lit("@hotels.example")).alias("email"),
-        (_pick(seed, "e", "job", ids, len(JOB_TITLES)) + 1).alias("job_id"),
-        (hotel_of * nd + _pick(seed, "e", "dept", ids, nd) + 1).alias("department_id"))
+        (_pick(seed, "e", "job", ids, len(profile.job_titles)) + 1).alias("job_id"),
+        (F.col("id") % h * nd + _pick(seed, "e", "dept", ids, nd) + 1).alias("department_id"))
     return {"hotels": hotels, "guests": guests, "job_titles": jobs, "departments": departments,
             "rooms": rooms, "hotel_services": services, "employees": employees}
 
 
-def synth_transactions(masters: dict[str, DataFrame], volume: Volume, seed: int, extracted_at: dt.datetime) -> dict[str, DataFrame]:
+def synth_transactions(masters: dict[str, DataFrame], profile: Profile, seed: int, extracted_at: dt.datetime) -> dict[str, DataFrame]:
     """Bookings, booked rooms and service uses over generated masters, with
     unique composite keys and check-out equal to check-in plus nights."""
     spark = masters["hotels"].sparkSession
     ts = F.lit(extracted_at).cast("timestamp_ntz")
-    h = volume.hotels
-    n_guests, n_rooms, n_services = h * volume.guests_per_hotel, h * volume.rooms_per_hotel, h * len(SERVICES)
-    days = (volume.end - volume.start).days + 1
-    start = F.lit(volume.start)
+    h = profile.hotels
+    n_guests, n_rooms, n_services = profile.rows("guests"), profile.rows("rooms"), h * len(profile.services)
+    days = (profile.end - profile.start).days + 1
+    start = F.lit(profile.start)
     ids = F.col("id") + 1
-    n_book = h * volume.bookings_per_hotel
+    n_book = profile.rows("bookings")
     pay_day = F.date_add(start, _pick(seed, "b", "day", ids, days).cast("int"))
     bookings = spark.range(n_book).select(
-        ids.alias("booking_id"), _money(seed, "b", "total", ids, 100, 2500).alias("total_price"),
+        ids.alias("booking_id"), _money(seed, "b", "total", ids, profile.amounts["total_price"]).alias("total_price"),
         _choice(seed, "b", "method", ids, PAYMENT_METHODS).alias("payment_method"),
         pay_day.cast("timestamp_ntz").alias("payment_date"),
-        (_pick(seed, "b", "guest", ids, n_guests) + 1).alias("guest_id"), ts.alias("extracted_at"))
+        _guest(seed, "b", ids, n_guests, profile.busiest["bookings"]).alias("guest_id"), ts.alias("extracted_at"))
     # detail i belongs to booking (i mod B) + 1 and takes the k-th room after a per-booking start,
     # k = i div B: distinct (booking, room) pairs while k stays below the number of rooms
-    n_det = min(h * volume.details_per_hotel, n_book * n_rooms)
+    n_det = min(profile.rows("booking_details"), n_book * n_rooms)
     booking = F.col("id") % n_book + 1
     k = (F.col("id") / n_book).cast("long")
     room = F.pmod(_h(seed, "d", "room", booking) + k, F.lit(n_rooms)) + 1
@@ -165,13 +187,13 @@ def synth_transactions(masters: dict[str, DataFrame], volume: Volume, seed: int,
         F.date_add(checkin, nights).cast("timestamp_ntz").alias("checkout_date"),
         (_pick(seed, "d", "guests", ids, 5) + 1).cast("int").alias("num_of_guest"), ts.alias("extracted_at"))
     # use i happens at start + i x step: strictly increasing times make (guest, service, time) unique
-    n_use = h * volume.uses_per_hotel
+    n_use = profile.rows("guest_services")
     step = max(1, days * 86_400_000_000 // max(1, n_use))
     usage = F.timestamp_add("MICROSECOND", F.col("id") * F.lit(step), start.cast("timestamp_ntz"))
     ordered = F.greatest(F.date_sub(F.to_date(usage), _pick(seed, "u", "ahead", ids, 61).cast("int")), start)
     quantity = (_pick(seed, "u", "qty", ids, 3) + 1).cast("int")
     uses = spark.range(n_use).select(
-        (_pick(seed, "u", "guest", ids, n_guests) + 1).alias("guest_id"),
+        _guest(seed, "u", ids, n_guests, profile.busiest["guest_services"]).alias("guest_id"),
         (_pick(seed, "u", "service", ids, n_services) + 1).alias("service_id"),
         ordered.cast("timestamp_ntz").alias("booking_date"), usage.alias("usage_date"), quantity.alias("quantity"))
     priced = uses.join(masters["hotel_services"].select("service_id", "service_price"), "service_id").select(
@@ -180,9 +202,9 @@ def synth_transactions(masters: dict[str, DataFrame], volume: Volume, seed: int,
     return {"bookings": bookings, "booking_details": details, "guest_services": priced}
 
 
-def synth_source(spark: SparkSession, volume: Volume, seed: int, extracted_at: dt.datetime) -> dict[str, DataFrame]:
+def synth_source(spark: SparkSession, profile: Profile, seed: int, extracted_at: dt.datetime) -> dict[str, DataFrame]:
     """A complete source: masters, staff and transactions."""
-    masters = synth_master(spark, volume, seed, extracted_at)
+    masters = synth_master(spark, profile, seed, extracted_at)
     out = dict(masters)
-    out.update(synth_transactions(masters, volume, seed, extracted_at))
+    out.update(synth_transactions(masters, profile, seed, extracted_at))
     return {t: out[t].select(*[F.col(f.name).cast(f.dataType) for f in SOURCE_SCHEMAS[t].fields]) for t in SOURCE_SCHEMAS}

@@ -647,10 +647,8 @@ def report_chart_data(spark, root):
 GENERATOR_SEED = 20100101
 
 
-def _generated_volume(spark, root) -> synth.Volume:
-    """As many hotels as the delivered hotel master holds."""
-    hotels = source_scan(spark, root, "hotels").agg(F.countDistinct("hotel_id").alias("n")).first()["n"]
-    return synth.Volume(hotels=max(1, int(hotels)))
+def _delivered_profile(spark, root) -> synth.Profile:
+    return synth.source_profile(sources_as_of(spark, root, latest_extract(spark, root)))
 
 
 def _generated_summary(spark, tables: dict[str, DataFrame], out: str) -> DataFrame:
@@ -681,16 +679,16 @@ def _generated_summary(spark, tables: dict[str, DataFrame], out: str) -> DataFra
 def synth_master(spark, root, seed: int = GENERATOR_SEED):
     """Generated masters and staff at the volume of the delivered hotels:
     rows and audit violations per table."""
-    volume = _generated_volume(spark, root)
-    tables = synth.synth_master(spark, volume, seed, latest_extract(spark, root))
+    profile = _delivered_profile(spark, root)
+    tables = synth.synth_master(spark, profile, seed, latest_extract(spark, root))
     return _generated_summary(spark, tables, scratch_path(spark, "generated-master"))
 
 
 def synth_transactions(spark, root, seed: int = GENERATOR_SEED):
     """Generated bookings, booked rooms and service uses over generated
     masters: rows and audit violations per table (references included)."""
-    volume = _generated_volume(spark, root)
-    tables = synth.synth_source(spark, volume, seed, latest_extract(spark, root))
+    profile = _delivered_profile(spark, root)
+    tables = synth.synth_source(spark, profile, seed, latest_extract(spark, root))
     summary = _generated_summary(spark, tables, scratch_path(spark, "generated-transactions"))
     return summary.where(F.col("table_name").isin("bookings", "booking_details", "guest_services"))
 
@@ -698,8 +696,8 @@ def synth_transactions(spark, root, seed: int = GENERATOR_SEED):
 def synth_source_data(spark, root, seed: int = GENERATOR_SEED):
     """A complete generated source at the volume of the delivered hotels,
     written for load tests: rows and audit violations per table."""
-    volume = _generated_volume(spark, root)
-    tables = synth.synth_source(spark, volume, seed, latest_extract(spark, root))
+    profile = _delivered_profile(spark, root)
+    tables = synth.synth_source(spark, profile, seed, latest_extract(spark, root))
     return _generated_summary(spark, tables, scratch_path(spark, "generated-source"))
 
 

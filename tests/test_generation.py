@@ -2,8 +2,9 @@ import datetime as dt
 
 from innsight.operators import quality
 from innsight.operators.changes import unique_emails
-from innsight.operators.synth import Volume, synth_source
+from innsight.operators.synth import source_profile, synth_source
 from innsight.sources.schemas import SOURCE_REFERENCES, SOURCE_SCHEMAS, SOURCE_UNIQUE
+from tiny_source import base_rows
 
 
 def test_unique_emails_against_brute_force(spark):
@@ -27,11 +28,12 @@ def test_unique_emails_against_brute_force(spark):
 
 def test_generated_source_is_valid_and_repeatable(spark):
     when = dt.datetime(2025, 7, 1, 1, 15)
-    volume = Volume(hotels=2, guests_per_hotel=20, bookings_per_hotel=60, details_per_hotel=80, uses_per_hotel=50)
-    tables = synth_source(spark, volume, 7, when)
-    assert {t: df.count() for t, df in tables.items()} == {
-        "hotels": 2, "guests": 40, "rooms": 100, "hotel_services": 20, "job_titles": 15, "departments": 10,
-        "employees": 60, "bookings": 120, "booking_details": 160, "guest_services": 100}
+    delivered = {t: spark.createDataFrame(rows, SOURCE_SCHEMAS[t]) for t, rows in base_rows().items()}
+    profile = source_profile(delivered, hotels=20)
+    assert profile.job_titles == ["Manager"] and ("Breakfast", "Dining") in profile.services and profile.busiest["guest_services"] == 4 / 6
+    tables = synth_source(spark, profile, 7, when)
+    assert {t: tables[t].count() for t in ("hotels", "guests", "job_titles", "guest_services")} == {
+        "hotels": 20, "guests": 20, "job_titles": 1, "guest_services": 30}
     cols = quality.audit_columns(tables).where("violations > 0").collect()
     keys = quality.audit_unique(tables, list(SOURCE_UNIQUE)).where("duplicate_values > 0").collect()
     refs = quality.audit_foreign_keys(tables, list(SOURCE_REFERENCES)).where("orphans > 0").collect()
@@ -39,6 +41,6 @@ def test_generated_source_is_valid_and_repeatable(spark):
     assert cols == [] and keys == [] and refs == [] and doms == []
     details = tables["booking_details"].collect()
     assert all(r["checkout_date"] == r["checkin_date"] + dt.timedelta(days=r["duration_days"]) for r in details)
-    again = synth_source(spark, volume, 7, when)
+    again = synth_source(spark, profile, 7, when)
     for t in SOURCE_SCHEMAS:
         assert sorted(map(tuple, tables[t].collect()), key=str) == sorted(map(tuple, again[t].collect()), key=str), t
