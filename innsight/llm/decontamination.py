@@ -29,13 +29,14 @@ SAMPLED = 3  # places of the embedding that make a key
 RECALL = 0.99  # target for items of which the embedding keeps half the places
 REPETITIONS = int(np.ceil(np.log(1 - RECALL) / np.log(1 - 0.5 ** SAMPLED)))
 SAMPLES = 6  # repetitions that share one random walk
-PAIR_BITS = 1 << 24
+GRAM_BITS = 24
+SLICE_BYTES = 1 << 21  # larger than usual: few windows of a slice are embedded
 
 
 class Items(NamedTuple):
     ids: list
     words: list[np.ndarray]
-    pairs: np.ndarray  # which hashes of two words occur, by their leading bits
+    runs: dict[int, np.ndarray]  # which hashes of two and of three words occur, by their leading bits
     keys: dict[int, np.ndarray]  # keys of the items of each window length
 
 
@@ -72,46 +73,59 @@ def sample_keys(windows: np.ndarray, length: int) -> np.ndarray:
 
 def read_items(rows: list) -> Items:
     """Hashes of a block's items. Items of fewer than two words match nothing."""
-    ids, hashed, pairs, by_length = [], [], np.zeros(PAIR_BITS, bool), defaultdict(list)
+    ids, hashed, by_length = [], [], defaultdict(list)
+    runs = {k: np.zeros(1 << GRAM_BITS, bool) for k in (2, 3)}
     for part in slices(pa.array([r.text for r in rows], pa.string())):
         found = words(part, ALPHANUMERIC)
         hashes = word_hashes(part, found)
-        pairs[grams(hashes, found.bounds, 2)[0] >> np.uint64(40)] = True
+        for k, seen in runs.items():
+            seen[grams(hashes, found.bounds, k)[0] >> np.uint64(64 - GRAM_BITS)] = True
         for k, (a, b) in enumerate(zip(found.bounds[:-1], found.bounds[1:], strict=True)):
             if b - a >= 2:
                 ids.append(rows[part.first + k].item_id)
                 hashed.append(hashes[a:b])
                 by_length[window_length(b - a)].append(hashes[a:a + window_length(b - a)])
-    return Items(ids, hashed, pairs, {n: sample_keys(np.array(w), n) for n, w in by_length.items()})
+    return Items(ids, hashed, runs, {n: sample_keys(np.array(w), n) for n, w in by_length.items()})
 
 
-def candidate_windows(part, items_pairs: np.ndarray, keys: dict[int, np.ndarray], similarity: float) -> Iterator[tuple]:
+def runs_before(hashes: np.ndarray, bounds: np.ndarray, k: int, seen: np.ndarray) -> np.ndarray:
+    """How many of the items' runs of k words start before each word."""
+    found, at = grams(hashes, bounds, k)
+    shared = np.zeros(len(hashes) + 1, np.int64)
+    shared[at + 1] = seen[found >> np.uint64(64 - GRAM_BITS)]
+    return np.cumsum(shared)
+
+
+def candidate_windows(part, runs: dict[int, np.ndarray], keys: dict[int, np.ndarray], similarity: float) -> Iterator[tuple]:
     """(row, first word, surrounding words, keys) of windows that share a key with an item.
 
-    A word edit breaks two pairs of neighbouring words at most, so only windows
-    with enough of the items' pairs are embedded. Of windows one or two words
-    apart, those that agree in fewer keys are left out.
+    A word edit breaks at most k runs of k neighbouring words, so only windows
+    with enough of the items' pairs and triples are embedded. Of windows one or
+    two words apart, those that agree in fewer keys are left out.
     """
     found = words(part, ALPHANUMERIC)
     hashes = word_hashes(part, found)
-    pairs, at = grams(hashes, found.bounds, 2)
-    shared = np.zeros(len(hashes) + 1, np.int64)
-    shared[at + 1] = items_pairs[pairs >> np.uint64(40)]
-    shared = np.cumsum(shared)
+    shared = {k: runs_before(hashes, found.bounds, k, seen) for k, seen in runs.items()}
     ends = np.repeat(found.bounds[1:], np.diff(found.bounds))
     starts = np.arange(len(hashes))
 
-    def least(length: int) -> tuple[int, int]:
-        edits = int((1 - similarity) * (length + STEP - 1))
-        return edits, max(1, length - 1 - 2 * edits)
+    def edits_of(length: int) -> int:
+        return int((1 - similarity) * (length + STEP - 1))
+
+    def least(length: int, k: int) -> int:
+        return max(1 if k == 2 else 0, length - k + 1 - k * edits_of(length))
 
-    fewest = min(least(length)[1] for length in keys)
-    starts = starts[shared[np.minimum(starts + max(keys) - 1, len(hashes))] - shared[starts] >= fewest]
+    for k, before in shared.items():
+        fewest = min(least(length, k) for length in keys)
+        starts = starts[before[np.minimum(starts + max(keys) - k + 1, len(hashes))] - before[starts] >= fewest]
     ends = ends[starts]
     for length, wanted in keys.items():
-        edits, needed = least(length)
+        edits = edits_of(length)
         stops = np.minimum(starts + length, ends)
-        near = np.flatnonzero((shared[np.maximum(stops - 1, starts)] - shared[starts] >= needed) & (stops - starts >= length - edits))
+        enough = stops - starts >= length - edits
+        for k, before in shared.items():
+            enough &= before[np.maximum(stops - k + 1, starts)] - before[starts] >= least(length, k)
+        near = np.flatnonzero(enough)
         for first in range(0, len(near), 20_000):
             chosen = near[first:first + 20_000]
             some = starts[chosen]
@@ -162,11 +176,11 @@ def search_block(docs: DataFrame, items: Items, similarity: float) -> DataFrame:
     kind = "struct<first_word: long, around: array<long>, keys: array<long>>"
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, keys = shared.value
+        runs, keys = shared.value
         for batch in batches:
             rows, found = [], []
-            for part in slices(batch.column("text")):
-                for row, start, around, own in candidate_windows(part, pairs, keys, similarity):
+            for part in slices(batch.column("text"), SLICE_BYTES):
+                for row, start, around, own in candidate_windows(part, runs, keys, similarity):
                     rows.append(row)
                     found.append({"first_word": int(start), "around": around.view(np.int64), "keys": own})
             struct = pa.struct([("first_word", pa.int64()), ("around", pa.list_(pa.int64())), ("keys", pa.list_(pa.int64()))])
