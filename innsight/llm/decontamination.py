@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from innsight.llm.tables import prepare_session
 from innsight.llm.texts import ALPHANUMERIC, grams, mix, slices, word_hashes, words
-from innsight.session import shared_folder
 
 SIMILARITY = 0.8
 ITEMS = 20_000  # searched at once; more items are searched block by block
@@ -29,14 +29,13 @@ SAMPLED = 3  # places of the embedding that make a key
 RECALL = 0.99  # target for items of which the embedding keeps half the places
 REPETITIONS = int(np.ceil(np.log(1 - RECALL) / np.log(1 - 0.5 ** SAMPLED)))
 SAMPLES = 6  # repetitions that share one random walk
-GRAM_BITS = 24
-SLICE_BYTES = 1 << 21  # larger than usual: few windows of a slice are embedded
+SLICE_BYTES = 1 << 20  # larger than usual: few windows of a slice are embedded
 
 
 class Items(NamedTuple):
     ids: list
     words: list[np.ndarray]
-    runs: dict[int, np.ndarray]  # which hashes of two and of three words occur, by their leading bits
+    runs: dict[int, np.ndarray]  # which hashes of two and of three words occur; see ``leading_bits``
     keys: dict[int, np.ndarray]  # keys of the items of each window length
 
 
@@ -71,28 +70,40 @@ def sample_keys(windows: np.ndarray, length: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def leading_bits(hashes: np.ndarray, places: int) -> np.ndarray:
+    """The place of each hash in a table of a power of two places."""
+    return hashes >> np.uint64(65 - places.bit_length())
+
+
+def occurring(hashes: np.ndarray) -> np.ndarray:
+    """A truth table of the leading bits that occur, with over 16 places for each hash."""
+    table = np.zeros(16 << len(hashes).bit_length(), bool)
+    table[leading_bits(hashes, len(table))] = True
+    return table
+
+
 def read_items(rows: list) -> Items:
     """Hashes of a block's items. Items of fewer than two words match nothing."""
-    ids, hashed, by_length = [], [], defaultdict(list)
-    runs = {k: np.zeros(1 << GRAM_BITS, bool) for k in (2, 3)}
+    ids, hashed, by_length, runs = [], [], defaultdict(list), {2: [], 3: []}
     for part in slices(pa.array([r.text for r in rows], pa.string())):
         found = words(part, ALPHANUMERIC)
         hashes = word_hashes(part, found)
         for k, seen in runs.items():
-            seen[grams(hashes, found.bounds, k)[0] >> np.uint64(64 - GRAM_BITS)] = True
+            seen.append(grams(hashes, found.bounds, k)[0])
         for k, (a, b) in enumerate(zip(found.bounds[:-1], found.bounds[1:], strict=True)):
             if b - a >= 2:
                 ids.append(rows[part.first + k].item_id)
                 hashed.append(hashes[a:b])
                 by_length[window_length(b - a)].append(hashes[a:a + window_length(b - a)])
-    return Items(ids, hashed, runs, {n: sample_keys(np.array(w), n) for n, w in by_length.items()})
+    tables = {k: occurring(np.unique(np.concatenate(seen or [np.zeros(0, np.uint64)]))) for k, seen in runs.items()}
+    return Items(ids, hashed, tables, {n: sample_keys(np.array(w), n) for n, w in by_length.items()})
 
 
 def runs_before(hashes: np.ndarray, bounds: np.ndarray, k: int, seen: np.ndarray) -> np.ndarray:
     """How many of the items' runs of k words start before each word."""
     found, at = grams(hashes, bounds, k)
     shared = np.zeros(len(hashes) + 1, np.int64)
-    shared[at + 1] = seen[found >> np.uint64(64 - GRAM_BITS)]
+    shared[at + 1] = seen[leading_bits(found, len(seen))]
     return np.cumsum(shared)
 
 
@@ -164,9 +175,9 @@ def edits_within(items: list, texts: list) -> np.ndarray:
 
 @F.arrow_udf(IntegerType())
 def edit_distance(items: pa.Array, texts: pa.Array) -> pa.Array:
-    a, b, found = items.to_pylist(), texts.to_pylist(), []
-    for first in range(0, len(a), 1000):
-        found.append(edits_within(a[first:first + 1000], b[first:first + 1000]))
+    found = []
+    for first in range(0, len(items), 1000):
+        found.append(edits_within(items.slice(first, 1000).to_pylist(), texts.slice(first, 1000).to_pylist()))
     return pa.array(np.concatenate(found or [np.zeros(0)]).astype(np.int32))
 
 
@@ -216,7 +227,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = S
     ``first_word`` is about where it starts. Null texts and items have no
     words. Rows that repeat a document id are searched as one document.
     """
-    shared_folder(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     narrow = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     items = benchmark.select("item_id", "text").filter("item_id is not null and text is not null").distinct()
     blocks = max(1, -(-items.count() // items_per_block))

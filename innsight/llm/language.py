@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from innsight.llm.tables import prepare_session
+
 FEATURES = 1 << 16
 ORDERS = (1, 2, 3)
 ROWS_PER_LANGUAGE = 20_000
@@ -65,6 +67,7 @@ def train(labelled: DataFrame, text_column: str = "text", lang_column: str = "la
     Rows without a text or a language are ignored. The languages are assumed to
     be few, as the model holds 65,536 numbers for each.
     """
+    prepare_session(labelled.sparkSession)
     rows = labelled.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang"), F.xxhash64(F.col(id_column), F.lit(3)).alias("order"))
     rows = rows.filter("text is not null and lang is not null")
     sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}

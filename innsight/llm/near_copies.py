@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innsight.llm.bloom import bloom_filter, may_contain
+from innsight.llm.tables import prepare_session
 from innsight.llm.texts import NON_SPACE, grams, mix, slices, word_hashes, words
-from innsight.session import shared_folder
 
 BINS = 196
 MISSED = 1e-4  # chance that two documents just similar enough meet in no bucket
@@ -155,7 +155,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8
     ``kept`` marks the document that has it. Texts without words are linked
     with nothing. Rows that share an id are one document: they share its group.
     """
-    shared_folder(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     identity = ["n_shingles", "sum_a", "sum_b"]
     sketched = sketch_documents(docs, shingle_words, band_rows(similarity)).checkpoint()

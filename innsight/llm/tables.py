@@ -1,8 +1,10 @@
-"""Intermediate tables in the folder that the whole cluster shares."""
+"""Intermediate tables in the folder that the whole cluster shares, and batches fit for long texts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from innsight.session import scratch_path
+from innsight.session import scratch_path, shared_folder
+
+TEXTS_PER_BATCH = 2_000
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -10,3 +12,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Names the checkpoint folder and makes Arrow batches small enough for long texts.
+
+    A batch is held several times over, by the executor and by its Python
+    worker. A smaller setting of the session stays.
+    """
+    shared_folder(spark)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= TEXTS_PER_BATCH:
+        spark.conf.set(setting, TEXTS_PER_BATCH)
