@@ -86,6 +86,15 @@ def _room_quarantine(candidates: DataFrame, details: DataFrame) -> DataFrame:
     return candidates.where(F.col(REASON).isNotNull()).select(*details.columns, REASON)
 
 
+def with_missing_matches(quarantine: DataFrame) -> DataFrame:
+    """Quarantined booked rooms with their ``reason`` as the list ``missing``."""
+    reasons = F.split(REASON, ",")
+    names = {"booking": "booking", "guest": "guest", "room": "room", "hotel": "hotel", "date": "day", "room_version": "room_version"}
+    missing = F.array_compact(F.array(*[F.when(F.array_contains(reasons, code), F.lit(name)) for code, name in names.items()]))
+    return quarantine.withColumn("missing", missing).select(
+        "booking_id", "room_id", "duration_days", "checkin_date", "checkout_date", "num_of_guest", "extracted_at", "missing")
+
+
 def split_room_candidates(candidates: DataFrame, details: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(fact rows, quarantine rows)`` of room-booking candidates."""
     return _room_fact_rows(candidates), _room_quarantine(candidates, details)

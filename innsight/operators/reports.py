@@ -231,3 +231,31 @@ def approx_lead_time_quantiles(prepaid: DataFrame, accuracy: int = 10000) -> Dat
 def bar_order(df: DataFrame, value_col: str, tie_col: str, out_col: str = "bar_order") -> DataFrame:
     """Numbers rows from 1 by ``value_col`` ascending, ties by ``tie_col``."""
     return number_rows(df, value_col, out_col, 1, tie_break=(tie_col,)).withColumn(out_col, F.col(out_col).cast("int"))
+
+
+def occupancy_report(room_fact: DataFrame, dim_hotel: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Nights sold and occupied, occupancy, average rate and revenue per
+    available room of each hotel and calendar month.
+
+    A booked room sells ``duration_days`` nights from its day on, each counted
+    in its own month. A room sold twice for one night is occupied once.
+    ``rooms`` are the rooms that the hotels offer.
+    """
+    first = F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")
+    nights = room_fact.where(F.col("duration_days") >= 1).select(
+        "hotel_key", F.col("booking_detail_id").alias("room_id"), "room_price_per_night",
+        F.explode(F.sequence(first, F.date_add(first, F.col("duration_days") - 1))).alias("night"))
+    occupied = nights.groupBy("hotel_key", "room_id", "night").agg(
+        F.count(F.lit(1)).alias("sold"), F.sum("room_price_per_night").alias("revenue"))
+    monthly = occupied.groupBy("hotel_key", F.trunc("night", "month").alias("month_start")).agg(
+        F.sum("sold").alias("nights_sold"), F.count(F.lit(1)).alias("nights_occupied"),
+        F.sum("revenue").cast("decimal(22,2)").alias("room_revenue"))
+    offered = rooms.groupBy("hotel_id").agg(F.count(F.lit(1)).alias("offered"))
+    available = F.coalesce("offered", F.lit(0)) * F.dayofmonth(F.last_day("month_start"))
+    revenue, some = F.col("room_revenue").cast("double"), F.nullif(F.col("nights_available"), F.lit(0))
+    return monthly.join(dim_hotel.select("hotel_key", "hotel_id"), "hotel_key").join(offered, "hotel_id", "left").withColumn(
+        "nights_available", available.cast("long")).select(
+        "hotel_id", F.year("month_start").alias("year"), F.month("month_start").alias("month"),
+        "nights_sold", "nights_occupied", "nights_available",
+        (100.0 * F.col("nights_occupied") / some).alias("occupancy_pct"), "room_revenue",
+        (revenue / F.col("nights_sold")).alias("average_rate"), (revenue / some).alias("revenue_per_available"))

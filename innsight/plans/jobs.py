@@ -167,6 +167,11 @@ def surrogate_keys(spark, root, table: str = "guests", column: str | None = None
     return number_keys(df, column or df.columns[0], start)
 
 
+def dim_date(spark, root):
+    """The warehouse's calendar, one row per day with its holidays and festivals."""
+    return build_warehouse(spark, root).table("dim_date")
+
+
 def dim_guest(spark, root, as_of=None):
     """Initial guest dimension from the guests as of ``as_of``."""
     return dimensions.dim_guest(source_snapshot(spark, root, "guests", as_of or first_extract(spark, root)))
@@ -231,38 +236,38 @@ def fact_facility_delta(spark, root):
 
 # -- merges --------------------------------------------------------------------------
 
-def scd1_guest(spark, root):
-    """Guest dimension after the type 1 merge of the latest extract."""
+def scd1_guest(spark, root, as_of=None):
+    """Guest dimension after the type 1 merge of the sources as of ``as_of`` (default the latest extract)."""
     built = build_warehouse(spark, root)
-    guests = source_snapshot(spark, root, "guests", built.as_of)
+    guests = source_snapshot(spark, root, "guests", as_of or built.as_of)
     return scd.scd1_guest(built.initial("dim_guest"), dimensions.cleanse_guest(guests))
 
 
-def scd1_hotel(spark, root):
-    """Hotel dimension after the type 1 merge of the latest extract."""
+def scd1_hotel(spark, root, as_of=None):
+    """Hotel dimension after the type 1 merge of the sources as of ``as_of`` (default the latest extract)."""
     built = build_warehouse(spark, root)
-    return scd.scd1_hotel(built.initial("dim_hotel"), source_snapshot(spark, root, "hotels", built.as_of))
+    return scd.scd1_hotel(built.initial("dim_hotel"), source_snapshot(spark, root, "hotels", as_of or built.as_of))
 
 
-def scd1_facility(spark, root):
-    """Facility dimension after the type 1 merge of the latest extract."""
+def scd1_facility(spark, root, as_of=None):
+    """Facility dimension after the type 1 merge of the sources as of ``as_of`` (default the latest extract)."""
     built = build_warehouse(spark, root)
-    return scd.scd1_facility(built.initial("dim_facility"), source_snapshot(spark, root, "hotel_services", built.as_of))
+    return scd.scd1_facility(built.initial("dim_facility"), source_snapshot(spark, root, "hotel_services", as_of or built.as_of))
 
 
-def scd2_expire(spark, root):
+def scd2_expire(spark, root, as_of=None):
     """Room dimension with changed rooms' current versions closed."""
     built = build_warehouse(spark, root)
-    rooms = source_snapshot(spark, root, "rooms", built.as_of)
-    return scd.scd2_expire(built.initial("dim_room"), rooms, built.as_of)
+    rooms = source_snapshot(spark, root, "rooms", as_of or built.as_of)
+    return scd.scd2_expire(built.initial("dim_room"), rooms, as_of or built.as_of)
 
 
-def scd2_room(spark, root):
+def scd2_room(spark, root, as_of=None):
     """Room dimension after expiry and the opening of new versions."""
     built = build_warehouse(spark, root)
-    rooms = source_snapshot(spark, root, "rooms", built.as_of)
-    expired = scd.scd2_expire(built.initial("dim_room"), rooms, built.as_of)
-    return scd.scd2_room(expired, rooms, built.as_of)
+    rooms = source_snapshot(spark, root, "rooms", as_of or built.as_of)
+    expired = scd.scd2_expire(built.initial("dim_room"), rooms, as_of or built.as_of)
+    return scd.scd2_room(expired, rooms, as_of or built.as_of)
 
 
 # -- loads ---------------------------------------------------------------------------
@@ -320,9 +325,8 @@ def warehouse_publish(spark, root):
 
 # -- audits ----------------------------------------------------------------------------
 
-def _audit_inputs(spark, root):
-    src = sources_as_of(spark, root, latest_extract(spark, root))
-    return src
+def _audit_inputs(spark, root, as_of=None):
+    return sources_as_of(spark, root, as_of or latest_extract(spark, root))
 
 
 def _warehouse_tables(spark, root) -> dict[str, DataFrame]:
@@ -330,28 +334,28 @@ def _warehouse_tables(spark, root) -> dict[str, DataFrame]:
     return {name: built.table(name) for name in loads.LOAD_TABLES}
 
 
-def audit_columns(spark, root):
-    """Not-null and text-length violations of the sources as of the latest extract."""
-    return quality.audit_columns(_audit_inputs(spark, root))
+def audit_columns(spark, root, as_of=None):
+    """Not-null and text-length violations of the sources as of a time (default the latest extract)."""
+    return quality.audit_columns(_audit_inputs(spark, root, as_of))
 
 
-def audit_unique(spark, root):
+def audit_unique(spark, root, as_of=None):
     """Repeated primary and unique keys of the sources and the warehouse."""
-    tables = dict(_audit_inputs(spark, root))
+    tables = dict(_audit_inputs(spark, root, as_of))
     tables.update(_warehouse_tables(spark, root))
     return quality.audit_unique(tables, list(SOURCE_UNIQUE) + list(WAREHOUSE_UNIQUE))
 
 
-def audit_foreign_keys(spark, root):
+def audit_foreign_keys(spark, root, as_of=None):
     """Orphan rows per reference of the sources and of both facts."""
-    tables = dict(_audit_inputs(spark, root))
+    tables = dict(_audit_inputs(spark, root, as_of))
     tables.update(_warehouse_tables(spark, root))
     return quality.audit_foreign_keys(tables, list(SOURCE_REFERENCES) + list(FACT_REFERENCES))
 
 
-def audit_domains(spark, root):
+def audit_domains(spark, root, as_of=None):
     """Values outside the declared lists in the sources and the warehouse."""
-    tables = dict(_audit_inputs(spark, root))
+    tables = dict(_audit_inputs(spark, root, as_of))
     tables.update(_warehouse_tables(spark, root))
     return quality.audit_domains(tables)
 
@@ -571,6 +575,13 @@ def hotel_annual_revenue(spark, root):
     return reports.hotel_annual_revenue(room, fac, built.table("dim_hotel"))
 
 
+def occupancy_report(spark, root):
+    """Monthly occupancy, average rate and revenue per available room of each hotel."""
+    built = build_warehouse(spark, root)
+    rooms = source_snapshot(spark, root, "rooms", built.as_of)
+    return reports.occupancy_report(built.table("fact_booking_room"), built.table("dim_hotel"), rooms)
+
+
 def facility_type_revenue(spark, root):
     """Facility revenue, uses and quantity per year and type."""
     built, _, fac = _facts(spark, root)
@@ -636,10 +647,13 @@ def report_chart_data(spark, root):
     quarters = complete_quarters(spark, root).select(
         F.lit("complete_quarters").alias("chart"), F.concat_ws(" ", F.col("year").cast("string"), "quarter").alias("x"),
         F.lit("room_revenue").alias("series"), F.col("room_revenue").cast("double").alias("value"))
+    grid = growth_matrix(spark, root).unpivot("year", ["q1", "q2", "q3", "q4"], "series", "label").select(
+        F.lit("growth_matrix").alias("chart"), F.col("year").cast("string").alias("x"), "series",
+        F.rtrim("label", F.lit("%")).try_cast("double").alias("value"))
     mix = spend_mix(spark, root).select(
         F.lit("spend_mix").alias("chart"), F.col("label").alias("x"), F.col("category").alias("series"),
         F.col("share_pct").alias("value"))
-    return changes.union_all([growth, ytd, quarters, mix])
+    return changes.union_all([growth, ytd, quarters, grid, mix])
 
 
 # -- source generation ------------------------------------------------------------------
@@ -711,3 +725,9 @@ def fact_quarantine(spark, root):
         for fact in ("fact_booking_room", "fact_facility_booking")
     ]
     return changes.union_all(frames)
+
+
+def quarantine_fact_booking_room(spark, root):
+    """Booked rooms the latest load could not put into the room fact, each
+    with the list of matches it misses."""
+    return facts.with_missing_matches(build_warehouse(spark, root).table("quarantine_fact_booking_room"))

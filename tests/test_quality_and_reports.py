@@ -110,3 +110,20 @@ def test_lead_time_quantiles_rank_error(spark):
     p50, p90 = got[2020]
     assert abs(p50 - 500) <= 0.01 * 1000 + 1 and abs(p90 - 900) <= 0.01 * 1000 + 1
     assert got[2021] == (5.0, 9.0)
+
+
+def test_occupancy_counts_nights_in_their_month(spark):
+    room = spark.createDataFrame([
+        (1, 1, 1, 20200130, 1, 10, 3, D("100.00"), D("300.00")),  # two nights in January, one in February
+        (1, 1, 2, 20200131, 2, 10, 1, D("90.00"), D("90.00")),    # the same room again, by another version
+        (1, 1, 3, 20200131, 3, 11, 0, D("50.00"), D("0.00")),     # sells no night
+        (1, 2, 4, 20200131, 4, 20, 1, D("70.00"), D("70.00")),    # a hotel that offers no room any more
+    ], FACT_ROOM)
+    hotels = spark.createDataFrame([(1, 7), (2, 8)], "hotel_key long, hotel_id long")
+    rooms = spark.createDataFrame([(10, 7), (11, 7)], "room_id long, hotel_id long")
+    rows = {(r["hotel_id"], r["year"], r["month"]): tuple(r)[3:] for r in reports.occupancy_report(room, hotels, rooms).collect()}
+    assert rows == {
+        (7, 2020, 1): (3, 2, 62, pytest.approx(200 / 62), D("290.00"), pytest.approx(290 / 3), pytest.approx(290 / 62)),
+        (7, 2020, 2): (1, 1, 58, pytest.approx(100 / 58), D("100.00"), 100.0, pytest.approx(100 / 58)),
+        (8, 2020, 1): (1, 1, 0, None, D("70.00"), 70.0, None),
+    }
