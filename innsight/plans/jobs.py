@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from innsight.operators import changes, dimensions, facts, insights, quality, reports, scd, synth
+from innsight.operators import changes, dimensions, facts, guests, insights, quality, reports, scd, synth
 from innsight.operators.keys import surrogate_keys as number_keys
 from innsight.plans import loads
 from innsight.session import scratch_path
@@ -239,8 +239,8 @@ def fact_facility_delta(spark, root):
 def scd1_guest(spark, root, as_of=None):
     """Guest dimension after the type 1 merge of the sources as of ``as_of`` (default the latest extract)."""
     built = build_warehouse(spark, root)
-    guests = source_snapshot(spark, root, "guests", as_of or built.as_of)
-    return scd.scd1_guest(built.initial("dim_guest"), dimensions.cleanse_guest(guests))
+    source = source_snapshot(spark, root, "guests", as_of or built.as_of)
+    return scd.scd1_guest(built.initial("dim_guest"), dimensions.cleanse_guest(source))
 
 
 def scd1_hotel(spark, root, as_of=None):
@@ -582,6 +582,18 @@ def occupancy_report(spark, root):
     return reports.occupancy_report(built.table("fact_booking_room"), built.table("dim_hotel"), rooms)
 
 
+def stay_folio(spark, root, as_of=None):
+    """Bill of every stay as of a time (default the latest extract): room charge and services used."""
+    src = sources_as_of(spark, root, as_of or latest_extract(spark, root), EXTRACT_TABLES)
+    return guests.stay_folio(src["booking_details"], src["bookings"], src["rooms"], src["hotel_services"], src["guest_services"])
+
+
+def guest_retention(spark, root):
+    """Guests by the year of their first activity: how many return in each later year and what they spend."""
+    built = build_warehouse(spark, root)
+    return guests.guest_retention(built.table("fact_booking_room"), built.table("fact_facility_booking"))
+
+
 def facility_type_revenue(spark, root):
     """Facility revenue, uses and quantity per year and type."""
     built, _, fac = _facts(spark, root)

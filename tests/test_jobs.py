@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from innsight.operators.guests import guest_retention
 from innsight.plans import jobs
 from tiny_source import T1, write_source
 
@@ -34,3 +35,19 @@ def test_merges_and_audits_take_a_point_in_time(spark, source):
 def test_chart_data_holds_every_chart(spark, source):
     charts = {r["chart"] for r in jobs.report_chart_data(spark, source).select("chart").distinct().collect()}
     assert charts == {"growth_direction", "ytd_growth", "complete_quarters", "growth_matrix", "spend_mix"}
+
+
+def test_each_service_use_is_billed_to_one_stay(spark, source):
+    bills = {(r["booking_id"], r["room_id"]): (r["service_uses"], r["service_charge"], r["total_charge"])
+             for r in jobs.stay_folio(spark, source).collect()}
+    assert bills == {
+        (500, 100): (3, 40, 240), (500, 101): (0, 0, 450),  # two rooms of one booking: the smaller room pays
+        (501, 102): (1, 20, 353), (501, 100): (0, 0, 100), (502, 100): (0, 0, 100), (503, 103): (1, 20, 420)}
+
+
+def test_retention_follows_the_first_year(spark):
+    # made-up guests: 1 pauses for a year and returns, 2 never does, 3 starts later
+    room = spark.createDataFrame([(1, 20200105, 10), (2, 20200105, 20), (3, 20220105, 5)], "guest_key long, date_key int, calculated_booking_amount int")
+    facility = spark.createDataFrame([(1, 20200106, 1), (1, 20220301, 7)], "guest_key long, date_key int, facility_total_amount int")
+    rows = sorted(tuple(r) for r in guest_retention(room, facility).collect())
+    assert rows == [(2020, 2020, 2, 100.0, 31), (2020, 2022, 1, 50.0, 7), (2022, 2022, 1, 100.0, 5)]
