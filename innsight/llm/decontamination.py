@@ -121,7 +121,7 @@ def candidate_windows(part, runs: dict[int, np.ndarray], keys: dict[int, np.ndar
     starts = np.arange(len(hashes))
 
     def edits_of(length: int) -> int:
-        return int((1 - similarity) * (length + STEP - 1))
+        return int((1 - similarity) * (length + STEP - 1) + 1e-9)
 
     def least(length: int, k: int) -> int:
         return max(1 if k == 2 else 0, length - k + 1 - k * edits_of(length))

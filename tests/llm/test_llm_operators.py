@@ -77,6 +77,14 @@ def test_leaks_with_changed_words(spark, docs):
     assert {(r.doc_id, r.item_id, r.edits) for r in benchmark_leaks(docs, items).collect()} == {(d, 1, 3) for d in (1, 2, 3, 7)}
 
 
+def test_leaks_with_a_fifth_of_the_words_changed(spark):
+    passages = [[f"term{k}x{i}" for i in range(15)] for k in range(20)]
+    changed = [" ".join("new" if i in (4, 7, 10) else w for i, w in enumerate(p)) for p in passages]
+    texts = spark.createDataFrame([(k, f"start {t} end") for k, t in enumerate(changed)], "doc_id long, text string")
+    items = spark.createDataFrame([(k, " ".join(p)) for k, p in enumerate(passages)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.edits) for r in benchmark_leaks(texts, items).collect()} == {(k, k, 3) for k in range(20)}
+
+
 def test_mix_and_shards(docs, tmp_path):
     mix = mixing.source_mix(docs).collect()
     assert len(mix) == len(ROWS) and all(0 <= r.taken <= 2 * r["size"] for r in mix)
