@@ -1,19 +1,19 @@
-"""Licence notices found by diagonal voting.
+"""Licence phrases and notices, notices also when a few words were changed.
 
-All runs of k words of a document are hashed and joined to the places of the
-same runs in the templates. Hits of one notice share their offset (document
-place minus template place): they vote for a diagonal. Neighbouring diagonals
-of a changed notice are merged, and a span counts when it covers enough of its
-template. A short phrase is a template that must be covered whole.
+Short phrases must occur as they are: their runs of words are hashed and joined
+to the places of the same runs in a document. A notice is looked for where
+enough of its pairs of neighbouring words lie close together. There it is
+aligned with the text word by word, and counts when enough of it is covered.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innsight.llm.texts import ALPHANUMERIC, grams, slices, word_hashes, words
@@ -37,30 +37,91 @@ NOTICES = {
     "licensed under cc by sa 4.0": "cc-by-sa-4.0",
     "this work is licensed under a creative commons attribution license": "cc-by",
 }
-RUN = 4  # words hashed together for notices; a shorter phrase is one run
+RUN = 4  # words hashed together; a shorter phrase is one run
 COVERED = 0.75
-SHIFT = 3  # words added or left out between merged diagonals
+SHIFT = 3  # most words added at one place of a notice
+
+
+class Notice(NamedTuple):
+    label: str
+    places: dict[int, list[int]]  # of each word hash
+    pairs: np.ndarray  # hashes of neighbouring words
+    size: int
+    changes: int  # changed or missing words, and places with added ones, that are allowed
+
+
+def read_notice(text: str, label: str) -> Notice:
+    (part,) = slices(pa.array([text]))
+    found = words(part, ALPHANUMERIC)
+    hashes = word_hashes(part, found)
+    places: dict[int, list[int]] = {}
+    for place, word in enumerate(hashes.tolist()):
+        places.setdefault(word, []).append(place)
+    return Notice(label, places, grams(hashes, found.bounds, 2)[0], len(hashes), int((1 - COVERED) * len(hashes) + 1e-9))
+
+
+def coverage(notice: Notice, text: list[int]) -> float:
+    """The share of the notice that the best alignment with the text's word hashes covers, 0 if too little."""
+    best, aligned = 0.0, []  # places in text and notice that match, with the changes up to there
+    for at, word in enumerate(text):
+        for place in notice.places.get(word, ()):
+            changes = place
+            for at_before, place_before, changes_before in reversed(aligned):
+                if at - at_before > notice.size + SHIFT:
+                    break
+                left_out, between = place - place_before - 1, at - at_before - 1
+                if left_out >= 0 and 0 <= between <= left_out + SHIFT:
+                    changes = min(changes, changes_before + left_out + (between > left_out))
+            if changes <= notice.changes:
+                aligned.append((at, place, changes))
+                changes += notice.size - place - 1
+                if changes <= notice.changes:
+                    best = max(best, 1 - changes / notice.size)
+    return best
+
+
+def noticed(notice: Notice, hashes: np.ndarray, bounds: np.ndarray, pairs: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, float]]:
+    """(row, coverage) of rows that hold the notice, from the places of word pairs that notices have.
+
+    A change breaks at most two pairs of neighbouring words.
+    """
+    own = at[np.isin(pairs, notice.pairs)]
+    fewest = max(1, notice.size - 1 - 2 * notice.changes)
+    reach = notice.size + SHIFT * notice.changes
+    if len(own) < fewest:
+        return
+    first, last = own[:len(own) - fewest + 1], own[fewest - 1:]
+    near = last - first <= reach
+    first, last = first[near], last[near]
+    rows = np.searchsorted(bounds, first, "right") - 1
+    cuts = np.flatnonzero((np.diff(first) > 2 * reach) | (np.diff(rows) > 0)) + 1
+    for a, b in zip([0, *cuts], [*cuts, len(first)], strict=True):
+        if a < b:
+            row = rows[a]
+            covered = coverage(notice, hashes[max(bounds[row], first[a] - reach):min(bounds[row + 1], last[b - 1] + reach + 2)].tolist())
+            if covered:
+                yield row, covered
 
 
 def runs(texts: pa.Array, sizes: set[int]) -> Iterator[tuple]:
-    """Per slice: its first row, bytes, words, and (size, hashes, first words) of all runs."""
+    """Per slice: its first row, bytes, words, word hashes, and (size, hashes, first words) of all runs."""
     for part in slices(texts):
         found = words(part, ALPHANUMERIC)
         hashes = word_hashes(part, found)
-        yield part, found, [(k, *grams(hashes, found.bounds, k)) for k in sorted(sizes)]
+        yield part, found, hashes, [(k, *grams(hashes, found.bounds, k)) for k in sorted(sizes)]
 
 
 def phrase(part, found, first: int, size: int) -> str:
     return b" ".join(part.data[found.starts[i]:found.ends[i]].tobytes().lower() for i in range(first, first + size)).decode()
 
 
-def template_places(templates: list[tuple[str, str, bool]]) -> list[tuple]:
-    """Rows of (run, words, size, place, runs of the template, template, label, is a phrase)."""
+def phrase_places(phrases: dict[str, str]) -> list[tuple]:
+    """Rows of (run, words, size, place, runs of the phrase, phrase, label)."""
     rows = []
-    for number, (text, label, whole) in enumerate(templates):
+    for number, (text, label) in enumerate(phrases.items()):
         size = min(RUN, len(text.replace(".", " ").split()))
-        for part, found, ((k, hashes, at),) in runs(pa.array([text]), {size}):
-            rows += [(int(h), phrase(part, found, i, k), k, int(i), len(at), number, label, whole)
+        for part, found, _, ((k, hashes, at),) in runs(pa.array([text]), {size}):
+            rows += [(int(h), phrase(part, found, i, k), k, int(i), len(at), number, label)
                      for h, i in zip(hashes.view(np.int64), at, strict=True)]
     return rows
 
@@ -77,16 +138,19 @@ def license_scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: di
     """
     spark = docs.sparkSession
     shared_folder(spark)
-    places = template_places([(t, x, True) for t, x in phrases.items()] + [(t, x, False) for t, x in notices.items()])
-    wanted = np.unique(np.array([p[0] for p in places]).view(np.uint64))
+    places = phrase_places(phrases)
+    templates = [read_notice(text, label) for text, label in notices.items()]
+    wanted = np.unique(np.array([p[0] for p in places], np.int64).view(np.uint64))
+    pairs = np.unique(np.concatenate([np.zeros(0, np.uint64), *(t.pairs for t in templates)]))
     maybe = np.zeros(1 << 20, bool)
-    maybe[wanted >> np.uint64(44)] = True
-    sizes = {p[2] for p in places}
+    maybe[np.concatenate([wanted, pairs]) >> np.uint64(44)] = True
+    sizes = {2} | {p[2] for p in places}
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n_words, found_runs = np.zeros(batch.num_rows, np.int64), [[] for _ in range(batch.num_rows)]
-            for part, found, all_runs in runs(batch.column("text"), sizes):
+            n_words = np.zeros(batch.num_rows, np.int64)
+            found_runs, found_notices = ([[] for _ in range(batch.num_rows)] for _ in range(2))
+            for part, found, word, all_runs in runs(batch.column("text"), sizes):
                 n_words[part.first:part.first + len(part.offsets) - 1] = np.diff(found.bounds)
                 for size, hashes, at in all_runs:
                     near = np.flatnonzero(maybe[hashes >> np.uint64(44)])
@@ -95,32 +159,33 @@ def license_scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: di
                         found_runs[part.first + row].append({
                             "run": int(hashes[i].view(np.int64)), "words": phrase(part, found, at[i], size),
                             "start": int(at[i] - found.bounds[row])})
+                    if size == 2:
+                        near = near[np.isin(hashes[near], pairs)]
+                        for template in templates:
+                            for row, covered in noticed(template, word, found.bounds, hashes[near], at[near]):
+                                found_notices[part.first + row].append({"label": template.label, "score": covered})
             kind = pa.list_(pa.struct([("run", pa.int64()), ("words", pa.string()), ("start", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n_words), pa.array(found_runs, kind)], ["doc_id", "n_words", "hits"])
+            scored = pa.list_(pa.struct([("label", pa.string()), ("score", pa.float64())]))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n_words), pa.array(found_runs, kind), pa.array(found_notices, scored)],
+                                             ["doc_id", "n_words", "hits", "notices"])
 
     narrow = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     id_type = narrow.schema["doc_id"].dataType.simpleString()
-    scanned = (narrow.mapInArrow(hits, f"doc_id {id_type}, n_words long, hits array<struct<run: long, words: string, start: long>>")
+    kinds = "hits array<struct<run: long, words: string, start: long>>, notices array<struct<label: string, score: double>>"
+    scanned = (narrow.mapInArrow(hits, f"doc_id {id_type}, n_words long, {kinds}")
                .withColumn("row", F.monotonically_increasing_id()).checkpoint())
-    table = spark.createDataFrame(places, "run long, words string, size int, place int, runs int, template int, label string, whole boolean")
-    votes = (scanned.select("row", F.inline("hits")).join(F.broadcast(table), ["run", "words"])  # the templates' runs
-             .withColumn("diagonal", F.col("start") - F.col("place"))
-             .groupBy("row", "template", "label", "whole", "runs", "diagonal")
-             .agg(F.collect_set("place").alias("places"), F.min("start").alias("start")))
-    by_start = Window.partitionBy("row", "template").orderBy("start", "diagonal")
-    apart = (F.col("whole") | (F.abs(F.col("diagonal") - F.lag("diagonal").over(by_start)) > SHIFT)).cast("int")
-    spans = (votes.withColumn("span", F.sum(F.coalesce(apart, F.lit(1))).over(by_start))
-             .groupBy("row", "template", "label", "whole", "runs", "span")
-             .agg(F.min("start").alias("start"), F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("covered"))
-             .withColumn("score", F.col("covered") / F.col("runs"))
-             .filter(F.col("score") >= F.when(F.col("whole"), 1.0).otherwise(COVERED)))
-    base = F.when(F.col("whole"), F.col("start"))
+    table = spark.createDataFrame(places, "run long, words string, size int, place int, runs int, phrase int, label string")
+    whole = (scanned.select("row", F.inline("hits")).join(F.broadcast(table), ["run", "words"])  # the phrases' runs
+             .groupBy("row", "phrase", "label", "runs", (F.col("start") - F.col("place")).alias("start"))
+             .agg(F.count_distinct("place").alias("covered")).filter("covered = runs"))
+    found = whole.groupBy("row").agg(
+        F.count("*").alias("n_base"), F.min("start").alias("first_word"), F.max("start").alias("last_word"), F.collect_set("label").alias("named"))
+    named = F.coalesce("named", F.array().cast("array<string>"))
 
     def joined(labels):
-        return F.array_join(F.array_sort(F.collect_set(labels)), ",")
+        return F.array_join(F.array_sort(labels), ",")
 
-    found = spans.groupBy("row").agg(
-        F.count(base).alias("n_base"), F.min(base).alias("first_word"), F.max(base).alias("last_word"),
-        joined(F.when(F.col("whole"), F.col("label"))).alias("base_labels"), joined(F.col("label")).alias("labels"), F.max("score").alias("score"))
-    return scanned.select("row", "doc_id", "n_words").join(found, "row", "left").drop("row").na.fill(
-        {"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
+    return scanned.join(found, "row", "left").select(
+        "doc_id", "n_words", F.coalesce("n_base", F.lit(0)).alias("n_base"), "first_word", "last_word", joined(named).alias("base_labels"),
+        joined(F.array_union(named, "notices.label")).alias("labels"),
+        F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.score"), F.lit(0.0))).alias("score"))

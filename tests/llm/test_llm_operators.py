@@ -20,6 +20,8 @@ ROWS = [
     (8, "été", "fr", "c", "x"), (None, "123 !", None, "c", "x"),
 ]
 
+DISTINCT = {"3", "2.0", "4.0", "mit", "apache", "nc", "sa", "attribution"}  # words that tell licences apart
+
 
 @pytest.fixture(scope="module")
 def docs(spark):
@@ -65,6 +67,15 @@ def test_licenses(docs, empty):
     assert licenses.license_scan(empty).count() == 0
 
 
+def test_notices_with_a_changed_word(spark):
+    texts = []
+    for notice, label in licenses.NOTICES.items():
+        said = notice.split()
+        texts += [(label, "some text " + " ".join([*said[:i], "new", *said[i + 1:]]) + " and more") for i in range(len(said)) if said[i] not in DISTINCT]
+    found = licenses.license_scan(spark.createDataFrame(texts, "doc_id string, text string")).collect()
+    assert len(found) == len(texts) and [r for r in found if r.doc_id not in r.labels.split(",")] == []
+
+
 def test_languages(docs, empty):
     got = {r.doc_id: r.lang_pred for r in language.predict_languages(docs).collect()}
     assert got[4] == got[5] == got[None] == "und" and got[1] in ("en", "de", "fr")
