@@ -9,6 +9,7 @@ aligned with the text word by word, and counts when enough of it is covered.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -26,16 +27,18 @@ PHRASES = {
     "mit license": "mit",
 }
 # Customary notices of common licences, and the more exact labels they give.
+# Some words tell a licence from others: one after "!" must be there unchanged,
+# of those after "~" one may differ, and nothing may stand between marked neighbours.
 NOTICES = {
-    "this work is licensed under the gnu general public license version 3": "gpl-3.0",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license": "gpl",
-    "licensed under the apache license version 2.0": "apache-2.0",
-    "released under the mit license": "mit",
-    "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
+    "this work is licensed under the ~gnu ~general ~public license ~version !3": "gpl-3.0",
+    "this program is free software you can redistribute it and or modify it under the terms of the ~gnu ~general ~public license": "gpl",
+    "licensed under the !apache license ~version !2.0": "apache-2.0",
+    "released under the !mit license": "mit",
+    "permission is hereby granted free of charge to any ~person ~obtaining a copy of this software": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-    "licensed under cc by nc 4.0": "cc-by-nc-4.0",
-    "licensed under cc by sa 4.0": "cc-by-sa-4.0",
-    "this work is licensed under a creative commons attribution license": "cc-by",
+    "licensed under cc ~by !nc !4.0": "cc-by-nc-4.0",
+    "licensed under cc ~by !sa !4.0": "cc-by-sa-4.0",
+    "this work is licensed under a creative commons !attribution license": "cc-by",
 }
 RUN = 4  # words hashed together; a shorter phrase is one run
 COVERED = 0.75
@@ -48,6 +51,8 @@ class Notice(NamedTuple):
     pairs: np.ndarray  # hashes of neighbouring words
     size: int
     changes: int  # changed or missing words, and places with added ones, that are allowed
+    costs: list[int]  # of leaving out all words before each place, and at last all
+    joined: list[bool]  # whether nothing may be added before a word
 
 
 def read_notice(text: str, label: str) -> Notice:
@@ -57,26 +62,31 @@ def read_notice(text: str, label: str) -> Notice:
     places: dict[int, list[int]] = {}
     for place, word in enumerate(hashes.tolist()):
         places.setdefault(word, []).append(place)
-    return Notice(label, places, grams(hashes, found.bounds, 2)[0], len(hashes), int((1 - COVERED) * len(hashes) + 1e-9))
+    changes = int((1 - COVERED) * len(hashes) + 1e-9)
+    marks = [chr(part.data[max(start - 1, 0)]) for start in found.starts]
+    weights = [{"!": changes + 1, "~": changes // 2 + 1}.get(mark, 1) for mark in marks]
+    joined = [k > 0 and marks[k] in "!~" and marks[k - 1] in "!~" for k in range(len(marks))]
+    return Notice(label, places, grams(hashes, found.bounds, 2)[0], len(hashes), changes, [0, *accumulate(weights)], joined)
 
 
 def coverage(notice: Notice, text: list[int]) -> float:
     """The share of the notice that the best alignment with the text's word hashes covers, 0 if too little."""
-    best, aligned = 0.0, []  # places in text and notice that match, with the changes up to there
+    best, aligned = 0.0, []  # places in text and notice that match, with the cost and the changes up to there
+    costs = notice.costs
     for at, word in enumerate(text):
         for place in notice.places.get(word, ()):
-            changes = place
-            for at_before, place_before, changes_before in reversed(aligned):
+            least = (costs[place], place)
+            for at_before, place_before, cost, changes in reversed(aligned):
                 if at - at_before > notice.size + SHIFT:
                     break
                 left_out, between = place - place_before - 1, at - at_before - 1
-                if left_out >= 0 and 0 <= between <= left_out + SHIFT:
-                    changes = min(changes, changes_before + left_out + (between > left_out))
-            if changes <= notice.changes:
-                aligned.append((at, place, changes))
-                changes += notice.size - place - 1
-                if changes <= notice.changes:
-                    best = max(best, 1 - changes / notice.size)
+                added = between > left_out
+                if left_out >= 0 and 0 <= between <= left_out + SHIFT and not (added and notice.joined[place]):
+                    least = min(least, (cost + costs[place] - costs[place_before + 1] + added, changes + left_out + added))
+            if least[0] <= notice.changes:
+                aligned.append((at, place, *least))
+                if least[0] + costs[-1] - costs[place + 1] <= notice.changes:
+                    best = max(best, 1 - (least[1] + notice.size - place - 1) / notice.size)
     return best
 
 

@@ -20,7 +20,6 @@ ROWS = [
     (8, "été", "fr", "c", "x"), (None, "123 !", None, "c", "x"),
 ]
 
-DISTINCT = {"3", "2.0", "4.0", "mit", "apache", "nc", "sa", "attribution"}  # words that tell licences apart
 
 
 @pytest.fixture(scope="module")
@@ -70,12 +69,26 @@ def test_licenses(docs, empty):
 def test_notices_with_a_changed_word(spark):
     texts = []
     for notice, label in licenses.NOTICES.items():
-        said = notice.split()
-        texts += [(label, "some text " + " ".join([*said[:i], "new", *said[i + 1:]]) + " and more") for i in range(len(said)) if said[i] not in DISTINCT]
+        said = notice.replace("~", "").split()
+        texts += [(label, "some text " + " ".join([*said[:i], "new", *said[i + 1:]]) + " and more") for i in range(len(said)) if said[i][0] != "!"]
     found = licenses.license_scan(spark.createDataFrame(texts, "doc_id string, text string")).collect()
     assert len(found) == len(texts) and [r for r in found if r.doc_id not in r.labels.split(",")] == []
 
 
+@pytest.mark.parametrize(("text", "labels"), [
+    ("This work is licensed under the GNU General Public License, version 3.", "gpl,gpl-3.0"),
+    ("This work is licensed under the GNU General Public License, version 2.", "gpl"),
+    ("This work is licensed under the GNU General Public License.", "gpl"),
+    ("This work is licensed under the GNU Affero General Public License, version 3.", ""),
+    ("Licensed under the Apache License, Version 1.1.", "apache"),
+    ("Licensed under CC BY-NC 4.0.", "cc-by,cc-by-nc-4.0"),
+    ("Licensed under CC BY-NC-SA 4.0.", "cc-by"),
+    ("Licensed under CC BY 4.0.", "cc-by"),
+])
+def test_notices_need_the_words_that_tell_them_apart(spark, text, labels):
+    assert licenses.license_scan(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().labels == labels
+
+
 def test_languages(docs, empty):
     got = {r.doc_id: r.lang_pred for r in language.predict_languages(docs).collect()}
     assert got[4] == got[5] == got[None] == "und" and got[1] in ("en", "de", "fr")
