@@ -22,12 +22,24 @@ ORDERS = (1, 2, 3)
 ROWS_PER_LANGUAGE = 20_000
 UNKNOWN = "und"
 SLICE_CHARS = 1 << 19
+FITTED_ROWS = 1_000  # of each language, to see how well its texts fit
+LEAST_SPREAD = 0.2  # of the texts' means; long texts alone would differ less than texts with foreign passages do
+TOLERANCE = 8  # standard deviations by which a text may fit its language worse than usual
 
 
 class LanguageModel(NamedTuple):
     languages: list[str]
     log_prior: np.ndarray
     log_likelihood: np.ndarray  # languages x features
+    total: np.ndarray  # n-grams learned from, of each language
+
+
+class Fit(NamedTuple):
+    """The mean log-likelihood of an n-gram, for each language."""
+
+    usual: np.ndarray
+    between: np.ndarray  # standard deviation of the texts' means
+    within: np.ndarray  # standard deviation of a text's n-grams
 
 
 def features(texts: list[str | None]) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -60,6 +72,17 @@ def features(texts: list[str | None]) -> Iterator[tuple[slice, np.ndarray, np.nd
         first = last
 
 
+def labelled_sample(labelled: DataFrame, text_column: str, lang_column: str, id_column: str, rows_per_language: int) -> tuple[dict[str, int], DataFrame | None]:
+    """The rows of each language, and a sample of about so many of them; a smaller sample is a part of a larger one."""
+    rows = labelled.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang"), F.xxhash64(F.col(id_column), F.lit(3)).alias("order"))
+    rows = rows.filter("text is not null and lang is not null")
+    sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    if not sizes:
+        return sizes, None
+    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, rows_per_language / n))])
+    return sizes, rows.filter(F.pmod("order", F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)).select("lang", "text")
+
+
 def train(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang", id_column: str = "doc_id",
           rows_per_language: int = ROWS_PER_LANGUAGE) -> LanguageModel:
     """Learns from a bounded sample of about ``rows_per_language`` rows of each language.
@@ -68,13 +91,9 @@ def train(labelled: DataFrame, text_column: str = "text", lang_column: str = "la
     be few, as the model holds 65,536 numbers for each.
     """
     prepare_session(labelled.sparkSession)
-    rows = labelled.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang"), F.xxhash64(F.col(id_column), F.lit(3)).alias("order"))
-    rows = rows.filter("text is not null and lang is not null")
-    sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    sizes, sample = labelled_sample(labelled, text_column, lang_column, id_column, rows_per_language)
     if not sizes:
-        return LanguageModel([], np.zeros(0), np.zeros((0, FEATURES)))
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, rows_per_language / n))])
-    sample = rows.filter(F.pmod("order", F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)).select("lang", "text")
+        return LanguageModel([], np.zeros(0), np.zeros((0, FEATURES)), np.zeros(0))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -98,22 +117,57 @@ def train(labelled: DataFrame, text_column: str = "text", lang_column: str = "la
     counts = np.full((len(languages), FEATURES), 0.5)
     counts[[index[x] for x in found["lang"].to_pylist()], found["feature"].to_numpy()] += found["n"].to_numpy()
     prior = np.log([sizes[x] + 1.0 for x in languages])
-    return LanguageModel(languages, prior - np.log(np.exp(prior).sum()), np.log(counts / counts.sum(axis=1, keepdims=True)))
+    total = counts.sum(axis=1)
+    return LanguageModel(languages, prior - np.log(np.exp(prior).sum()), np.log(counts / total[:, None]), total)
 
 
-def identify(df: DataFrame, text: Column, model: LanguageModel) -> Column:
+def usual_fit(labelled: DataFrame, model: LanguageModel, text_column: str = "text", lang_column: str = "lang", id_column: str = "doc_id") -> Fit:
+    """How well texts fit their own language, each as if the model had not learned from it."""
+    shared = labelled.sparkSession.sparkContext.broadcast(tuple(model))
+    _, sample = labelled_sample(labelled, text_column, lang_column, id_column, FITTED_ROWS)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        languages, _, likelihood, total = shared.value
+        for batch in batches:
+            codes = np.array([languages.index(x) for x in batch.column("lang").to_pylist()], np.int64)
+            for part, found, owners in features(batch.column("text").to_pylist()):
+                keys, own = np.unique(np.concatenate(owners) * FEATURES + np.concatenate(found), return_counts=True)
+                text, gram = keys // FEATURES, keys % FEATURES
+                code, n = codes[part], np.bincount(text, own, part.stop - part.start)
+                others = np.maximum(np.exp(likelihood[code[text], gram]) * total[code[text]] - own, 0.5)
+                value = np.log(others / (total[code] - n)[text])
+                mean, square = (np.bincount(text, own * x, len(n)) / np.maximum(n, 1) for x in (value, value ** 2))
+                some = n > 0
+                yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (code, mean, np.maximum(square - mean ** 2, 0))], ["code", "mean", "variance"])
+
+    found = sample.mapInArrow(fit, "code long, mean double, variance double").toArrow()  # bounded by FITTED_ROWS
+    codes, means, variances = (found[x].to_numpy() for x in ("code", "mean", "variance"))
+    result = Fit(*np.zeros((3, len(model.languages))))
+    for k in range(len(model.languages)):
+        own = codes == k
+        if own.any():
+            low, result.usual[k] = np.quantile(means[own], [0.05, 0.5])  # a few wrong labels do not matter
+            result.between[k], result.within[k] = max(LEAST_SPREAD, (result.usual[k] - low) / 1.645), np.sqrt(np.median(variances[own]))
+        else:
+            result.usual[k] = -np.inf
+    return result
+
+
+def identify(df: DataFrame, text: Column, model: LanguageModel, fit: Fit | None = None) -> Column:
     """A struct of the likeliest language and its probability.
 
     Texts that are null or have no letter are ``und`` with probability 1; if
     the model knows no language, all others are ``und`` with probability 0.
     The n-grams of the three lengths overlap, so their evidence is averaged.
+    With ``fit``, texts that fit even their likeliest language far worse than
+    its own texts do are ``und`` too, as it is only the likeliest of those known.
     """
     shared = df.sparkSession.sparkContext.broadcast(tuple(model))
     kind = "lang string, score double"
 
     @F.arrow_udf(kind)
     def predict(texts: pa.Array) -> pa.Array:
-        languages, prior, likelihood = shared.value
+        languages, prior, likelihood, _ = shared.value
         best, sure = np.zeros(len(texts), int), np.zeros(len(texts))
         for part, found, owners in features(texts.to_pylist()) if languages else ():
             rows = part.stop - part.start
@@ -122,7 +176,12 @@ def identify(df: DataFrame, text: Column, model: LanguageModel) -> Column:
                 for k in range(len(languages))])
             best[part] = scores.argmax(axis=0)
             sure[part] = 1 / np.exp(scores - scores.max(axis=0)).sum(axis=0)
-        names = pa.array(languages or [UNKNOWN], pa.string()).take(pa.array(best))
+            if fit:
+                k, n = best[part], np.maximum(sum(np.bincount(o, minlength=rows) for o in owners), 1)
+                mean = (scores.max(axis=0) - prior[k]) * len(ORDERS) / n
+                spread = fit.between[k] + fit.within[k] * np.sqrt(len(ORDERS) / n)
+                best[part] = np.where(mean < fit.usual[k] - TOLERANCE * spread, len(languages), k)
+        names = pa.array([*languages, UNKNOWN], pa.string()).take(pa.array(best))
         return pa.StructArray.from_arrays([names, pa.array(sure)], ["lang", "score"])
 
     nothing = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(1.0).alias("score"))
@@ -146,12 +205,12 @@ def predict_languages(docs: DataFrame, id_column: str = "doc_id", text_column: s
 def identified_documents(docs: DataFrame, least: float = 0.5, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang") -> DataFrame:
     """The documents whose text has a language.
 
-    Texts without letters go, and those for which no language reaches the
-    least probability. If no row has a language to learn from, all stay that
+    Texts without letters go, those for which no language reaches the least
+    probability, and those unlike the texts of every language known. If no row has a language to learn from, all stay that
     have letters.
     """
     model = train(docs, text_column, lang_column, id_column)
     if not model.languages:
         return docs.filter(F.col(text_column).rlike(r"\p{L}"))
-    found = identify(docs, F.col(text_column), model)
+    found = identify(docs, F.col(text_column), model, usual_fit(docs, model, text_column, lang_column, id_column))
     return docs.filter((found["lang"] != UNKNOWN) & (found["score"] >= least))

@@ -95,6 +95,19 @@ def test_languages(docs, empty):
     assert language.predict_languages(empty).count() == 0
 
 
+def test_texts_of_no_known_language_go(spark):
+    known = {"en": "this morning we walked along the river and talked about new books which the others had read there",
+             "de": "heute morgen gingen wir am ufer entlang und sprachen lange von den neuen büchern die andere gelesen hatten"}
+    random = np.random.default_rng(1)
+    rows = [(k, " ".join(random.choice(text.split(), 40)), lang) for lang, text in known.items() for k in range(100 * len(lang + text), 100 * len(lang + text) + 60)]
+    clean = {r[0] for r in rows} | {1}
+    rows += [(1, "we had talked about the books this morning and the others walked there", None),
+             (2, "сегодня утром мы долго гуляли по набережной и говорили о новых книгах", None),
+             (3, "今天早上我们沿着河边散步谈论新书和天气", None),
+             (4, "xq zvkj wpqr tthx bnmz qqwv lkjh zxcv pwoq vbnm kjxq zzpw qvxk jjwq xkcd pqzm", None)]  # made-up junk
+    assert {r.doc_id for r in language.identified_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()} == clean
+
+
 def test_leaks_with_changed_words(spark, docs):
     changed = " ".join("new" if i in (10, 30, 45) else w for i, w in enumerate(PASSAGE.split()))
     items = spark.createDataFrame([(1, changed), (2, "nothing of this occurs in any text here"), (3, None)], "item_id long, text string")
