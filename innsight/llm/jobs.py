@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from innsight.llm import exact_copies as copies
-from innsight.llm import decontamination, language, licenses, mixing, repeated_strings, sharding, toxicity
+from innsight.llm import decontamination, language, licenses, mixing, quality, repeated_strings, resampling, sharding, toxicity
 from innsight.llm import near_copies as near
 from innsight.session import scratch_path
 
@@ -57,3 +57,13 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What each document keeps after strings of 200 bytes that occur twice are removed."""
     return repeated_strings.remove_repeated_strings(documents(spark, folder))
+
+
+def host_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents pass the quality rules, and whose sources pass them."""
+    return quality.document_quality(documents(spark, folder))
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn so that their words resemble the benchmark's."""
+    return resampling.importance_ranks(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))

@@ -1,8 +1,8 @@
 """Words and rolling hashes of whole Arrow batches, as numpy arrays.
 
 Texts are handled as UTF-8 bytes. A batch is cut into slices of half a
-megabyte (one document is never cut), so working arrays stay small whatever
-the batch size.
+megabyte, so working arrays stay small whatever the batch size. A longer text
+is a slice of its own, whose bytes are read in pieces.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 19
+PIECE_BYTES = 1 << 20  # of one text longer than a slice, worked on at once
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -68,19 +69,19 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[Slice]:
 
 def words(part: Slice, member: np.ndarray) -> Words:
     """Maximal runs of member bytes; a run never crosses a row's end."""
-    inside = np.zeros(len(part.data) + 1, bool)
-    inside[:-1] = member[part.data]
-    begins = inside[:-1].copy()
-    begins[1:] &= ~inside[:-2]
-    cuts = part.offsets[1:-1]
-    cuts = cuts[cuts < len(part.data)]
-    begins[cuts] = inside[cuts]
-    starts = np.flatnonzero(begins)
-    closes = inside[:-1] & ~inside[1:]
-    if len(part.data):
-        row_ends = part.offsets[1:][np.diff(part.offsets) > 0] - 1
-        closes[row_ends] = inside[row_ends]
-    return Words(starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, part.offsets))
+    starts, ends = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for at in range(0, len(part.data), PIECE_BYTES):
+        inside = member[part.data[at:at + PIECE_BYTES]]
+        before = np.concatenate([[at > 0 and member[part.data[at - 1]]], inside[:-1]])
+        first, last = np.searchsorted(part.offsets, [at, at + len(inside)])
+        fresh = np.zeros(len(inside), bool)
+        fresh[part.offsets[first:last] - at] = True
+        starts.append(at + np.flatnonzero(inside & (fresh | ~before)))
+        ends.append(at + np.flatnonzero(before & (fresh | ~inside)))
+    if len(part.data) and member[part.data[-1]]:
+        ends.append(np.array([len(part.data)]))
+    found = np.concatenate(starts)
+    return Words(found, np.concatenate(ends), np.searchsorted(found, part.offsets))
 
 
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -121,8 +122,28 @@ def span_hashes(prefixes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
 
 def word_hashes(part: Slice, found: Words, lower: bool = True) -> np.ndarray:
     """A 64-bit hash of each word, by default with A to Z read as a to z."""
-    prefixes = prefix_hashes(LOWER[part.data] if lower else part.data)
-    return span_hashes(prefixes, found.starts, found.ends)
+    hashes = np.zeros(len(found.starts), np.uint64)
+    first = 0
+    while first < len(hashes):
+        begin = found.starts[first]
+        last = max(first + 1, int(np.searchsorted(found.ends, begin + PIECE_BYTES, "right")))
+        if found.ends[first] - begin > PIECE_BYTES:
+            hashes[first] = _long_hash(part.data[begin:found.ends[first]], lower)
+        else:
+            data = part.data[begin:found.ends[last - 1]]
+            prefixes = prefix_hashes(LOWER[data] if lower else data)
+            hashes[first:last] = span_hashes(prefixes, found.starts[first:last] - begin, found.ends[first:last] - begin)
+        first = last
+    return hashes
+
+
+def _long_hash(data: np.ndarray, lower: bool) -> np.uint64:
+    """The hash of one string of any length, read piece by piece."""
+    total = 0
+    for at in range(0, len(data), PIECE_BYTES):
+        piece = data[at:at + PIECE_BYTES]
+        total += int(prefix_hashes(LOWER[piece] if lower else piece)[-1]) * pow(_INVERSE, at, 1 << 64)
+    return mix(np.array([total % (1 << 64)], np.uint64))[0]
 
 
 def grams(hashes: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
