@@ -14,12 +14,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innsight.llm.bloom import bloom_filter, may_contain
-from innsight.llm.tables import prepare_session
+from innsight.llm.tables import prepare_session, stored
 from innsight.llm.texts import NON_SPACE, grams, mix, slices, word_hashes, words
+from innsight.operators.keys import number_rows
 
 BINS = 196
 MISSED = 1e-4  # chance that two documents just similar enough meet in no bucket
@@ -119,14 +120,37 @@ def full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     return texts.mapInArrow(collect, f"id {docs.schema['doc_id'].dataType.simpleString()}, shingles array<long>").join(wanted, "id", "left_semi").dropDuplicates(["id"])
 
 
-def may_link(similarity: float) -> Column:
+def may_link(a: str, b: str, similarity: float) -> Column:
     """Whether sizes and parity bits of a pair allow the similarity; true for every similar pair."""
-    differing = sum((F.bit_count(F.col("a.bits")[k].bitwiseXOR(F.col("b.bits")[k])) for k in range(PARITY_BITS // 64)), F.lit(0))
-    small, large = F.least("a.n_shingles", "b.n_shingles"), F.greatest("a.n_shingles", "b.n_shingles")
+    differing = sum((F.bit_count(F.col(f"{a}.bits")[k].bitwiseXOR(F.col(f"{b}.bits")[k])) for k in range(PARITY_BITS // 64)), F.lit(0))
+    small, large = F.least(f"{a}.n_shingles", f"{b}.n_shingles"), F.greatest(f"{a}.n_shingles", f"{b}.n_shingles")
     allowed = (1 - similarity) / (1 + similarity) * (small + large)
     return (small >= similarity * large - 1e-6) & (differing <= allowed + 1e-6)
 
 
+def linked(pairs: DataFrame, traits: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``a`` and ``b`` whose full sets are similar enough."""
+    likely = (pairs.join(traits.select(F.col("id").alias("a"), F.struct("n_shingles", "bits").alias("of_a")), "a")
+              .join(traits.select(F.col("id").alias("b"), F.struct("n_shingles", "bits").alias("of_b")), "b").filter(may_link("of_a", "of_b", similarity)).select("a", "b"))
+    both = (likely.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b"))
+    common = F.size(F.array_intersect("of_a", "of_b"))
+    united = F.size("of_a") + F.size("of_b") - common
+    return both.filter(common * 1000 >= round(similarity * 1000) * united).select("a", "b")
+
+
+def with_components(members: DataFrame, labels: DataFrame | None) -> DataFrame:
+    if labels is None:
+        return members.withColumn("component", F.col("id"))
+    return members.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+
+def several_components(members: DataFrame) -> DataFrame:
+    """The members of buckets whose members are not all linked yet."""
+    split = members.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least != most")
+    return members.join(split.select("key"), "key", "left_semi")
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id reaches, as ``id`` and ``component``.
 
@@ -164,29 +188,29 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8
     # Sets this small are similar only if they are equal.
     banded = distinct.filter(F.col("n_shingles") >= int(similarity / (1 - similarity))).select("id", F.explode("bands").alias("key"))
     shared = banded.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
-    met = banded.join(shared, "key").checkpoint()
-    central = met.groupBy("id").agg(F.sum("size").alias("met"))
-    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("met"), "id"))
-    members = met.join(central, "id").join(distinct.select("id", "n_shingles", "bits"), "id").withColumn("rank", rank).select("key", "id", "rank", "size", "n_shingles", "bits").withColumn("component", F.col("id")).checkpoint()
+    met = stored(banded.join(shared, "key"), "buckets")
     sets, links, labels = full_sets(docs, met.select("id").distinct(), shingle_words).checkpoint(), None, None
-    low, high = 0, 1
-    while not members.isEmpty():
-        hubs = members.filter((F.col("rank") > low) & (F.col("rank") <= high))
-        pairs = (members.alias("b").join(hubs.alias("a"), (F.col("a.key") == F.col("b.key")) & (F.col("a.rank") < F.col("b.rank"))
-                                         & (F.col("a.component") != F.col("b.component")) & may_link(similarity))
-                 .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct())
-        both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
-                .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b"))
-        common = F.size(F.array_intersect("of_a", "of_b"))
-        united = F.size("of_a") + F.size("of_b") - common
-        found = both.filter(common * 1000 >= round(similarity * 1000) * united).select("a", "b").checkpoint()
+    traits = distinct.select("id", "n_shingles", "bits")
+    central = met.groupBy("id").agg(F.sum("size").alias("met"))
+    first = met.join(central, "id").groupBy("key").agg(F.max_by("id", F.struct("met", F.xxhash64("id"))).alias("hub"))
+    pairs = met.join(first, "key").filter("id != hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
+    members, high = None, 0
+    while True:
+        found = linked(pairs.distinct(), traits, sets, similarity).checkpoint()
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
             labels = components(links)
-            members = members.drop("component").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        several = members.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least != most")
-        members = members.filter(F.col("size") > high + 1).join(several.select("key"), "key", "left_semi").checkpoint()
-        low, high = high, high * MORE_HUBS
+        if members is None:
+            members = with_components(met.filter("size > 2"), labels)
+            members = stored(several_components(members).drop("component"), "open-buckets")
+            members = stored(number_rows(members.withColumn("order", F.xxhash64("id")), "order", "rank", partition_by=("key",), tie_break=("id",)), "ranked-buckets")
+        low, high = high, max(1, high) * MORE_HUBS
+        still_open = several_components(with_components(members.filter(F.col("size") > low), labels)).checkpoint()
+        if still_open.isEmpty():
+            break
+        hubs = still_open.filter((F.col("rank") > low) & (F.col("rank") <= high))
+        pairs = still_open.alias("b").join(hubs.alias("a"), (F.col("a.key") == F.col("b.key")) & (F.col("a.rank") < F.col("b.rank")) & (F.col("a.component") != F.col("b.component")))
+        pairs = pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
     grouped = distinct.select(*identity, "id")
     if labels is not None:
         grouped = grouped.join(labels, "id", "left").withColumn("id", F.coalesce("component", "id"))
