@@ -120,19 +120,17 @@ def full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     return texts.mapInArrow(collect, f"id {docs.schema['doc_id'].dataType.simpleString()}, shingles array<long>").join(wanted, "id", "left_semi").dropDuplicates(["id"])
 
 
-def may_link(a: str, b: str, similarity: float) -> Column:
+def may_link(similarity: float) -> Column:
     """Whether sizes and parity bits of a pair allow the similarity; true for every similar pair."""
-    differing = sum((F.bit_count(F.col(f"{a}.bits")[k].bitwiseXOR(F.col(f"{b}.bits")[k])) for k in range(PARITY_BITS // 64)), F.lit(0))
-    small, large = F.least(f"{a}.n_shingles", f"{b}.n_shingles"), F.greatest(f"{a}.n_shingles", f"{b}.n_shingles")
+    differing = sum((F.bit_count(F.col("a.bits")[k].bitwiseXOR(F.col("b.bits")[k])) for k in range(PARITY_BITS // 64)), F.lit(0))
+    small, large = F.least("a.n_shingles", "b.n_shingles"), F.greatest("a.n_shingles", "b.n_shingles")
     allowed = (1 - similarity) / (1 + similarity) * (small + large)
     return (small >= similarity * large - 1e-6) & (differing <= allowed + 1e-6)
 
 
-def linked(pairs: DataFrame, traits: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+def linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``a`` and ``b`` whose full sets are similar enough."""
-    likely = (pairs.join(traits.select(F.col("id").alias("a"), F.struct("n_shingles", "bits").alias("of_a")), "a")
-              .join(traits.select(F.col("id").alias("b"), F.struct("n_shingles", "bits").alias("of_b")), "b").filter(may_link("of_a", "of_b", similarity)).select("a", "b"))
-    both = (likely.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
+    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
     united = F.size("of_a") + F.size("of_b") - common
@@ -193,10 +191,12 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8
     traits = distinct.select("id", "n_shingles", "bits")
     central = met.groupBy("id").agg(F.sum("size").alias("met"))
     first = met.join(central, "id").groupBy("key").agg(F.max_by("id", F.struct("met", F.xxhash64("id"))).alias("hub"))
-    pairs = met.join(first, "key").filter("id != hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
+    first = first.join(traits.withColumnRenamed("id", "hub"), "hub").withColumnRenamed("hub", "id")
+    pairs = met.join(traits, "id").alias("b").join(first.alias("a"), (F.col("a.key") == F.col("b.key")) & (F.col("a.id") != F.col("b.id")) & may_link(similarity))
     members, high = None, 0
     while True:
-        found = linked(pairs.distinct(), traits, sets, similarity).checkpoint()
+        pairs = pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
+        found = linked(pairs, sets, similarity).checkpoint()
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
             labels = components(links)
@@ -208,9 +208,10 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8
         still_open = several_components(with_components(members.filter(F.col("size") > low), labels)).checkpoint()
         if still_open.isEmpty():
             break
-        hubs = still_open.filter((F.col("rank") > low) & (F.col("rank") <= high))
-        pairs = still_open.alias("b").join(hubs.alias("a"), (F.col("a.key") == F.col("b.key")) & (F.col("a.rank") < F.col("b.rank")) & (F.col("a.component") != F.col("b.component")))
-        pairs = pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
+        compared = still_open.join(traits, "id")
+        hubs = compared.filter((F.col("rank") > low) & (F.col("rank") <= high))
+        pairs = compared.alias("b").join(hubs.alias("a"), (F.col("a.key") == F.col("b.key")) & (F.col("a.rank") < F.col("b.rank"))
+                                         & (F.col("a.component") != F.col("b.component")) & may_link(similarity))
     grouped = distinct.select(*identity, "id")
     if labels is not None:
         grouped = grouped.join(labels, "id", "left").withColumn("id", F.coalesce("component", "id"))

@@ -15,12 +15,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def prepare_session(spark: SparkSession) -> None:
-    """Names the checkpoint folder and makes Arrow batches small enough for long texts.
+    """Names the checkpoint folder, makes Arrow batches small enough for long texts and frees finished shuffles.
 
     A batch is held several times over, by the executor and by its Python
-    worker. A smaller setting of the session stays.
+    worker. A smaller setting of the session stays. Shuffle files go when
+    their query ends, or the many steps of a loop would add up on disk.
     """
     shared_folder(spark)
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(spark.conf.get(setting)) <= TEXTS_PER_BATCH:
         spark.conf.set(setting, TEXTS_PER_BATCH)
