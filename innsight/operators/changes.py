@@ -53,21 +53,42 @@ def email_local_part(first: Column, last: Column) -> Column:
 def unique_emails(guests: DataFrame, domain: str = "guests.example") -> DataFrame:
     """A unique address per guest built from the name: the first holder (by
     guest id) of a name gets ``first.last@domain``, later ones
-    ``first.last1@domain``, ``first.last2@...``.
-
-    A number is left out where it would spell another guest's name, as
-    ``ann.lee1`` does for a guest called Lee1. Numbering uses bucketed offsets,
-    so one very common name is spread over many tasks."""
+    ``first.last1@domain``, ``first.last2@...``, the smallest number still free.
+
+    A number is taken if it spells another guest's name, as ``ann.lee1`` does
+    for a guest called Lee1, or the numbered address of a guest with a smaller
+    id, as the second Lee1 has with ``ann.lee11``. Such clashes need names that
+    differ only in final digits. Each round settles the first one of every group
+    of such names, as it can move the later ones; so there are as many rounds as
+    clashes in one group. Numbering uses bucketed offsets, so one very common
+    name is spread over many tasks."""
     base = guests.select("guest_id", email_local_part(F.col("first_name"), F.col("last_name")).alias("_local"))
-    numbered = number_rows(base, "guest_id", "_n", 0, partition_by=("_local",))
+    numbered = number_rows(base, "guest_id", "_n", 0, partition_by=("_local",)).checkpoint()
+    names = numbered.select("_local").distinct()
     digits = F.length(F.regexp_extract("_local", r"([0-9]{1,9})$", 1))
-    taken = numbered.select("_local").distinct().where(digits > 0).select("_local", F.explode(F.sequence(F.lit(1), digits)).alias("_k"))
-    taken = taken.select(
-        F.expr("left(_local, length(_local) - _k)").alias("_local"), F.expr("right(_local, _k)").alias("_number"),
-    ).where(~F.col("_number").startswith("0")).groupBy("_local").agg(F.array_sort(F.collect_set(F.col("_number").cast("long"))).alias("_taken"))
+    spelled = names.where(digits > 0).select(F.col("_local").alias("_name"), F.explode(F.sequence(F.lit(1), digits)).alias("_k")).select(
+        F.expr("left(_name, length(_name) - _k)").alias("_local"), F.expr("right(_name, _k)").alias("_number"), "_name")
+    spelled = spelled.where(~F.col("_number").startswith("0")).join(names, "_local", "left_semi").checkpoint()
+    taken = spelled.select("_local", F.col("_number").cast("long").alias("_number"))
+    alike = spelled.select("_local").unionByName(spelled.select(F.col("_name").alias("_local"))).distinct()
+    clashing = numbered.where(F.col("_n") > 0).join(alike, "_local", "left_semi").checkpoint()
+    while True:
+        placed = _with_free_numbers(clashing, taken).withColumn("_address", F.concat("_local", F.col("_free").cast("string"))).checkpoint()
+        first = placed.groupBy("_address").agg(F.min("guest_id").alias("_first"), F.count("*").alias("_holders")).where("_holders > 1")
+        lost = placed.join(first, "_address").where("guest_id != _first").groupBy(F.regexp_replace("_local", "[0-9]+$", "")).agg(
+            F.min(F.struct("guest_id", "_local", F.col("_free").alias("_number"))).alias("_next")).select("_next._local", "_next._number").checkpoint()
+        if lost.isEmpty():
+            break
+        taken = taken.unionByName(lost)
+    suffix = F.when(F.col("_n") == 0, F.lit("")).otherwise(F.col("_free").cast("string"))
+    return _with_free_numbers(numbered, taken).select("guest_id", F.concat(F.col("_local"), suffix, F.lit(f"@{domain}")).alias("email"))
+
+
+def _with_free_numbers(numbered: DataFrame, taken: DataFrame) -> DataFrame:
+    """Adds ``_free``: the ``_n``-th number that is not taken for the name."""
+    by_name = taken.groupBy("_local").agg(F.array_sort(F.collect_set("_number")).alias("_taken"))
     free = F.aggregate(F.coalesce("_taken", F.array().cast("array<long>")), F.col("_n"), lambda n, t: F.when(t <= n, n + 1).otherwise(n))
-    suffix = F.when(F.col("_n") == 0, F.lit("")).otherwise(free.cast("string"))
-    return numbered.join(taken, "_local", "left").select("guest_id", F.concat(F.col("_local"), suffix, F.lit(f"@{domain}")).alias("email"))
+    return numbered.join(by_name, "_local", "left").withColumn("_free", free).drop("_taken")
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from innsight.session import shared_folder
+
 ROOM_FACT_COLUMNS = (
     "guest_key", "hotel_key", "room_key", "date_key", "booking_id", "booking_detail_id",
     "duration_days", "room_price_per_night", "calculated_booking_amount",
@@ -22,6 +24,7 @@ FACILITY_FACT_COLUMNS = (
     "facility_quantity", "facility_unit_price", "facility_total_amount",
 )
 REASON = "reason"
+BROADCAST_ROWS = 1_000_000
 
 
 def calendar_days(dim_date: DataFrame) -> DataFrame:
@@ -106,16 +109,6 @@ def not_loaded_rooms(candidates: DataFrame, fact: DataFrame) -> DataFrame:
     return candidates.join(loaded, ["booking_id", "room_id"], "left_anti")
 
 
-def split_facility_candidates(
-    candidates: DataFrame, uses: DataFrame, existing: DataFrame | None, loaded_uses: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(fact rows, quarantine rows, loaded uses)`` of facility candidates;
-    with ``existing``, only days not loaded there become fact rows, and with
-    ``loaded_uses`` (the uses earlier loads put into the fact) a different use
-    of an already loaded day is quarantined as skipped."""
-    return _facility_split(candidates, uses, existing, loaded_uses)
-
-
 def fact_booking_room(details, bookings, rooms, dim_guest, dim_hotel, dim_room, dim_date) -> tuple[DataFrame, DataFrame]:
     """Room-booking fact and its quarantine.
 
@@ -137,6 +130,26 @@ def fact_booking_room_delta(details, bookings, rooms, dim_guest, dim_hotel, dim_
     return split_room_candidates(not_loaded_rooms(cand, fact), details)
 
 
+def unloaded_rows(delivered: DataFrame, waiting: DataFrame, loaded: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """What a load still has to place, stored: newly delivered rows and those that wait from earlier loads.
+
+    A row delivered again replaces the waiting one. ``loaded`` are the keys
+    placed by earlier loads; they are read once, and matched where they lie
+    as long as the open rows are few.
+    """
+    shared_folder(delivered.sparkSession)
+    retried = waiting.select(delivered.columns).join(delivered.select(*keys), list(keys), "left_anti")
+    rows = delivered.unionByName(retried).checkpoint()
+    placed = loaded.select(*keys).join(few(rows.select(*keys)), list(keys), "left_semi").checkpoint()
+    return rows.join(placed, list(keys), "left_anti").select(delivered.columns)
+
+
+def few(keys: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+    """Distinct keys for a join with a much larger table: broadcast unless there are too many."""
+    keys = keys.distinct().checkpoint()
+    return F.broadcast(keys) if keys.count() <= most else keys
+
+
 def facility_candidates(uses, services, dim_guest, dim_facility, dim_hotel, dim_date) -> DataFrame:
     """Every service use with its matches and a ``reason`` (null when loadable)."""
     service_lookup = (
@@ -179,37 +192,31 @@ def _facility_fact_rows(firsts: DataFrame) -> DataFrame:
     )
 
 
-def _facility_split(
-    cand: DataFrame, uses: DataFrame, existing: DataFrame | None, loaded_uses: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    loadable = cand.where(F.col(REASON).isNull())
+def split_facility_candidates(candidates: DataFrame, uses: DataFrame, loaded_uses: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(fact rows, quarantine rows, loaded uses)`` of facility candidates.
+
+    ``loaded_uses`` are the uses that earlier loads put into the fact, none of
+    them among the candidates. Of a day without one, the earliest candidate
+    loads and the others repeat its fact key. Of a day with one, no candidate
+    loads: one earlier than the loaded use came too late and is skipped, the
+    others repeat its key.
+    """
+    day = ["guest_key", "facility_key", "date_key"]
+    loadable = candidates.where(F.col(REASON).isNull())
     firsts = _first_use_per_day(loadable)
-    repeats = loadable.join(
-        firsts.select("guest_key", "facility_key", "date_key", "usage_date"),
-        ["guest_key", "facility_key", "date_key", "usage_date"],
-        "left_anti",
-    ).withColumn(REASON, F.lit("repeated_fact_key"))
-    if loaded_uses is not None:
-        # a use an earlier load put into the fact is never quarantined later
-        repeats = repeats.join(loaded_uses.select("guest_id", "service_id", "usage_date"),
-                               ["guest_id", "service_id", "usage_date"], "left_anti")
-    quarantined = [cand.where(F.col(REASON).isNotNull()).select(*uses.columns, REASON), repeats.select(*uses.columns, REASON)]
-    if existing is not None:
-        loaded = existing.select(F.col("facility_booking_id").alias("service_id"), "guest_key", "date_key")
-        on_loaded_day = firsts.join(loaded, ["service_id", "guest_key", "date_key"], "left_semi")
-        firsts = firsts.join(loaded, ["service_id", "guest_key", "date_key"], "left_anti")
-        if loaded_uses is not None:
-            # the earliest use of a day already loaded from a different use is skipped, not merged
-            skipped = on_loaded_day.select("guest_id", "service_id", "usage_date").join(
-                loaded_uses.select("guest_id", "service_id", "usage_date"), ["guest_id", "service_id", "usage_date"],
-                "left_anti")
-            quarantined.append(loadable.join(skipped, ["guest_id", "service_id", "usage_date"], "left_semi").select(
-                *uses.columns, F.lit("day_already_loaded").alias(REASON)))
-    lineage = firsts.select("guest_id", "service_id", "usage_date", "guest_key", "facility_key", "date_key")
-    quarantine = quarantined[0]
-    for q in quarantined[1:]:
-        quarantine = quarantine.unionByName(q)
-    return _facility_fact_rows(firsts), quarantine, lineage
+    if loaded_uses is None:
+        firsts = firsts.withColumn("_taken", F.lit(None).cast("timestamp_ntz"))
+    else:
+        firsts = firsts.checkpoint()
+        of_days = loaded_uses.select(*day, F.col("usage_date").alias("_taken")).join(few(firsts.select(*day)), day, "left_semi")
+        firsts = firsts.join(of_days, day, "left")
+    late = F.col("usage_date").eqNullSafe(F.col("_first")) & (F.col("usage_date") < F.col("_taken"))
+    others = loadable.join(firsts.select(*day, F.col("usage_date").alias("_first"), "_taken"), day).where(
+        F.col("_taken").isNotNull() | (F.col("usage_date") != F.col("_first")))
+    repeats = others.withColumn(REASON, F.when(late, F.lit("day_already_loaded")).otherwise(F.lit("repeated_fact_key")))
+    new = firsts.where(F.col("_taken").isNull())
+    quarantine = candidates.where(F.col(REASON).isNotNull()).select(*uses.columns, REASON).unionByName(repeats.select(*uses.columns, REASON))
+    return _facility_fact_rows(new), quarantine, new.select("guest_id", "service_id", "usage_date", *day)
 
 
 def fact_facility_booking(uses, services, dim_guest, dim_facility, dim_hotel, dim_date) -> tuple[DataFrame, DataFrame]:
@@ -222,15 +229,20 @@ def fact_facility_booking(uses, services, dim_guest, dim_facility, dim_hotel, di
     is the service's.
     """
     cand = facility_candidates(uses, services, dim_guest, dim_facility, dim_hotel, dim_date)
-    return _facility_split(cand, uses, None)[:2]
+    return split_facility_candidates(cand, uses)[:2]
 
 
-def fact_facility_delta(uses, services, dim_guest, dim_facility, dim_hotel, dim_date, fact) -> tuple[DataFrame, DataFrame]:
+def fact_facility_delta(uses, services, dim_guest, dim_facility, dim_hotel, dim_date, fact) -> DataFrame:
     """New facility-fact rows of an incremental run: earliest uses per guest,
     service and day whose ``(facility_booking_id, guest_key, date_key)`` is not
     loaded yet. A later use of a loaded day is skipped, never merged."""
     cand = facility_candidates(uses, services, dim_guest, dim_facility, dim_hotel, dim_date)
-    return _facility_split(cand, uses, fact)[:2]
+    return fact_facility_booking_rows(cand).join(fact, ["facility_booking_id", "guest_key", "date_key"], "left_anti").select(*FACILITY_FACT_COLUMNS)
+
+
+def fact_facility_booking_rows(candidates: DataFrame) -> DataFrame:
+    """The earliest loadable use of each guest, service and day as fact rows."""
+    return _facility_fact_rows(_first_use_per_day(candidates.where(F.col(REASON).isNull())))
 
 
 def fact_key_collisions(uses: DataFrame) -> DataFrame:

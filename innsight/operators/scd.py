@@ -1,11 +1,11 @@
 """Slowly changing dimension merges on plain Parquet.
 
-Plain Parquet cannot be updated in place, so every merge returns the next
-snapshot of the dimension; the pipeline writes it as a new version. Each
-``*_changes`` function also tags every row with the action it received
-(``inserted``, ``updated``, ``expired`` or ``kept``), which the load counts read.
-Existing surrogate keys never change; new natural keys get keys continuing
-from the largest existing key, in ascending natural-key order.
+A merge joins the source to the dimension once and yields its change set: the
+rows that are new or differ, whole and with their surrogate keys, tagged with
+the action they received (``inserted``, ``updated`` or ``expired``). The change
+set is small and stored; numbering, counts and the rewriting of the dimension
+read it from there. Existing surrogate keys never change; new natural keys get
+keys continuing from the largest existing key, in ascending natural-key order.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from innsight.operators.dimensions import full_name, open_version
 from innsight.operators.keys import assign_keys, next_key_start
+from innsight.session import shared_folder
 from innsight.sources.extracts import Timestamp, as_timestamp
 
 ACTION = "_action"
@@ -35,7 +36,7 @@ def scd1_changes(
     changed: Callable[[Callable[[str], Column], Callable[[str], Column]], Column],
     inserts: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Type 1 upsert of ``dim`` from ``source`` (one row per natural key).
+    """Change set of a type 1 upsert of ``dim`` from ``source`` (one row per natural key).
 
     ``updates`` maps the dimension columns a change overwrites to expressions
     over the source row (``F.col("s.x")``); ``changed(d, s)`` decides, from
@@ -43,11 +44,9 @@ def scd1_changes(
     row is overwritten. ``inserts`` gives every dimension column of a new row
     (defaults to ``updates``). Dimension rows missing from the source stay.
     """
+    shared_folder(dim.sparkSession)
     cols = dim.columns
     inserts = inserts or updates
-    d = dim.alias("d")
-    s = source.alias("s")
-    joined = d.join(s, F.col(f"d.{natural_key}") == F.col(f"s.{natural_key}"), "full")
 
     def dget(c: str) -> Column:
         return F.col(f"d.{c}")
@@ -55,23 +54,25 @@ def scd1_changes(
     def sget(c: str) -> Column:
         return F.col(f"s.{c}")
 
-    in_dim = dget(natural_key).isNotNull()
-    in_src = sget(natural_key).isNotNull()
-    is_changed = in_dim & in_src & F.coalesce(changed(dget, sget), F.lit(False))
+    is_new = dget(natural_key).isNull()
+    values = {c: F.when(is_new, inserts[c]).otherwise(updates.get(c, dget(c))) for c in cols if c not in (natural_key, key_col)}
+    values |= {natural_key: sget(natural_key), key_col: dget(key_col)}
+    differing = (source.alias("s").join(dim.alias("d"), dget(natural_key) == sget(natural_key), "left")
+                 .where(is_new | changed(dget, sget))
+                 .select(*[values[c].alias(c) for c in cols], F.when(is_new, F.lit("inserted")).otherwise(F.lit("updated")).alias(ACTION))
+                 .checkpoint())
+    return with_new_keys(dim, differing, natural_key, key_col)
 
-    existing = joined.where(in_dim).select(
-        *[
-            (F.when(is_changed, updates[c]).otherwise(dget(c)) if c in updates else dget(c)).alias(c)
-            for c in cols
-        ],
-        F.when(is_changed, F.lit("updated")).otherwise(F.lit("kept")).alias(ACTION),
-    )
-    new_rows = joined.where(~in_dim).select(
-        *[(sget(natural_key) if c == natural_key else inserts[c]).alias(c) for c in cols if c != key_col]
-    )
-    start = next_key_start(dim, key_col)
-    inserted = assign_keys(new_rows, natural_key, key_col, start).select(*cols, F.lit("inserted").alias(ACTION))
-    return existing.unionByName(inserted)
+
+def with_new_keys(dim: DataFrame, differing: DataFrame, natural_key: str, key_col: str) -> DataFrame:
+    """The stored change set with surrogate keys for its inserted rows."""
+    inserted = assign_keys(differing.where(F.col(ACTION) == "inserted").drop(key_col), natural_key, key_col, next_key_start(dim, key_col))
+    return differing.where(F.col(ACTION) != "inserted").unionByName(inserted).checkpoint()
+
+
+def apply_changes(dim: DataFrame, changes: DataFrame, key_col: str) -> DataFrame:
+    """The dimension with the rows of a change set in place of those of equal surrogate key."""
+    return dim.join(changes.select(key_col), key_col, "left_anti").select(dim.columns).unionByName(changes.drop(ACTION))
 
 
 def scd1_guest_changes(dim: DataFrame, cleansed: DataFrame) -> DataFrame:
@@ -130,62 +131,50 @@ def scd1_facility_changes(dim: DataFrame, services: DataFrame) -> DataFrame:
     return scd1_changes(dim, src, "facility_id", "facility_key", updates, changed)
 
 
-def scd2_expire_changes(dim: DataFrame, rooms: DataFrame, as_of: Timestamp) -> DataFrame:
-    """Closes the current version of every room whose type (exact) or bed
-    count differs in the source: flag ``N`` and expiry ``as_of`` minus one day.
-    Price-only changes and rooms missing from the source are left alone."""
-    src = rooms.select(
-        "room_id", F.col("room_type").alias("_s_type"), F.col("bed_count").alias("_s_beds"),
-        F.lit(True).alias("_in_src"))
-    joined = dim.join(src, "room_id", "left")
-    differs = _differs(F.col("room_type"), F.col("_s_type")) | _differs(F.col("bed_count"), F.col("_s_beds"))
-    expire = (F.col("current_flag") == "Y") & F.coalesce(F.col("_in_src"), F.lit(False)) & differs
-    expiry = as_timestamp(as_of) - F.expr("INTERVAL 1 DAY")
-    return joined.select(
-        "room_key", "room_id", "room_type", "bed_count", "effective_date",
-        F.when(expire, expiry).otherwise(F.col("expiry_date")).alias("expiry_date"),
-        F.when(expire, F.lit("N")).otherwise(F.col("current_flag")).alias("current_flag"),
-        F.when(expire, F.lit("expired")).otherwise(F.lit("kept")).alias(ACTION),
-    )
+def scd2_room_changes(dim: DataFrame, rooms: DataFrame, as_of: Timestamp) -> DataFrame:
+    """Change set of the type 2 room history.
 
-
-def scd2_room_changes(expired: DataFrame, rooms: DataFrame, as_of: Timestamp) -> DataFrame:
-    """Opens a version, effective ``as_of``, for every source room without a
-    current row (changed or new), with keys continuing from the largest key."""
-    dim = expired.drop(ACTION) if ACTION in expired.columns else expired
-    current = dim.where(F.col("current_flag") == "Y").select("room_id")
-    missing = rooms.join(current, "room_id", "left_anti")
-    rows = missing.select("room_id", *open_version(F.col("room_type"), F.col("bed_count"), as_timestamp(as_of)))
-    start = next_key_start(dim, "room_key")
-    added = assign_keys(rows, "room_id", "room_key", start).select(*dim.columns).withColumn(ACTION, F.lit("inserted"))
-    kept = expired if ACTION in expired.columns else expired.withColumn(ACTION, F.lit("kept"))
-    return kept.unionByName(added)
-
-
-def without_action(df: DataFrame) -> DataFrame:
-    return df.drop(ACTION)
+    Closes the current version of every room whose type (exact) or bed count
+    differs in the source: flag ``N`` and expiry ``as_of`` minus one day. Then
+    opens a version, effective ``as_of``, for these rooms and for source rooms
+    without a current version. Price-only changes and rooms missing from the
+    source are left alone.
+    """
+    shared_folder(dim.sparkSession)
+    cols = dim.columns
+    source = rooms.select("room_id", F.struct("room_type", "bed_count").alias("_source"))
+    current = dim.where(F.col("current_flag") == "Y").select("room_id", F.struct(*cols).alias("_version"))
+    is_new = F.col("_version").isNull()
+    differs = _differs(F.col("_version.room_type"), F.col("_source.room_type")) | _differs(F.col("_version.bed_count"), F.col("_source.bed_count"))
+    differing = source.join(current, "room_id", "left").where(is_new | differs).checkpoint()
+    closed = differing.where(~is_new).select("_version.*").withColumns({
+        "expiry_date": as_timestamp(as_of) - F.expr("INTERVAL 1 DAY"), "current_flag": F.lit("N"), ACTION: F.lit("expired")})
+    opened = differing.select(
+        F.lit(None).cast("long").alias("room_key"), "room_id",
+        *open_version(F.col("_source.room_type"), F.col("_source.bed_count"), as_timestamp(as_of)), F.lit("inserted").alias(ACTION))
+    return with_new_keys(dim, closed.unionByName(opened), "room_id", "room_key")
 
 
 def scd1_guest(dim: DataFrame, cleansed: DataFrame) -> DataFrame:
     """Next guest dimension snapshot after the type 1 merge."""
-    return without_action(scd1_guest_changes(dim, cleansed))
+    return apply_changes(dim, scd1_guest_changes(dim, cleansed), "guest_key")
 
 
 def scd1_hotel(dim: DataFrame, hotels: DataFrame) -> DataFrame:
     """Next hotel dimension snapshot after the type 1 merge."""
-    return without_action(scd1_hotel_changes(dim, hotels))
+    return apply_changes(dim, scd1_hotel_changes(dim, hotels), "hotel_key")
 
 
 def scd1_facility(dim: DataFrame, services: DataFrame) -> DataFrame:
     """Next facility dimension snapshot after the type 1 merge."""
-    return without_action(scd1_facility_changes(dim, services))
+    return apply_changes(dim, scd1_facility_changes(dim, services), "facility_key")
 
 
 def scd2_expire(dim: DataFrame, rooms: DataFrame, as_of: Timestamp) -> DataFrame:
     """Room dimension after closing changed versions; no row is added."""
-    return without_action(scd2_expire_changes(dim, rooms, as_of))
+    return apply_changes(dim, scd2_room_changes(dim, rooms, as_of).where(F.col(ACTION) == "expired"), "room_key")
 
 
-def scd2_room(expired: DataFrame, rooms: DataFrame, as_of: Timestamp) -> DataFrame:
-    """Room dimension after opening versions for rooms without a current row."""
-    return without_action(scd2_room_changes(expired, rooms, as_of))
+def scd2_room(dim: DataFrame, rooms: DataFrame, as_of: Timestamp) -> DataFrame:
+    """Room dimension after closing changed versions and opening new ones."""
+    return apply_changes(dim, scd2_room_changes(dim, rooms, as_of), "room_key")

@@ -228,10 +228,9 @@ def fact_booking_room_delta(spark, root):
 def fact_facility_delta(spark, root):
     """Facility-fact rows the incremental run adds to the initial fact."""
     built, src = _incremental_inputs(spark, root)
-    delta, _ = facts.fact_facility_delta(
+    return facts.fact_facility_delta(
         src["guest_services"], src["hotel_services"], built.table("dim_guest"), built.table("dim_facility"),
         built.table("dim_hotel"), built.table("dim_date"), built.initial("fact_facility_booking"))
-    return delta
 
 
 # -- merges --------------------------------------------------------------------------
@@ -266,8 +265,7 @@ def scd2_room(spark, root, as_of=None):
     """Room dimension after expiry and the opening of new versions."""
     built = build_warehouse(spark, root)
     rooms = source_snapshot(spark, root, "rooms", as_of or built.as_of)
-    expired = scd.scd2_expire(built.initial("dim_room"), rooms, as_of or built.as_of)
-    return scd.scd2_room(expired, rooms, as_of or built.as_of)
+    return scd.scd2_room(built.initial("dim_room"), rooms, as_of or built.as_of)
 
 
 # -- loads ---------------------------------------------------------------------------

@@ -6,6 +6,10 @@ unique) and publishes the version only when the audits pass. On failure it
 raises and publishes nothing, so readers keep the previous version; a stopped
 run leaves only an unpublished folder and a rerun starts again from the last
 published version, so nothing is loaded twice.
+
+An incremental run takes up what was delivered since the version it builds on,
+and the quarantined rows of that version. Loaded transactions are not joined to
+their dimensions again.
 """
 
 from __future__ import annotations
@@ -20,8 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innsight.operators import calendar, dimensions, facts, quality, scd
-from innsight.sources.extracts import Timestamp, source_snapshot
-from innsight.sources.schemas import FACT_REFERENCES, FACTS, MASTER_TABLES, WAREHOUSE_UNIQUE
+from innsight.session import shared_folder
+from innsight.sources.extracts import Timestamp, as_timestamp, snapshot, source_scan, source_snapshot
+from innsight.sources.schemas import FACT_REFERENCES, FACTS, MASTER_TABLES, SOURCE_KEYS, WAREHOUSE_UNIQUE
 from innsight.sources.storage import VersionWriter, Warehouse
 
 BOOKING_LOOKUP = ("booking_id", "guest_id")
@@ -46,7 +51,7 @@ class Source:
 
     Master snapshots are cached for the duration of one load, since
     dimensions, key numbering and fact lookups read them several times;
-    :meth:`release` frees them. A lost cached block is recomputed from its
+    leaving the ``with`` block frees them. A lost cached block is recomputed from its
     lineage, so caching never changes a result.
     """
 
@@ -67,7 +72,20 @@ class Source:
             self._cache[key] = snap.persist(StorageLevel.MEMORY_AND_DISK)
         return self._cache[key]
 
-    def release(self) -> None:
+    def delivered(self, table: str, since: Timestamp | None, when: Timestamp) -> DataFrame:
+        """The latest row of each key that was delivered after ``since``, up to ``when``."""
+        rows = source_scan(self.spark, self.root, table)
+        return snapshot(rows if since is None else rows.where(F.col("extracted_at") > as_timestamp(since)), SOURCE_KEYS[table], when)
+
+    def guests_of(self, details: DataFrame, when: Timestamp) -> DataFrame:
+        """The bookings that booked rooms name, with their guests."""
+        bookings = source_scan(self.spark, self.root, "bookings").join(facts.few(details.select("booking_id")), "booking_id", "left_semi")
+        return snapshot(bookings, SOURCE_KEYS["bookings"], when, BOOKING_LOOKUP)
+
+    def __enter__(self) -> Source:
+        return self
+
+    def __exit__(self, *error: object) -> None:
         for df in self._cache.values():
             df.unpersist()
         self._cache.clear()
@@ -115,42 +133,49 @@ def initial_load(
     """Full rebuild from the sources as of ``as_of``: calendar, four
     dimensions, two facts and the quarantine of unloadable fact rows, replacing
     the previous warehouse as a whole. Returns ``(table_name, rows)``."""
-    src = Source(spark, source_root)
-    wh = Warehouse(spark, warehouse_root)
-    v = wh.begin()
-    guests, hotels = src.as_of("guests", as_of), src.as_of("hotels", as_of)
-    rooms, services = src.as_of("rooms", as_of), src.as_of("hotel_services", as_of)
-    dims = concurrently({
-        "dim_date": lambda: v.replace("dim_date", calendar.dim_date(spark, calendar_start, calendar_end)),
-        "dim_guest": lambda: v.replace("dim_guest", dimensions.dim_guest(guests)),
-        "dim_hotel": lambda: v.replace("dim_hotel", dimensions.dim_hotel(hotels)),
-        "dim_room": lambda: v.replace("dim_room", dimensions.dim_room(rooms)),
-        "dim_facility": lambda: v.replace("dim_facility", dimensions.dim_facility(services)),
-    })
-    room_cand = facts.room_booking_candidates(
-        src.as_of("booking_details", as_of), src.as_of("bookings", as_of, BOOKING_LOOKUP), src.as_of("rooms", as_of),
-        dims["dim_guest"], dims["dim_hotel"], dims["dim_room"], dims["dim_date"]).persist(StorageLevel.MEMORY_AND_DISK)
-    fac_cand = facts.facility_candidates(
-        src.as_of("guest_services", as_of), src.as_of("hotel_services", as_of),
-        dims["dim_guest"], dims["dim_facility"], dims["dim_hotel"], dims["dim_date"]).persist(StorageLevel.MEMORY_AND_DISK)
-    room_fact, room_q = facts.split_room_candidates(room_cand, src.as_of("booking_details", as_of))
-    fac_fact, fac_q, fac_uses = facts.split_facility_candidates(fac_cand, src.as_of("guest_services", as_of), None)
-    concurrently({
-        "room": lambda: v.append("fact_booking_room", room_fact),
-        "facility": lambda: v.append("fact_facility_booking", fac_fact),
-        "facility_uses": lambda: v.append("loaded_facility_uses", fac_uses),
-        "room_quarantine": lambda: v.replace("quarantine_fact_booking_room", room_q),
-        "facility_quarantine": lambda: v.replace("quarantine_fact_facility_booking", fac_q),
-    })
-    room_cand.unpersist()
-    fac_cand.unpersist()
-    src.release()
+    v = Warehouse(spark, warehouse_root).begin()
+    v.as_of = str(as_of)
+    shared_folder(spark)
+    with Source(spark, source_root) as src:
+        guests, hotels = src.as_of("guests", as_of), src.as_of("hotels", as_of)
+        rooms, services = src.as_of("rooms", as_of), src.as_of("hotel_services", as_of)
+        dims = concurrently({
+            "dim_date": lambda: v.replace("dim_date", calendar.dim_date(spark, calendar_start, calendar_end)),
+            "dim_guest": lambda: v.replace_buckets("dim_guest", dimensions.dim_guest(guests)),
+            "dim_hotel": lambda: v.replace_buckets("dim_hotel", dimensions.dim_hotel(hotels)),
+            "dim_room": lambda: v.replace_buckets("dim_room", dimensions.dim_room(rooms)),
+            "dim_facility": lambda: v.replace_buckets("dim_facility", dimensions.dim_facility(services)),
+        })
+        details, uses = src.as_of("booking_details", as_of), src.as_of("guest_services", as_of)
+        _write_facts(v, details, src.as_of("bookings", as_of, BOOKING_LOOKUP), uses, rooms, services, dims, None)
     v.commit()
     _audit_facts(dims, {name: v.table(name) for name in FACTS})
     v.publish()
     return _row_counts(v)
 
 
+def _write_facts(v: VersionWriter, details: DataFrame, bookings: DataFrame, uses: DataFrame, rooms: DataFrame, services: DataFrame,
+                 dims: dict[str, DataFrame], loaded_uses: DataFrame | None) -> dict[str, int]:
+    """Matches booked rooms and service uses with the dimensions, and writes what
+    loads as new fact segments and the rest as the quarantine. Returns the number of new rows."""
+    room_cand = facts.room_booking_candidates(details, bookings, rooms, dims["dim_guest"], dims["dim_hotel"], dims["dim_room"], dims["dim_date"])
+    fac_cand = facts.facility_candidates(uses, services, dims["dim_guest"], dims["dim_facility"], dims["dim_hotel"], dims["dim_date"])
+    candidates = [c.persist(StorageLevel.MEMORY_AND_DISK) for c in (room_cand, fac_cand)]
+    try:
+        room_fact, room_q = facts.split_room_candidates(candidates[0], details)
+        fac_fact, fac_q, fac_uses = facts.split_facility_candidates(candidates[1], uses, loaded_uses)
+        return concurrently({
+            "fact_booking_room": lambda: v.append("fact_booking_room", room_fact),
+            "fact_facility_booking": lambda: v.append("fact_facility_booking", fac_fact),
+            "loaded_facility_uses": lambda: v.append("loaded_facility_uses", fac_uses),
+            "room_quarantine": lambda: v.replace("quarantine_fact_booking_room", room_q),
+            "facility_quarantine": lambda: v.replace("quarantine_fact_facility_booking", fac_q),
+        })
+    finally:
+        for c in candidates:
+            c.unpersist()
+
+
 @dataclass
 class IncrementalResult:
     counts: DataFrame
@@ -163,59 +188,44 @@ def incremental_run(spark: SparkSession, source_root: str, warehouse_root: str,
     rooms as type 2, facilities), then appends the new fact rows, as one new
     version on top of ``base`` (default the published one). The calendar is
     not extended."""
-    src = Source(spark, source_root)
     wh = Warehouse(spark, warehouse_root)
     base = base or wh.current_version()
     if base is None:
         raise LoadError(f"no published warehouse in {warehouse_root} to load into")
-    old = wh.tables(base)
+    until = wh.loaded_until(base)
+    # A run as of an earlier time, or on a version that does not say its own, takes up every delivery.
+    since = until if until is not None and until <= str(as_of) else None
     v = wh.begin(base)
+    v.as_of = str(as_of)
+    shared_folder(spark)
     tallies: list[tuple[str, str, int]] = []
 
-    def merge(name: str, changes: DataFrame) -> DataFrame:
-        out, counts = v.replace_counted(name, changes, scd.ACTION, ("inserted", "updated", "expired"))
-        tallies.extend((name, action, n) for action, n in counts.items())
-        return out
-
-    guests = src.as_of("guests", as_of)
-    rooms = src.as_of("rooms", as_of)
-    services = src.as_of("hotel_services", as_of)
-    hotels = src.as_of("hotels", as_of)
-    merged = concurrently({
-        "dim_guest": lambda: merge("dim_guest", scd.scd1_guest_changes(old["dim_guest"], dimensions.cleanse_guest(guests))),
-        "dim_hotel": lambda: merge("dim_hotel", scd.scd1_hotel_changes(old["dim_hotel"], hotels)),
-        "dim_room": lambda: merge("dim_room", scd.scd2_room_changes(
-            scd.scd2_expire_changes(old["dim_room"], rooms, as_of), rooms, as_of)),
-        "dim_facility": lambda: merge("dim_facility", scd.scd1_facility_changes(old["dim_facility"], services)),
-    })
-    dims = {"dim_date": old["dim_date"], **merged}
-
-    details, uses = src.as_of("booking_details", as_of), src.as_of("guest_services", as_of)
-    room_cand = facts.room_booking_candidates(
-        details, src.as_of("bookings", as_of, BOOKING_LOOKUP), rooms,
-        dims["dim_guest"], dims["dim_hotel"], dims["dim_room"], dims["dim_date"])
-    room_cand = facts.not_loaded_rooms(room_cand, old["fact_booking_room"]).persist(StorageLevel.MEMORY_AND_DISK)
-    fac_cand = facts.facility_candidates(
-        uses, services, dims["dim_guest"], dims["dim_facility"], dims["dim_hotel"], dims["dim_date"]
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    room_delta, room_q = facts.split_room_candidates(room_cand, details)
-    fac_delta, fac_q, fac_uses = facts.split_facility_candidates(
-        fac_cand, uses, old["fact_facility_booking"], old.get("loaded_facility_uses"))
-    written = concurrently({
-        "fact_booking_room": lambda: v.append("fact_booking_room", room_delta),
-        "fact_facility_booking": lambda: v.append("fact_facility_booking", fac_delta),
-        "loaded_facility_uses": lambda: v.append("loaded_facility_uses", fac_uses),
-        "room_quarantine": lambda: v.replace("quarantine_fact_booking_room", room_q),
-        "facility_quarantine": lambda: v.replace("quarantine_fact_facility_booking", fac_q),
-    })
-    inserted = {name: written[name] for name in FACTS}
+    def merge(name: str, changes: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        rows = changes(wh.table(name, base))
+        tallies.extend((name, r[scd.ACTION], r["count"]) for r in rows.groupBy(scd.ACTION).count().collect())
+        return v.merge(name, rows.drop(scd.ACTION))
+
+    with Source(spark, source_root) as src:
+        guests, hotels = src.as_of("guests", as_of), src.as_of("hotels", as_of)
+        rooms, services = src.as_of("rooms", as_of), src.as_of("hotel_services", as_of)
+        dims = {"dim_date": wh.table("dim_date", base), **concurrently({
+            "dim_guest": lambda: merge("dim_guest", lambda dim: scd.scd1_guest_changes(dim, dimensions.cleanse_guest(guests))),
+            "dim_hotel": lambda: merge("dim_hotel", lambda dim: scd.scd1_hotel_changes(dim, hotels)),
+            "dim_room": lambda: merge("dim_room", lambda dim: scd.scd2_room_changes(dim, rooms, as_of)),
+            "dim_facility": lambda: merge("dim_facility", lambda dim: scd.scd1_facility_changes(dim, services)),
+        })}
+        loaded_rooms = wh.table("fact_booking_room", base).withColumnRenamed("booking_detail_id", "room_id")
+        loaded_uses = wh.table("loaded_facility_uses", base)
+        open_rows = concurrently({
+            name: lambda name=name, fact=fact, loaded=loaded: facts.unloaded_rows(
+                src.delivered(name, since, as_of), wh.table(f"quarantine_{fact}", base).where(F.col("extracted_at") <= as_timestamp(as_of)), loaded, SOURCE_KEYS[name])
+            for name, fact, loaded in (("booking_details", "fact_booking_room", loaded_rooms), ("guest_services", "fact_facility_booking", loaded_uses))})
+        details, uses = open_rows["booking_details"], open_rows["guest_services"]
+        inserted = _write_facts(v, details, src.guests_of(details, as_of), uses, rooms, services, dims, loaded_uses)
     _audit_facts(dims, {name: v.segment(name) for name in FACTS})
-    room_cand.unpersist()
-    fac_cand.unpersist()
-    src.release()
     v.publish()
 
-    tallies.extend((k, "inserted", n) for k, n in inserted.items())
+    tallies.extend((name, "inserted", inserted[name]) for name in FACTS)
     observed = spark.createDataFrame(tallies, "table_name string, action string, n long")
     return IncrementalResult(_row_counts(v), load_counts(observed), v.version)
 

@@ -154,6 +154,8 @@ LINEAGE_SCHEMAS: dict[str, T.StructType] = {
 }
 
 DIMENSIONS = ("dim_date", "dim_guest", "dim_hotel", "dim_room", "dim_facility")
+# Surrogate keys of the dimensions that merges keep current.
+DIMENSION_KEYS = {"dim_guest": "guest_key", "dim_hotel": "hotel_key", "dim_room": "room_key", "dim_facility": "facility_key"}
 FACTS = ("fact_booking_room", "fact_facility_booking")
 WAREHOUSE_TABLES = DIMENSIONS[1:] + ("dim_date",) + FACTS
 

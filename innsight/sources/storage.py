@@ -16,15 +16,16 @@ from __future__ import annotations
 import uuid
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
-from innsight.sources.schemas import FACTS, LINEAGE_SCHEMAS, WAREHOUSE_SCHEMAS
+from innsight.sources.schemas import DIMENSION_KEYS, FACTS, LINEAGE_SCHEMAS, WAREHOUSE_SCHEMAS
 
 SEGMENTED = {**{f: WAREHOUSE_SCHEMAS[f] for f in FACTS}, **LINEAGE_SCHEMAS}
 
 PUBLISHED = "_published"
+BUCKET_ROWS = 1_000_000
 
 
 class ConcurrentLoadError(RuntimeError):
@@ -63,17 +64,21 @@ class Warehouse:
     """A warehouse folder: immutable versions of the star schema.
 
     A version is a manifest naming, for each table, the folders that hold its
-    rows. Dimensions and quarantine tables get one folder per version, since a
-    merge rewrites them. Facts are append-only: each load adds a segment
-    folder (partitioned by year) and the new version lists the old segments
-    plus the new one, so an incremental run writes only its delta.
+    rows. Dimensions are kept in buckets of neighbouring surrogate keys: a merge
+    rewrites only those it touches, and the new version lists the others where
+    they are. Keys are dense, so ``bucket_rows`` bounds a bucket's rows. Facts are
+    append-only: each load adds a segment folder (partitioned by year) and the
+    new version lists the old segments plus the new one. So an incremental run
+    writes little more than its delta. Quarantine tables are written whole.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, bucket_rows: int = BUCKET_ROWS):
         self.spark = spark
+        self.bucket_rows = bucket_rows
         self.root = root.rstrip("/")
         self._fs = FileSystem(spark, self.root)
         self._manifests: dict[str, dict[str, list[str]]] = {}
+        self._loaded: dict[str, str | None] = {}
 
     # -- reading -----------------------------------------------------------
     def published_versions(self) -> list[tuple[int, str]]:
@@ -101,8 +106,14 @@ class Warehouse:
             for r in sorted(rows, key=lambda r: (r["table"], r["part"])):
                 out.setdefault(r["table"], []).append(r["path"])
             self._manifests[version] = out
+            self._loaded[version] = rows[0].asDict().get("as_of") if rows else None
         return self._manifests[version]
 
+    def loaded_until(self, version: str) -> str | None:
+        """The point in time whose sources a version holds; None if it does not say."""
+        self.manifest(version)
+        return self._loaded[version]
+
     def table(self, name: str, version: str | None = None, with_year: bool = False) -> DataFrame:
         """One table of a version (the published one by default). Facts carry
         their ``year`` partition column only when asked for it."""
@@ -121,6 +132,8 @@ class Warehouse:
             df = df.drop("segment")
             return df if with_year else df.drop("year")
         if not paths:
+            if name in DIMENSION_KEYS:
+                return self.spark.createDataFrame([], WAREHOUSE_SCHEMAS[name])
             raise FileNotFoundError(f"table {name} is not in the warehouse")
         return self.spark.read.parquet(*paths)
 
@@ -158,6 +171,7 @@ class VersionWriter:
         self.warehouse = warehouse
         self.sequence = sequence
         self.version = version
+        self.as_of: str | None = None
         self.paths = {k: list(v) for k, v in carried.items()}
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
@@ -167,14 +181,36 @@ class VersionWriter:
         self.paths[name] = [rel]
         return self.warehouse.spark.read.parquet(f"{self.warehouse.root}/{rel}")
 
-    def replace_counted(self, name: str, df: DataFrame, by: str, values: tuple[str, ...]) -> tuple[DataFrame, dict[str, int]]:
-        """Writes ``df`` without column ``by`` as table ``name`` and returns it
-        read back, with the number of rows per value of ``by``, counted while
-        writing."""
-        obs = Observation(f"replace_{name}_{self.version}")
-        counted = df.observe(obs, *[F.count_if(F.col(by) == v).alias(v) for v in values])
-        out = self.replace(name, counted.drop(by))
-        return out, {v: int(obs.get[v]) for v in values}
+    def replace_buckets(self, name: str, df: DataFrame) -> DataFrame:
+        """Writes a dimension whole, in buckets of its surrogate key, and returns it read back."""
+        self.paths[name] = []
+        return self._write_buckets(name, df)
+
+    def merge(self, name: str, changes: DataFrame) -> DataFrame:
+        """Puts the rows of ``changes`` in place of those with equal surrogate keys, or adds them.
+
+        Only the buckets that hold such a row are read and written. Their
+        numbers reach the driver, as the manifest names each bucket.
+        """
+        key = DIMENSION_KEYS[name]
+        touched = {f"bucket={r[0]}" for r in changes.select(self._bucket(key)).distinct().collect()}
+        old = [p for p in self.paths.get(name, []) if p.rsplit("/", 1)[-1] in touched]
+        self.paths[name] = [p for p in self.paths.get(name, []) if p not in old]
+        if touched:
+            kept = self.warehouse.read(name, old).join(changes.select(key), key, "left_anti")
+            self._write_buckets(name, kept.unionByName(changes))
+        return self.table(name)
+
+    def _bucket(self, key: str) -> Column:
+        return F.floor((F.col(key) - 1) / self.warehouse.bucket_rows).alias("bucket")
+
+    def _write_buckets(self, name: str, df: DataFrame) -> DataFrame:
+        rel = f"{self.version}/{name}"
+        bucketed = df.select("*", self._bucket(DIMENSION_KEYS[name])).repartition("bucket")
+        bucketed.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.warehouse.root}/{rel}")
+        written = self.warehouse._fs.list_names(f"{self.warehouse.root}/{rel}")
+        self.paths[name] += [f"{rel}/{bucket}" for bucket in sorted(written) if bucket.startswith("bucket=")]
+        return self.table(name)
 
     def append(self, name: str, df: DataFrame) -> int:
         """Adds the rows of ``df`` to fact ``name`` as a new segment; returns
@@ -203,8 +239,8 @@ class VersionWriter:
 
     def commit(self) -> None:
         """Writes the manifest of this version (publishing is separate)."""
-        rows = [(t, i, p) for t, ps in sorted(self.paths.items()) for i, p in enumerate(ps)]
-        schema = "table string, part int, path string"
+        rows = [(t, i, p, self.as_of) for t, ps in sorted(self.paths.items()) for i, p in enumerate(ps)]
+        schema = "table string, part int, path string, as_of string"
         self.warehouse.spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").json(
             f"{self.warehouse.root}/{self.version}/_manifest")
         self.warehouse._manifests.pop(self.version, None)

@@ -21,6 +21,13 @@ def test_unloadable_booked_rooms_name_what_they_miss(spark, source):
     assert len(rows) == 3
 
 
+def test_an_incremental_run_adds_what_the_whole_sources_lack(spark, small):
+    for fact, delta in (("fact_booking_room", jobs.fact_booking_room_delta), ("fact_facility_booking", jobs.fact_facility_delta)):
+        built = jobs.build_warehouse(spark, small)
+        added = built.table(fact).exceptAll(built.initial(fact))
+        assert added.count() > 100 and added.exceptAll(delta(spark, small)).isEmpty() and delta(spark, small).exceptAll(added).isEmpty()
+
+
 def test_calendar_of_the_warehouse(spark, source):
     days = {r["full_date"]: r for r in jobs.dim_date(spark, source).where("year = 2024 and month = 12").collect()}
     assert len(days) == 31 and days[dt.date(2024, 12, 25)]["is_holiday"] == "Y"

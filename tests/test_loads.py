@@ -1,13 +1,14 @@
 import datetime as dt
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from innsight.operators import dimensions, scd
+from innsight.operators import dimensions, facts, scd
 from innsight.plans import loads
 from innsight.sources.storage import ConcurrentLoadError, Warehouse
-from tiny_source import T1, T2, write_source
+from tiny_source import T1, T2, base_rows, write_source
 
 
 @pytest.fixture(scope="module")
@@ -82,19 +83,53 @@ def test_rerun_changes_nothing(spark, source, loaded):
     assert {r["rows"] for r in again.load_counts.collect()} == {0}
 
 
-def test_failed_audit_publishes_nothing(spark, source):
+def test_failed_load_publishes_nothing(spark, source, monkeypatch):
     root = tempfile.mkdtemp(prefix="innsight-wh-")
     loads.initial_load(spark, source, root, T1)
     wh = Warehouse(spark, root)
     before = wh.current_version()
-    dims = wh.tables()
-    orphan = wh.table("fact_booking_room").withColumn("guest_key", F.lit(999).cast("long"))
-    with pytest.raises(loads.LoadError):
-        loads._audit_facts(dims, {"fact_booking_room": orphan})
-    v = wh.begin(before)
-    v.replace("dim_guest", dims["dim_guest"].limit(0))
-    v.commit()
+    split = facts.split_room_candidates
+
+    def without_guest(candidates, details):
+        rows, quarantine = split(candidates, details)
+        return rows.withColumn("guest_key", F.lit(999).cast("long")), quarantine
+
+    monkeypatch.setattr(facts, "split_room_candidates", without_guest)
+    with pytest.raises(loads.LoadError, match="guest_key"):
+        loads.incremental_run(spark, source, root, T2)
     assert Warehouse(spark, root).current_version() == before
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
+def test_waiting_rows_load_when_their_matches_arrive(spark):
+    rows, later = base_rows(), T2 + dt.timedelta(days=30)
+    # made-up third delivery: the missing guest, the missing booking, and a loaded booked room once more
+    rows["guests"].append((99, "Di", "Wu", None, "4", "C", None, "Bern", "ch", None, later))
+    rows["bookings"].append((777, Decimal(1), "Cash", dt.datetime(2025, 6, 1), 10, later))
+    rows["booking_details"].append((500, 100, 9, dt.datetime(2020, 1, 11), dt.datetime(2020, 1, 20), 1, later))
+    folder, root = write_source(spark, rows), tempfile.mkdtemp(prefix="innsight-wh-")
+    loads.initial_load(spark, folder, root, T1)
+    wh = Warehouse(spark, root)
+    for when, loaded, waiting in ((T2, {503}, {(502, 100), (501, 100), (777, 100)}), (later, {502, 777}, {(501, 100)})):
+        before = wh.manifest()
+        loads.incremental_run(spark, folder, root, when)
+        new = set(wh.manifest()["fact_booking_room"]) - set(before["fact_booking_room"])
+        assert {r["booking_id"] for r in wh.read("fact_booking_room", list(new)).collect()} == loaded
+        assert {(r["booking_id"], r["room_id"]) for r in wh.table("quarantine_fact_booking_room").collect()} == waiting
+    assert wh.manifest()["dim_hotel"] == before["dim_hotel"] and wh.manifest()["dim_guest"] != before["dim_guest"]
+
+
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="innsight-wh-"), bucket_rows=10)
+    columns = "facility_key long, facility_id long, facility_name string, facility_type string"
+    first = wh.begin()
+    first.replace_buckets("dim_facility", spark.createDataFrame([(k, 100 + k, "old", "Dining") for k in range(1, 36)], columns))
+    first.publish()
+    second = wh.begin(first.version)
+    merged = second.merge("dim_facility", spark.createDataFrame([(12, 112, "new", "Dining"), (41, 141, "new", "Dining")], columns))
+    assert {r.facility_key: r.facility_name for r in merged.collect()} == {k: "new" if k in (12, 41) else "old" for k in [*range(1, 36), 41]}
+    assert len(first.paths["dim_facility"]) == 4 and len(second.paths["dim_facility"]) == 5
+    assert len(set(first.paths["dim_facility"]) & set(second.paths["dim_facility"])) == 3
 
 
 def test_second_of_two_loads_from_one_base_publishes_nothing(spark):
@@ -116,8 +151,7 @@ def test_scd1_guest_is_idempotent(spark):
     dim = dimensions.dim_guest(guests.select("guest_id", "first_name", "last_name", "state", "country", "region"))
     cleansed = dimensions.cleanse_guest(guests)
     once = scd.scd1_guest(dim, cleansed)
-    twice = scd.scd1_guest_changes(once, cleansed)
-    assert {r["_action"] for r in twice.collect()} == {"kept"}
+    assert scd.scd1_guest_changes(once, cleansed).collect() == []
     assert {r["guest_id"]: r["guest_full_name"] for r in once.collect()} == {1: "A B", 2: "C "}
 
 
