@@ -1,4 +1,4 @@
-"""What guests do over time: their bills by stay and their return by cohort."""
+"""What guests do: their bills by stay, their return by cohort and the services they combine."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from innsight.functions.dates import year_from_key
 
+SERVICES_AT_ONCE = 100
+
 
 def stay_folio(details: DataFrame, bookings: DataFrame, rooms: DataFrame, services: DataFrame, uses: DataFrame) -> DataFrame:
     """The room charge of every stay and the services its guest used during it.
@@ -49,3 +51,27 @@ def guest_retention(room_fact: DataFrame, facility_fact: DataFrame) -> DataFrame
         F.count(F.lit(1)).alias("guests"), F.sum("amount").cast("decimal(23,2)").alias("revenue"))
     size = F.max(F.when(F.col("year") == F.col("cohort_year"), F.col("guests"))).over(Window.partitionBy("cohort_year"))
     return counted.select("cohort_year", "year", "guests", (100.0 * F.col("guests") / size).alias("retention_pct"), "revenue")
+
+
+def service_affinity(facility_fact: DataFrame, dim_hotel: DataFrame) -> DataFrame:
+    """Pairs of a hotel's services that the same guests use, and how much more often than by chance.
+
+    ``lift`` is the number of guests of both services over that expected if
+    guests chose them independently. How often a guest uses a service does not
+    matter. The pairs of a guest with very many services are made in several tasks.
+    """
+    used = facility_fact.join(dim_hotel.select("hotel_key", "hotel_id"), "hotel_key").select(
+        "hotel_id", "guest_key", F.col("facility_booking_id").alias("service")).distinct()
+    guests = used.groupBy("hotel_id", "guest_key").agg(F.ceil(F.count("*") / SERVICES_AT_ONCE).cast("int").alias("parts"))
+    split = used.join(guests.where("parts > 1"), ["hotel_id", "guest_key"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    first = split.select("hotel_id", "guest_key", F.col("service").alias("service_a"), F.pmod(F.xxhash64("service"), "parts").cast("int").alias("part"))
+    second = split.select("hotel_id", "guest_key", F.col("service").alias("service_b"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    both = first.join(second, ["hotel_id", "guest_key", "part"]).where("service_a < service_b").groupBy("hotel_id", "service_a", "service_b").agg(
+        F.count("*").alias("guests_both"))
+    of_service = used.groupBy("hotel_id", "service").agg(F.count("*").alias("guests"))
+    of_hotel = guests.groupBy("hotel_id").agg(F.count("*").alias("_guests"))
+    counted = both.join(of_hotel, "hotel_id")
+    for side in ("a", "b"):
+        counted = counted.join(of_service.select("hotel_id", F.col("service").alias(f"service_{side}"), F.col("guests").alias(f"guests_{side}")), ["hotel_id", f"service_{side}"])
+    lift = F.col("guests_both").cast("double") * F.col("_guests") / (F.col("guests_a").cast("double") * F.col("guests_b"))
+    return counted.select("hotel_id", "service_a", "service_b", "guests_a", "guests_b", "guests_both", lift.alias("lift"))

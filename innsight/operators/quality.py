@@ -93,24 +93,24 @@ def audit_domains(tables: dict[str, DataFrame]) -> DataFrame:
 
 # -- keys -------------------------------------------------------------------------
 
-def duplicate_keys(df: DataFrame, cols: tuple[str, ...]) -> DataFrame:
-    """One-row frame: key values held by two or more rows, and those rows.
-    Rows with a null key part take no part."""
-    keyed = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
-    dup = keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    return dup.agg(
-        F.count(F.lit(1)).cast("long").alias("duplicate_values"),
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("duplicate_rows"),
-    )
-
-
 def audit_unique(tables: dict[str, DataFrame], keys: list[tuple[str, tuple[str, ...]]]) -> DataFrame:
-    """Primary and unique keys holding a value more than once."""
-    frames = [
-        duplicate_keys(tables[t], cols).select(F.lit(t).alias("table_name"), F.lit(",".join(cols)).alias("key_columns"), "*")
-        for t, cols in keys if t in tables
-    ]
-    return _union(frames)
+    """Primary and unique keys: how many values two or more rows hold, and how many rows these are.
+
+    All keys of a table are counted in one pass over it. Rows with a null key
+    part take no part."""
+    keys = [(t, cols) for t, cols in keys if t in tables]
+    parts = []
+    for table in dict.fromkeys(t for t, _ in keys):
+        values = [F.when(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]),
+                         F.struct(F.lit(",".join(cols)).alias("key_columns"), F.array(*[F.col(c).cast("string") for c in cols]).alias("_value")))
+                  for t, cols in keys if t == table]
+        parts.append(tables[table].select(F.lit(table).alias("table_name"), F.explode(F.array_compact(F.array(*values))).alias("_key")).select("table_name", "_key.*"))
+    held = _union(parts).groupBy("table_name", "key_columns", "_value").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    repeated = held.groupBy("table_name", "key_columns").agg(F.count(F.lit(1)).alias("_values"), F.sum("_n").alias("_rows"))
+    frame = held.sparkSession.createDataFrame([(t, ",".join(cols)) for t, cols in keys], "table_name string, key_columns string")
+    none = F.lit(0).cast("long")
+    return frame.join(repeated, ["table_name", "key_columns"], "left").select(
+        "table_name", "key_columns", F.coalesce("_values", none).alias("duplicate_values"), F.coalesce("_rows", none).alias("duplicate_rows"))
 
 
 # -- references -----------------------------------------------------------------

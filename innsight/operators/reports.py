@@ -26,9 +26,9 @@ MEASURES = {
 }
 
 
-def in_year(fact: DataFrame, year: int | Column) -> DataFrame:
-    """Fact rows dated in ``year``; prunes year partitions when present."""
-    y = year if isinstance(year, Column) else F.lit(int(year))
+def in_year(fact: DataFrame, year: int | Column | None) -> DataFrame:
+    """Fact rows dated in ``year``, none if it is null; prunes year partitions when present."""
+    y = year if isinstance(year, Column) else F.lit(year).cast("int")
     rows = fact.where(F.col("date_key").between(y * 10000 + 101, y * 10000 + 1231))
     if "year" in fact.columns:
         rows = rows.where(F.col("year") == y)

@@ -87,13 +87,14 @@ class BuiltWarehouse:
 _WAREHOUSES: dict[tuple, BuiltWarehouse] = {}
 
 
-def build_warehouse(spark: SparkSession, root: str) -> BuiltWarehouse:
-    """Initial load at the first extract, then an incremental run at the
-    latest, into a new folder under the shared folder; once per session."""
-    key = delivered_state(spark, root)
+def build_warehouse(spark: SparkSession, root: str, first=None, last=None) -> BuiltWarehouse:
+    """Initial load as of ``first`` (default the first extract), then an
+    incremental run as of ``last`` (default the latest), into a new folder under
+    the shared folder; once per session."""
+    key = (*delivered_state(spark, root), first, last)
     if key not in _WAREHOUSES:
         discovering = time.perf_counter()
-        first, last = first_extract(spark, root), latest_extract(spark, root)
+        first, last = first or first_extract(spark, root), last or latest_extract(spark, root)
         path = scratch_path(spark, "warehouse")
         started = time.perf_counter()
         loads.initial_load(spark, root, path, first)
@@ -194,14 +195,14 @@ def dim_facility(spark, root, as_of=None):
 
 # -- facts ---------------------------------------------------------------------------
 
-def fact_booking_room(spark, root):
-    """Room-booking fact of the initial load."""
-    return build_warehouse(spark, root).initial("fact_booking_room")
+def fact_booking_room(spark, root, as_of=None):
+    """Room-booking fact of an initial load as of a time (default the first extract)."""
+    return build_warehouse(spark, root, first=as_of).initial("fact_booking_room")
 
 
-def fact_facility_booking(spark, root):
-    """Facility fact of the initial load."""
-    return build_warehouse(spark, root).initial("fact_facility_booking")
+def fact_facility_booking(spark, root, as_of=None):
+    """Facility fact of an initial load as of a time (default the first extract)."""
+    return build_warehouse(spark, root, first=as_of).initial("fact_facility_booking")
 
 
 def fact_key_collisions(spark, root, as_of=None):
@@ -210,24 +211,24 @@ def fact_key_collisions(spark, root, as_of=None):
     return facts.fact_key_collisions(uses)
 
 
-def _incremental_inputs(spark, root):
-    built = build_warehouse(spark, root)
+def _incremental_inputs(spark, root, as_of=None):
+    built = build_warehouse(spark, root, last=as_of)
     src = sources_as_of(spark, root, built.as_of, EXTRACT_TABLES)
     return built, src
 
 
-def fact_booking_room_delta(spark, root):
-    """Room-fact rows the incremental run adds to the initial fact."""
-    built, src = _incremental_inputs(spark, root)
+def fact_booking_room_delta(spark, root, as_of=None):
+    """Room-fact rows that an incremental run as of a time (default the latest extract) adds to the initial fact."""
+    built, src = _incremental_inputs(spark, root, as_of)
     delta, _ = facts.fact_booking_room_delta(
         src["booking_details"], src["bookings"], src["rooms"], built.table("dim_guest"), built.table("dim_hotel"),
         built.table("dim_room"), built.table("dim_date"), built.initial("fact_booking_room"))
     return delta
 
 
-def fact_facility_delta(spark, root):
-    """Facility-fact rows the incremental run adds to the initial fact."""
-    built, src = _incremental_inputs(spark, root)
+def fact_facility_delta(spark, root, as_of=None):
+    """Facility-fact rows that an incremental run as of a time (default the latest extract) adds to the initial fact."""
+    built, src = _incremental_inputs(spark, root, as_of)
     return facts.fact_facility_delta(
         src["guest_services"], src["hotel_services"], built.table("dim_guest"), built.table("dim_facility"),
         built.table("dim_hotel"), built.table("dim_date"), built.initial("fact_facility_booking"))
@@ -275,9 +276,9 @@ def initial_load(spark, root, as_of=None):
     return loads.initial_load(spark, root, scratch_path(spark, "warehouse"), as_of or first_extract(spark, root))
 
 
-def incremental_load(spark, root):
-    """Rows per warehouse table after the initial load and one incremental run."""
-    built = build_warehouse(spark, root)
+def incremental_load(spark, root, as_of=None):
+    """Rows per warehouse table after the initial load and one incremental run as of a time (default the latest extract)."""
+    built = build_warehouse(spark, root, last=as_of)
     frames = [
         built.table(name).agg(F.count(F.lit(1)).cast("long").alias("rows")).select(F.lit(name).alias("table_name"), "rows")
         for name in loads.LOAD_TABLES
@@ -285,9 +286,20 @@ def incremental_load(spark, root):
     return changes.union_all(frames)
 
 
-def load_counts(spark, root):
-    """Rows inserted, updated and expired per table by the incremental run."""
-    return build_warehouse(spark, root).load_counts
+def load_counts(spark, root, as_of=None):
+    """Rows inserted, updated and expired per table by an incremental run as of a time (default the latest extract)."""
+    return build_warehouse(spark, root, last=as_of).load_counts
+
+
+def backfill_year(spark, root, year: int | None = None, as_of=None):
+    """Reloads one year's facts (default the latest year) from the sources as of
+    a time (default the latest extract), in a warehouse of its own: rows and revenue before and after."""
+    path = scratch_path(spark, "backfilled")
+    loads.initial_load(spark, root, path, first_extract(spark, root))
+    loads.incremental_run(spark, root, path, latest_extract(spark, root))
+    if year is None:
+        year = reports.latest_year(Warehouse(spark, path).table("fact_facility_booking")).first()["latest_year"]
+    return loads.backfill_year(spark, root, path, year, as_of or latest_extract(spark, root))
 
 
 def history_replay(spark, root):
@@ -482,10 +494,10 @@ def source_changes(spark, root, first=None, second=None):
     ])
 
 
-def late_arrivals(spark, root, cut=None, first=None):
+def late_arrivals(spark, root, cut=None, first_extract=None):
     """Transactions delivered after the first extract for business times
     before its cut-off (default the midnight of the first extract's day)."""
-    first = first or first_extract(spark, root)
+    first = first_extract or extract_times(spark, root)[0]
     cut = cut or dt.datetime.combine(first.date(), dt.time())
     return changes.union_all([
         changes.late_arrivals(t, source_scan(spark, root, t), SOURCE_KEYS[t], cut, first) for t in TRANSACTION_TABLES
@@ -592,6 +604,12 @@ def guest_retention(spark, root):
     return guests.guest_retention(built.table("fact_booking_room"), built.table("fact_facility_booking"))
 
 
+def service_affinity(spark, root):
+    """Pairs of a hotel's services that the same guests use."""
+    built = build_warehouse(spark, root)
+    return guests.service_affinity(built.table("fact_facility_booking"), built.table("dim_hotel"))
+
+
 def facility_type_revenue(spark, root):
     """Facility revenue, uses and quantity per year and type."""
     built, _, fac = _facts(spark, root)
@@ -737,7 +755,7 @@ def fact_quarantine(spark, root):
     return changes.union_all(frames)
 
 
-def quarantine_fact_booking_room(spark, root):
-    """Booked rooms the latest load could not put into the room fact, each
-    with the list of matches it misses."""
-    return facts.with_missing_matches(build_warehouse(spark, root).table("quarantine_fact_booking_room"))
+def quarantine_fact_booking_room(spark, root, as_of=None):
+    """Booked rooms that a load as of a time (default the latest extract) could
+    not put into the room fact, each with the list of matches it misses."""
+    return facts.with_missing_matches(build_warehouse(spark, root, last=as_of).table("quarantine_fact_booking_room"))

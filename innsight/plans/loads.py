@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innsight.operators import calendar, dimensions, facts, quality, scd
+from innsight.operators.reports import in_year
 from innsight.session import shared_folder
 from innsight.sources.extracts import Timestamp, as_timestamp, snapshot, source_scan, source_snapshot
 from innsight.sources.schemas import FACT_REFERENCES, FACTS, MASTER_TABLES, SOURCE_KEYS, WAREHOUSE_UNIQUE
@@ -155,15 +156,19 @@ def initial_load(
 
 
 def _write_facts(v: VersionWriter, details: DataFrame, bookings: DataFrame, uses: DataFrame, rooms: DataFrame, services: DataFrame,
-                 dims: dict[str, DataFrame], loaded_uses: DataFrame | None) -> dict[str, int]:
+                 dims: dict[str, DataFrame], loaded_uses: DataFrame | None, waiting: dict[str, DataFrame] | None = None) -> dict[str, int]:
     """Matches booked rooms and service uses with the dimensions, and writes what
-    loads as new fact segments and the rest as the quarantine. Returns the number of new rows."""
+    loads as new fact segments and the rest, with the rows already ``waiting``,
+    as the quarantine. Returns the number of new rows."""
     room_cand = facts.room_booking_candidates(details, bookings, rooms, dims["dim_guest"], dims["dim_hotel"], dims["dim_room"], dims["dim_date"])
     fac_cand = facts.facility_candidates(uses, services, dims["dim_guest"], dims["dim_facility"], dims["dim_hotel"], dims["dim_date"])
     candidates = [c.persist(StorageLevel.MEMORY_AND_DISK) for c in (room_cand, fac_cand)]
     try:
         room_fact, room_q = facts.split_room_candidates(candidates[0], details)
         fac_fact, fac_q, fac_uses = facts.split_facility_candidates(candidates[1], uses, loaded_uses)
+        if waiting:
+            room_q = room_q.unionByName(waiting["quarantine_fact_booking_room"])
+            fac_q = fac_q.unionByName(waiting["quarantine_fact_facility_booking"])
         return concurrently({
             "fact_booking_room": lambda: v.append("fact_booking_room", room_fact),
             "fact_facility_booking": lambda: v.append("fact_facility_booking", fac_fact),
@@ -251,3 +256,44 @@ def load_counts(actions: DataFrame) -> DataFrame:
 def incremental_load(spark: SparkSession, source_root: str, warehouse_root: str, as_of: Timestamp) -> DataFrame:
     """Incremental run; returns ``(table_name, rows)`` after the run."""
     return incremental_run(spark, source_root, warehouse_root, as_of).counts
+
+
+REVENUE = {"fact_booking_room": "calculated_booking_amount", "fact_facility_booking": "facility_total_amount"}
+
+
+def _year_totals(v: VersionWriter, year: int, when: str) -> DataFrame:
+    """Rows and revenue that both facts hold for a year."""
+    frames = [in_year(v.table(fact), year).agg(F.count(F.lit(1)).alias(f"rows_{when}"), F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(22,2)").alias(f"amount_{when}"))
+              .select(F.lit(fact).alias("table_name"), "*") for fact, amount in REVENUE.items()]
+    return frames[0].unionByName(frames[1])
+
+
+def backfill_year(spark: SparkSession, source_root: str, warehouse_root: str, year: int, as_of: Timestamp) -> DataFrame:
+    """Loads one year's facts anew from the sources as of ``as_of``, with the
+    warehouse's own dimensions, and publishes them in place of that year.
+
+    Facts keep the prices and details they were loaded with; this brings a year
+    in line with corrected ones. Other years keep their files. A booked room that
+    another year holds stays there. The year's quarantined rows are replaced
+    too. Returns rows and revenue per fact before and after."""
+    wh = Warehouse(spark, warehouse_root)
+    base = wh.current_version()
+    if base is None:
+        raise LoadError(f"no published warehouse in {warehouse_root} to load into")
+    v = wh.begin(base)
+    v.as_of = wh.loaded_until(base)
+    before = _year_totals(v, year, "before")
+    for name in (*FACTS, "loaded_facility_uses"):
+        v.leave_out_year(name, year)
+    dims = {name: wh.table(name, base) for name in LOAD_TABLES if name.startswith("dim_")}
+    waiting = {name: wh.table(name, base).where(F.coalesce(F.year(day) != year, F.lit(True)))
+               for name, day in (("quarantine_fact_booking_room", "checkin_date"), ("quarantine_fact_facility_booking", "usage_date"))}
+    with Source(spark, source_root) as src:
+        details = src.as_of("booking_details", as_of).where(F.year("checkin_date") == year)
+        elsewhere = v.table("fact_booking_room").select("booking_id", F.col("booking_detail_id").alias("room_id"))
+        details = details.join(elsewhere, ["booking_id", "room_id"], "left_anti")
+        uses = src.as_of("guest_services", as_of).where(F.year("usage_date") == year)
+        _write_facts(v, details, src.as_of("bookings", as_of, BOOKING_LOOKUP), uses, src.as_of("rooms", as_of), src.as_of("hotel_services", as_of), dims, None, waiting)
+    _audit_facts(dims, {name: v.segment(name) for name in FACTS})
+    v.publish()
+    return before.join(_year_totals(v, year, "after"), "table_name").select("table_name", "rows_before", "amount_before", "rows_after", "amount_after")

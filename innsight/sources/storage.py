@@ -229,6 +229,14 @@ class VersionWriter:
             self.paths[name].append(seg)
         return rows
 
+    def leave_out_year(self, name: str, year: int) -> None:
+        """Drops one year of fact ``name`` from this version; the files of all years stay where they are."""
+        paths = []
+        for path in self.paths.get(name, []):
+            years = [path] if "/year=" in path else [f"{path}/{y}" for y in sorted(self.warehouse._fs.list_names(f"{self.warehouse.root}/{path}")) if y.startswith("year=")]
+            paths += [p for p in years if not p.endswith(f"/year={year}")] if any(p.endswith(f"/year={year}") for p in years) else [path]
+        self.paths[name] = paths
+
     def segment(self, name: str) -> DataFrame:
         """The rows the last :meth:`append` of ``name`` wrote."""
         return self.warehouse.read(name, [self.last_segment[name]])

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from innsight.operators import guests
 from innsight.operators.guests import guest_retention
 from innsight.plans import jobs
 from tiny_source import T1, write_source
@@ -58,3 +59,14 @@ def test_retention_follows_the_first_year(spark):
     facility = spark.createDataFrame([(1, 20200106, 1), (1, 20220301, 7)], "guest_key long, date_key int, facility_total_amount int")
     rows = sorted(tuple(r) for r in guest_retention(room, facility).collect())
     assert rows == [(2020, 2020, 2, 100.0, 31), (2020, 2022, 1, 50.0, 7), (2022, 2022, 1, 100.0, 5)]
+
+
+@pytest.mark.parametrize("at_once", [100, 1])
+def test_services_used_by_the_same_guests(spark, monkeypatch, at_once):
+    monkeypatch.setattr(guests, "SERVICES_AT_ONCE", at_once)
+    # made-up uses at one hotel: guests 1 and 2 use services 7 and 8, guest 1 twice, guest 3 uses 7 and 9, guest 4 only 9
+    uses = [(1, 7), (1, 7), (1, 8), (2, 7), (2, 8), (3, 7), (3, 9), (4, 9)]
+    fact = spark.createDataFrame([(1, g, s) for g, s in uses] + [(2, 1, 50)], "hotel_key long, guest_key long, facility_booking_id long")
+    hotels = spark.createDataFrame([(1, 10), (2, 20)], "hotel_key long, hotel_id long")
+    rows = {tuple(r) for r in guests.service_affinity(fact, hotels).collect()}
+    assert rows == {(10, 7, 8, 3, 2, 2, 2 * 4 / 6), (10, 7, 9, 3, 2, 1, 4 / 6)}

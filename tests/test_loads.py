@@ -167,3 +167,20 @@ def test_skipped_same_day_use_is_quarantined(spark, loaded):
     assert q[(10, 9999, 9)] == "service"
     uses = {(r["guest_id"], r["service_id"], r["usage_date"].hour) for r in wh.table("loaded_facility_uses").collect()}
     assert uses == {(10, 1000, 8), (11, 1001, 9), (12, 1001, 9)}
+
+
+def test_a_year_loaded_anew_follows_corrected_prices(spark, source):
+    root = tempfile.mkdtemp(prefix="innsight-wh-")
+    loads.initial_load(spark, source, root, T1)
+    loads.incremental_run(spark, source, root, T2)
+    wh = Warehouse(spark, root)
+    others = wh.table("fact_booking_room", with_year=True).where("year != 2020").collect()
+    # room 102 now costs 333 instead of 300; the service use of 07:00 takes the place of the later one
+    for before, after in ((950, 983), (983, 983)):
+        got = {r.table_name: tuple(r)[1:] for r in loads.backfill_year(spark, source, root, 2020, T2).collect()}
+        assert got == {"fact_booking_room": (3, before, 3, after), "fact_facility_booking": (2, 30, 2, 30)}
+    assert wh.table("fact_booking_room", with_year=True).where("year != 2020").collect() == others
+    assert {r["usage_date"].hour for r in wh.table("loaded_facility_uses").where("guest_id = 10").collect()} == {7}
+    waiting = [(r["guest_id"], r["service_id"], r["usage_date"].hour) for r in wh.table("quarantine_fact_facility_booking").collect()]
+    assert sorted(waiting) == [(10, 1000, 8), (10, 1000, 19), (10, 9999, 9)]
+    assert {r["rows"] for r in loads.incremental_run(spark, source, root, T2).load_counts.collect()} == {0}
