@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from innsight.llm.bloom import bloom_filter, may_contain
 from innsight.llm.tables import prepare_session, stored
 from innsight.llm.texts import NON_SPACE, grams, mix, slices, word_hashes, words
-from innsight.operators.keys import number_rows
 
 BINS = 196
 MISSED = 1e-4  # chance that two documents just similar enough meet in no bucket
@@ -201,15 +200,16 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8
             links = found if links is None else links.unionByName(found)
             labels = components(links)
         if members is None:
-            members = with_components(met.filter("size > 2"), labels)
+            # A place drawn from the bucket's size stands for a rank, so no bucket is ever sorted.
+            place = F.pmod(F.xxhash64("id", "key"), F.lit(1 << 30)) / float(1 << 30) * F.col("size")
+            members = with_components(met.filter("size > 2"), labels).withColumn("rank", F.struct(place.alias("place"), "id"))
             members = stored(several_components(members).drop("component"), "open-buckets")
-            members = stored(number_rows(members.withColumn("order", F.xxhash64("id")), "order", "rank", partition_by=("key",), tie_break=("id",)), "ranked-buckets")
         low, high = high, max(1, high) * MORE_HUBS
         still_open = several_components(with_components(members.filter(F.col("size") > low), labels)).checkpoint()
         if still_open.isEmpty():
             break
         compared = still_open.join(traits, "id")
-        hubs = compared.filter((F.col("rank") > low) & (F.col("rank") <= high))
+        hubs = compared.filter((F.col("rank.place") >= low) & (F.col("rank.place") < high))
         pairs = compared.alias("b").join(hubs.alias("a"), (F.col("a.key") == F.col("b.key")) & (F.col("a.rank") < F.col("b.rank"))
                                          & (F.col("a.component") != F.col("b.component")) & may_link(similarity))
     grouped = distinct.select(*identity, "id")
