@@ -23,7 +23,7 @@ from innsight.llm.texts import NON_SPACE, grams, mix, slices, word_hashes, words
 
 BINS = 196
 MISSED = 1e-4  # chance that two documents just similar enough meet in no bucket
-MORE_HUBS = 8
+MORE_HUBS = 64
 PARITY_BITS = 1024  # of each set, to tell unlike pairs before reading their sets
 
 
