@@ -4,75 +4,30 @@ Every value is a function of (seed, table, row id, column) through a hash,
 so the output does not depend on partitioning and a rerun repeats it
 exactly. Keys are valid by construction: children pick parents by arithmetic
 on generated id ranges, composite keys come from injective mappings instead
-of retry loops, and staff stay inside their hotel. Categories, amounts,
-volumes and the share of the busiest guest follow a delivered source.
+of retry loops, and staff stay inside their hotel. Volumes, categories,
+amounts, dates and the skew over guests and hotels follow the profile of a
+delivered source.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innsight.operators.changes import unique_emails
-from innsight.sources.schemas import PAYMENT_METHODS, ROOM_TYPES, SERVICE_TYPES, SOURCE_SCHEMAS
+from innsight.operators.profiles import Band, Profile
+from innsight.sources.schemas import SOURCE_SCHEMAS
+
+UNITS = 1 << 30  # equal parts in which shares are drawn
 
 # Syllables names are built from.
 SYLLABLES = ("an", "bel", "cor", "da", "el", "fin", "gar", "hal", "is", "jor", "ka", "lin", "mar", "nor",
              "ol", "per", "quin", "ros", "sal", "tor", "ul", "ven", "wil", "yor", "zan")
 
 
-@dataclass(frozen=True)
-class Profile:
-    """What a generated source takes over from a delivered one."""
-
-    hotels: int
-    per_hotel: dict[str, float]  # rows of each table for one hotel
-    job_titles: list[str]
-    departments: list[str]
-    services: list[tuple[str, str]]  # name and type
-    amounts: dict[str, tuple[float, float]]  # smallest and largest of each column of money
-    busiest: dict[str, float]  # share of the rows that the busiest guest has
-    start: dt.date
-    end: dt.date
-
-    def rows(self, table: str) -> int:
-        return max(1, round(self.hotels * self.per_hotel[table]))
-
-
-AMOUNTS = (("job_titles", "min_salary"), ("job_titles", "max_salary"), ("rooms", "price"), ("hotel_services", "service_price"), ("bookings", "total_price"))
-
-
-def source_profile(tables: dict[str, DataFrame], services: int = 10, hotels: int | None = None) -> Profile:
-    """Measures a delivered source: volumes, categories, amounts, dates and the busiest guest.
-
-    Of the services, the most frequent ones with a declared type are taken;
-    every generated hotel sells each of them.
-    """
-    sizes = {t: df.count() for t, df in tables.items()}
-    per_hotel = {t: n / max(1, sizes["hotels"]) for t, n in sizes.items()}
-    amounts = {}
-    for table, column in AMOUNTS:
-        low, high = tables[table].agg(F.min(column), F.max(column)).first()
-        amounts[column] = (float(low or 0), float(high or 0))
-    busiest = {}
-    for table in ("bookings", "guest_services"):
-        top = tables[table].groupBy("guest_id").count().agg(F.max("count")).first()[0]
-        busiest[table] = (top or 0) / max(1, sizes[table])
-    sold = tables["hotel_services"].where(F.col("service_type").isin(*SERVICE_TYPES)).groupBy("service_name").agg(
-        F.count("*").alias("n"), F.min("service_type").alias("service_type"))
-    start, end = tables["guest_services"].agg(F.to_date(F.min("usage_date")), F.to_date(F.max("usage_date"))).first()
-    return Profile(
-        hotels or sizes["hotels"], per_hotel,
-        [r[0] for r in tables["job_titles"].orderBy("job_id").select("job_title").collect()],
-        [r[0] for r in tables["departments"].groupBy("department_name").count().orderBy(F.desc("count"), "department_name")
-         .limit(max(1, round(per_hotel["departments"]))).collect()],
-        [(r.service_name, r.service_type) for r in sold.orderBy(F.desc("n"), "service_name").limit(services).collect()],
-        amounts, busiest, start, end)
-
-
 def _h(seed: int, table: str, column: str, idx: Column) -> Column:
     return F.xxhash64(F.lit(seed), F.lit(table), F.lit(column), idx)
 
@@ -90,16 +45,50 @@ def _name(seed, table, column, idx) -> Column:
     return F.initcap(F.concat(*parts))
 
 
-def _guest(seed, table, idx, guests: int, busiest: float) -> Column:
-    """A guest for each row; guest 1 gets the share of the busiest one."""
-    common = _pick(seed, table, "busy", idx, 10_000) < int(busiest * 10_000)
-    return F.when(common, F.lit(1)).otherwise(_pick(seed, table, "guest", idx, guests) + 1).cast("long")
+def _weighted(drawn: Column, options: list[tuple[float, Column]]) -> Column:
+    """One of the values, each as often as its weight says, for a number drawn below ``UNITS``."""
+    upto = list(accumulate(weight for weight, _ in options))
+    chosen = options[-1][1]
+    for share, (_, value) in reversed(list(zip(upto[:-1], options))):
+        chosen = F.when(drawn < int(share / upto[-1] * UNITS), value).otherwise(chosen)
+    return chosen
+
+
+def _category(seed, table, column, idx, counts: dict[str, int]) -> Column:
+    return _weighted(_pick(seed, table, column, idx, UNITS), [(n, F.lit(value)) for value, n in counts.items()])
+
+
+def _key(seed, table, column, idx, keys: int, bands: list[Band]) -> Column:
+    """A key from 1 to ``keys``; the first keys are the busiest, as the bands say."""
+    options, first, share = [], 0, 0.0
+    for band in bands:
+        share += band.keys
+        first = min(first, keys - 1)
+        last = max(first + 1, round(1 + share * (keys - 1)))
+        options.append((band.rows, _pick(seed, table, f"{column} in band", idx, min(last, keys) - first) + first + 1))
+        first = last
+    return _weighted(_pick(seed, table, column, idx, UNITS), options).cast("long")
+
+
+def _observed(seed, table, column, idx, quantiles: list[float]) -> Column:
+    """One of the measured values, for columns with few different ones."""
+    return F.element_at(F.lit(quantiles), (_pick(seed, table, column, idx, len(quantiles)) + 1).cast("int"))
+
+
+def _between(seed, table, column, idx, quantiles: list[float]) -> Column:
+    """A value between two neighbouring quantiles, for columns with many different ones."""
+    at = _pick(seed, table, column, idx, UNITS) / F.lit(UNITS) * F.lit(len(quantiles) - 1)
+    below = F.element_at(F.lit(quantiles), (F.floor(at) + 1).cast("int"))
+    above = F.element_at(F.lit(quantiles), F.least(F.floor(at) + 2, F.lit(len(quantiles))).cast("int"))
+    return below + (above - below) * (at - F.floor(at))
+
+
+def _money(seed, table, column, idx, quantiles: list[float]) -> Column:
+    return _between(seed, table, column, idx, quantiles).cast("decimal(10,2)")
 
 
-def _money(seed, table, column, idx, bounds: tuple[float, float]) -> Column:
-    lo, hi = bounds
-    cents = F.pmod(_h(seed, table, column, idx), F.lit(int((hi - lo) * 100) + 1))
-    return (F.lit(lo) + cents / F.lit(100)).cast("decimal(10,2)")
+def _day(seed, table, column, idx, quantiles: list[float]) -> Column:
+    return F.date_from_unix_date(F.round(_between(seed, table, column, idx, quantiles)).cast("int"))
 
 
 def synth_master(spark: SparkSession, profile: Profile, seed: int, extracted_at: dt.datetime) -> dict[str, DataFrame]:
@@ -111,7 +100,7 @@ def synth_master(spark: SparkSession, profile: Profile, seed: int, extracted_at:
         ids.alias("hotel_id"),
         F.concat(F.lit("desk.hotel."), ids.cast("string"), F.lit("@hotels.example")).alias("email"),
         F.concat(F.lit("+1 "), F.lpad(_pick(seed, "h", "phone", ids, 10**7).cast("string"), 7, "0")).alias("phone"),
-        (F.lit(3.5) + _pick(seed, "h", "rating", ids, 16) / F.lit(10)).cast("decimal(2,1)").alias("rating"),
+        _observed(seed, "h", "rating", ids, profile.quantiles["rating"]).cast("decimal(2,1)").alias("rating"),
         _name(seed, "h", "city", ids).alias("city"), F.lit(None).cast("string").alias("region"),
         _name(seed, "h", "state", ids).alias("state"), _name(seed, "h", "country", ids).alias("country"),
         F.lpad(_pick(seed, "h", "post", ids, 10**5).cast("string"), 5, "0").alias("postal_code"), ts.alias("extracted_at"))
@@ -126,25 +115,25 @@ def synth_master(spark: SparkSession, profile: Profile, seed: int, extracted_at:
     addressed = unique_emails(guests)
     guests = guests.drop("email").join(addressed, "guest_id").select(*[f.name for f in SOURCE_SCHEMAS["guests"].fields])
     jobs = spark.createDataFrame([(i + 1, t) for i, t in enumerate(profile.job_titles)], "job_id long, job_title string").select(
-        "job_id", "job_title", *[_money(seed, "j", c, F.col("job_id"), profile.amounts[c]).alias(c) for c in ("min_salary", "max_salary")])
+        "job_id", "job_title", *[_money(seed, "j", c, F.col("job_id"), profile.quantiles[c]).alias(c) for c in ("min_salary", "max_salary")])
     jobs = jobs.select("job_id", "job_title", F.least("min_salary", "max_salary").alias("min_salary"), F.greatest("min_salary", "max_salary").alias("max_salary"))
     nd = len(profile.departments)
     departments = spark.range(h * nd).select(
         ids.alias("department_id"),
         F.element_at(F.array(*[F.lit(d) for d in profile.departments]), (F.col("id") % nd + 1).cast("int")).alias("department_name"),
         (F.floor(F.col("id") / nd) + 1).alias("hotel_id"))
-    room_type = _choice(seed, "r", "type", ids, ROOM_TYPES)
-    beds = (F.when(room_type == "Single", F.lit(1)).when(room_type.isin("Double", "Deluxe"), F.lit(2))
-            .otherwise(F.lit(2) + _pick(seed, "r", "beds", ids, 3)).cast("int"))
-    rooms = spark.range(profile.rows("rooms")).select(
-        ids.alias("room_id"), room_type.alias("room_type"), beds.alias("bed_count"),
-        _money(seed, "r", "price", ids, profile.amounts["price"]).alias("price"),
-        (F.col("id") % h + 1).alias("hotel_id"), ts.alias("extracted_at"))
+    n_rooms = profile.rows("rooms")
+    kinds = profile.room_types
+    room_type = _category(seed, "r", "type", ids, {name: kind.rooms for name, kind in kinds.items()})
+    beds = F.coalesce(*[F.when(F.col("room_type") == name, _observed(seed, "r", "beds", F.col("room_id"), kind.beds)) for name, kind in kinds.items()])
+    price = F.coalesce(*[F.when(F.col("room_type") == name, _money(seed, "r", "price", F.col("room_id"), kind.prices)) for name, kind in kinds.items()])
+    rooms = (spark.range(n_rooms).select(ids.alias("room_id"), room_type.alias("room_type"), F.expr(f"id * {h} div {n_rooms} + 1").alias("hotel_id"))
+             .select("room_id", "room_type", beds.cast("int").alias("bed_count"), price.alias("price"), "hotel_id", ts.alias("extracted_at")))
     ns = len(profile.services)
     sold = F.element_at(F.array(*[F.struct(F.lit(n).alias("name"), F.lit(t).alias("type")) for n, t in profile.services]), (F.col("id") % ns + 1).cast("int"))
     services = spark.range(h * ns).select(
         ids.alias("service_id"), F.lit(None).cast("string").alias("description"), sold["name"].alias("service_name"),
-        _money(seed, "s", "price", ids, profile.amounts["service_price"]).alias("service_price"), sold["type"].alias("service_type"),
+        _money(seed, "s", "price", ids, profile.quantiles["service_price"]).alias("service_price"), sold["type"].alias("service_type"),
         (F.floor(F.col("id") / ns) + 1).alias("hotel_id"), ts.alias("extracted_at"))
     employees = spark.range(profile.rows("employees")).select(
         ids.alias("employee_id"), _name(seed, "e", "first", ids).alias("first_name"),
@@ -162,40 +151,40 @@ def synth_transactions(masters: dict[str, DataFrame], profile: Profile, seed: in
     spark = masters["hotels"].sparkSession
     ts = F.lit(extracted_at).cast("timestamp_ntz")
     h = profile.hotels
-    n_guests, n_rooms, n_services = profile.rows("guests"), profile.rows("rooms"), h * len(profile.services)
-    days = (profile.end - profile.start).days + 1
-    start = F.lit(profile.start)
+    n_guests, n_rooms, ns = profile.rows("guests"), profile.rows("rooms"), len(profile.services)
+    measured = profile.quantiles
     ids = F.col("id") + 1
     n_book = profile.rows("bookings")
-    pay_day = F.date_add(start, _pick(seed, "b", "day", ids, days).cast("int"))
     bookings = spark.range(n_book).select(
-        ids.alias("booking_id"), _money(seed, "b", "total", ids, profile.amounts["total_price"]).alias("total_price"),
-        _choice(seed, "b", "method", ids, PAYMENT_METHODS).alias("payment_method"),
-        pay_day.cast("timestamp_ntz").alias("payment_date"),
-        _guest(seed, "b", ids, n_guests, profile.busiest["bookings"]).alias("guest_id"), ts.alias("extracted_at"))
-    # detail i belongs to booking (i mod B) + 1 and takes the k-th room after a per-booking start,
-    # k = i div B: distinct (booking, room) pairs while k stays below the number of rooms
+        ids.alias("booking_id"), _money(seed, "b", "total", ids, measured["total_price"]).alias("total_price"),
+        _category(seed, "b", "method", ids, profile.payment_methods).alias("payment_method"),
+        _day(seed, "b", "day", ids, measured["payment_day"]).cast("timestamp_ntz").alias("payment_date"),
+        _key(seed, "b", "guest", ids, n_guests, profile.over_guests["bookings"]).alias("guest_id"), ts.alias("extracted_at"))
+    # detail i belongs to booking (i mod B) + 1 and takes the k-th room after the booking's first, k = i div B:
+    # distinct (booking, room) pairs while k stays below the number of rooms; a hotel's rooms are neighbours
     n_det = min(profile.rows("booking_details"), n_book * n_rooms)
     booking = F.col("id") % n_book + 1
-    k = (F.col("id") / n_book).cast("long")
-    room = F.pmod(_h(seed, "d", "room", booking) + k, F.lit(n_rooms)) + 1
-    nights = (_pick(seed, "d", "nights", ids, 14) + 1).cast("int")
-    checkin = F.date_add(start, _pick(seed, "d", "day", ids, max(1, days - 15)).cast("int"))
-    details = spark.range(n_det).select(
-        booking.alias("booking_id"), room.alias("room_id"), nights.alias("duration_days"),
-        checkin.cast("timestamp_ntz").alias("checkin_date"),
-        F.date_add(checkin, nights).cast("timestamp_ntz").alias("checkout_date"),
-        (_pick(seed, "d", "guests", ids, 5) + 1).cast("int").alias("num_of_guest"), ts.alias("extracted_at"))
+    hotel = _key(seed, "d", "hotel", F.col("booking_id"), h, profile.over_hotels["booking_details"])
+    within = _pick(seed, "d", "room", F.col("booking_id"), max(1, n_rooms // h))
+    room = F.expr(f"((hotel - 1) * {n_rooms} + {h - 1}) div {h}") + within + F.expr(f"id div {n_book}")
+    details = (spark.range(n_det).withColumn("booking_id", booking).withColumn("hotel", hotel).select(
+        "booking_id", (room % n_rooms + 1).alias("room_id"),
+        _observed(seed, "d", "nights", ids, measured["nights"]).cast("int").alias("duration_days"),
+        _day(seed, "d", "day", ids, measured["checkin_day"]).alias("checkin"),
+        _observed(seed, "d", "guests", ids, measured["num_of_guest"]).cast("int").alias("num_of_guest"))
+        .select("booking_id", "room_id", "duration_days", F.col("checkin").cast("timestamp_ntz").alias("checkin_date"),
+                F.date_add("checkin", F.col("duration_days")).cast("timestamp_ntz").alias("checkout_date"), "num_of_guest", ts.alias("extracted_at")))
     # use i happens at start + i x step: strictly increasing times make (guest, service, time) unique
     n_use = profile.rows("guest_services")
-    step = max(1, days * 86_400_000_000 // max(1, n_use))
-    usage = F.timestamp_add("MICROSECOND", F.col("id") * F.lit(step), start.cast("timestamp_ntz"))
-    ordered = F.greatest(F.date_sub(F.to_date(usage), _pick(seed, "u", "ahead", ids, 61).cast("int")), start)
-    quantity = (_pick(seed, "u", "qty", ids, 3) + 1).cast("int")
+    step = max(1, ((profile.end - profile.start).days + 1) * 86_400_000_000 // n_use)
+    usage = F.timestamp_add("MICROSECOND", F.col("id") * F.lit(step), F.lit(profile.start).cast("timestamp_ntz"))
+    ordered = F.date_sub(F.to_date(usage), _observed(seed, "u", "ahead", ids, measured["days_ahead"]).cast("int"))
+    seller = _key(seed, "u", "hotel", ids, h, profile.over_hotels["guest_services"])
     uses = spark.range(n_use).select(
-        _guest(seed, "u", ids, n_guests, profile.busiest["guest_services"]).alias("guest_id"),
-        (_pick(seed, "u", "service", ids, n_services) + 1).alias("service_id"),
-        ordered.cast("timestamp_ntz").alias("booking_date"), usage.alias("usage_date"), quantity.alias("quantity"))
+        _key(seed, "u", "guest", ids, n_guests, profile.over_guests["guest_services"]).alias("guest_id"),
+        ((seller - 1) * ns + _pick(seed, "u", "service", ids, ns) + 1).alias("service_id"),
+        ordered.cast("timestamp_ntz").alias("booking_date"), usage.alias("usage_date"),
+        _observed(seed, "u", "qty", ids, measured["quantity"]).cast("int").alias("quantity"))
     priced = uses.join(masters["hotel_services"].select("service_id", "service_price"), "service_id").select(
         "guest_id", "service_id", "booking_date", "usage_date", "quantity",
         (F.col("quantity") * F.col("service_price")).cast("decimal(10,2)").alias("total_amount"), ts.alias("extracted_at"))

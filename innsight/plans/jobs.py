@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from innsight.operators import changes, dimensions, facts, guests, insights, quality, reports, scd, synth
+from innsight.operators import changes, dimensions, facts, guests, insights, profiles, quality, reports, scd, synth
 from innsight.operators.keys import surrogate_keys as number_keys
 from innsight.plans import loads
 from innsight.session import scratch_path
@@ -689,8 +689,8 @@ def report_chart_data(spark, root):
 GENERATOR_SEED = 20100101
 
 
-def _delivered_profile(spark, root) -> synth.Profile:
-    return synth.source_profile(sources_as_of(spark, root, latest_extract(spark, root)))
+def _delivered_profile(spark, root) -> profiles.Profile:
+    return profiles.source_profile(sources_as_of(spark, root, latest_extract(spark, root)))
 
 
 def _generated_summary(spark, tables: dict[str, DataFrame], out: str) -> DataFrame:
