@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from innsight.sources.storage import FileSystem
+
 SLOTS = 4096
 MAP_SCHEMA = "slot int, shard int, bytes long, records long"
 
@@ -29,14 +31,20 @@ def rebalanced(shard_of: list[int], sizes: dict[int, int], shards: int) -> list[
     """The slot map after moving slots from the fullest to the emptiest shard.
 
     A slot moves only if that narrows the gap between the two; what fits half
-    the gap best moves first. It ends when no move helps.
+    the gap best moves first. It ends when no move helps. Slots of shards that
+    no longer exist go to the emptiest ones first.
     """
     shard_of = list(shard_of)
     load = [0] * shards
+    for slot, shard in enumerate(shard_of):
+        if shard < shards:
+            load[shard] += sizes.get(slot, 0)
+    for slot in sorted((s for s, shard in enumerate(shard_of) if shard >= shards), key=lambda s: (-sizes.get(s, 0), s)):
+        shard_of[slot] = load.index(min(load)) if sizes.get(slot) else slot % shards
+        load[shard_of[slot]] += sizes.get(slot, 0)
     held: list[set[int]] = [set() for _ in range(shards)]
     for slot, shard in enumerate(shard_of):
         if sizes.get(slot):
-            load[shard] += sizes[slot]
             held[shard].add(slot)
     while True:
         full, empty = load.index(max(load)), load.index(min(load))
@@ -60,16 +68,37 @@ def store_map(spark: SparkSession, shard_of: list[int], sizes: dict[int, tuple[i
     return path
 
 
+def stored_map(spark: SparkSession, folder: str) -> tuple[int, list[int] | None]:
+    """The number of the next version and the last complete map; None if there is none.
+
+    A version whose writer was stopped is passed over and its number is not used again.
+    """
+    files = FileSystem(spark, folder)
+    versions = sorted(int(name.partition("=")[2]) for name in files.list_names(folder) if name.startswith("version="))
+    complete = [v for v in versions if files.exists(f"{folder}/version={v}/_SUCCESS")]
+    if not complete:
+        return (versions[-1] + 1 if versions else 0), None
+    rows = spark.read.parquet(f"{folder}/version={complete[-1]}").orderBy("slot").collect()
+    return versions[-1] + 1, [r["shard"] for r in rows]
+
+
 def balanced_map(records: DataFrame, slot: str, size: str, shards: int, folder: str, slots: int = SLOTS) -> str:
-    """Stores the even map as version 0 and its rebalanced successor as version 1.
+    """Edits the folder's last slot map to suit the records and stores it as the next version.
 
-    Returns the path of version 1.
+    Only the slots that the edit moves change their shard, so a corpus that has
+    grown a little, or got another shard, stays where it is for the most part.
+    A new folder starts with the even map. Returns the path of the new version.
     """
     spark = records.sparkSession
     sizes = slot_sizes(records, slot, size)
-    even = [s % shards for s in range(slots)]
-    store_map(spark, even, sizes, folder, 0)
-    return store_map(spark, rebalanced(even, {s: b for s, (b, _) in sizes.items()}, shards), sizes, folder, 1)
+    version, last = stored_map(spark, folder)
+    if last is None:
+        last = [s % shards for s in range(slots)]
+        store_map(spark, last, sizes, folder, version)
+        version += 1
+    if len(last) != slots:
+        raise ValueError(f"the map in {folder} has {len(last)} slots, not {slots}; their number is fixed")
+    return store_map(spark, rebalanced(last, {s: b for s, (b, _) in sizes.items()}, shards), sizes, folder, version)
 
 
 def text_bytes(text: Column) -> Column:
@@ -81,7 +110,8 @@ def shard_documents(docs: DataFrame, folder: str, shards: int = 8, slots: int =
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """All columns of the documents, the virtual slot and the shard; no row moves.
 
-    ``folder`` receives the versions of the slot map. Existing columns named
+    ``folder`` keeps the versions of the slot map: a run edits the last one and
+    stores the next. Existing columns named
     ``virtual_slot`` or ``shard`` are replaced. Rows with a null id share one
     slot, rows that repeat an id share theirs.
     """
@@ -98,7 +128,8 @@ def shard_places(docs: DataFrame, folder: str, shards: int = 8, slots: int = SLO
 
     Sizes of the shards are near equal. A place is the number of records in
     the shard's earlier slots plus the rank within the slot, so no shard is
-    ever sorted as a whole. Null texts count as empty.
+    ever sorted as a whole. Null texts count as empty. ``folder`` keeps the
+    versions of the slot map.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     narrow = docs.select(
