@@ -271,20 +271,22 @@ def email_collisions(guests: DataFrame) -> DataFrame:
 
 # -- quarantine -------------------------------------------------------------------
 
-def flag_rejections(tables: dict[str, DataFrame], domain_tables: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
+def flag_rejections(tables: dict[str, DataFrame], domain_tables: tuple[str, ...] | None = None,
+                    parents: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Each table with ``rules``: the names of every declared rule its row
     breaks (empty when clean). References are checked against the parent
-    table as delivered, rejected parents included."""
-    out = {}
+    table as delivered, rejected parents included; ``parents`` holds the parent
+    tables if only a part of the rows is checked."""
+    out, known = {}, parents or tables
     domains = [(t, c, test) for t, c, test in domain_rules() if domain_tables is None or t in domain_tables]
     for table, df in tables.items():
         tests = [(name, test) for name, test in column_rules(table, [f.name for f in SOURCE_SCHEMAS[table].fields])]
         tests += [(f"domain:{c}", test) for t, c, test in domains if t == table]
         flagged = df
-        for i, (child, cc, parent, pc) in enumerate(r for r in SOURCE_REFERENCES if r[0] == table and r[2] in tables):
+        for i, (child, cc, parent, pc) in enumerate(r for r in SOURCE_REFERENCES if r[0] == table and r[2] in known):
             found = f"_found{i}"
-            parents = tables[parent].select(F.col(pc).alias(cc)).distinct().withColumn(found, F.lit(True))
-            flagged = flagged.join(parents, cc, "left")
+            present = known[parent].select(F.col(pc).alias(cc)).distinct().withColumn(found, F.lit(True))
+            flagged = flagged.join(present, cc, "left")
             tests.append((f"foreign_key:{cc}", F.col(cc).isNotNull() & F.col(found).isNull()))
         rules = F.filter(F.array(*[F.when(test, F.lit(name)) for name, test in tests]), lambda x: x.isNotNull())
         out[table] = flagged.select(*df.columns, rules.alias("rules"))

@@ -17,13 +17,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from innsight.operators import changes, dimensions, facts, guests, insights, profiles, quality, reports, scd, synth
 from innsight.operators.keys import surrogate_keys as number_keys
 from innsight.plans import loads
+from innsight.plans.quarantine import write_quarantine
 from innsight.session import scratch_path
 from innsight.streaming import streams
+from innsight.streaming.quarantine import QuarantineStream
 from innsight.sources.extracts import extract_times as find_extract_times
 from innsight.sources.extracts import snapshot, source_scan, source_snapshot
 from innsight.sources.schemas import (
@@ -408,19 +409,6 @@ def email_collisions(spark, root, as_of=None):
     return quality.email_collisions(source_snapshot(spark, root, "guests", as_of or latest_extract(spark, root)))
 
 
-def write_quarantine(spark, flagged: dict[str, DataFrame], out: str) -> DataFrame:
-    """Writes each table's clean and rejected rows (with every broken rule)
-    under ``out`` and returns rejected rows per table and rule."""
-    def write(table: str, df: DataFrame) -> DataFrame:
-        outcome = F.when(F.size("rules") == 0, F.lit("clean")).otherwise(F.lit("rejected"))
-        df.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(f"{out}/{table}")
-        schema = T.StructType(df.schema.fields + [T.StructField("outcome", T.StringType())])
-        return spark.read.schema(schema).parquet(f"{out}/{table}").where(F.col("outcome") == "rejected")
-
-    written = loads.concurrently({t: (lambda t=t, df=df: write(t, df)) for t, df in flagged.items()})
-    return quality.quarantine_counts(written)
-
-
 def source_quarantine(spark, root, as_of=None, out: str | None = None):
     """Splits every source table into clean and rejected rows; writes both
     under ``out`` (a new folder by default) and returns rejected rows per
@@ -474,11 +462,11 @@ def stream_annual_revenue(spark, root):
 
 
 def stream_quarantine(spark, root):
-    """Rejected rows per table and rule over the streamed rows."""
-    stream = streamed_warehouse(spark, root)
-    flagged = quality.flag_rejections(
-        {t: snapshot(stream.landed(t), SOURCE_KEYS[t], stream.applied()[-1]) for t in EXTRACT_TABLES})
-    return write_quarantine(spark, flagged, scratch_path(spark, "stream-quarantine"))
+    """Rejected rows per table and rule, counted anew with every streamed batch."""
+    base = scratch_path(spark, "stream-quarantine")
+    stream = QuarantineStream(spark, f"{base}/landing", f"{base}/checked")
+    stream.run(root, f"{base}/checkpoint")
+    return stream.counts()
 
 
 # -- change capture ------------------------------------------------------------------------

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from innsight.sources.schemas import EXTRACT_TABLES, SOURCE_SCHEMAS
 from innsight.sources.storage import Warehouse
+from innsight.streaming.quarantine import QuarantineStream
 from innsight.streaming.streams import WarehouseStream, revenue_stream
 from innsight.plans import loads
 from tiny_source import T1, T2, base_rows
@@ -81,3 +82,26 @@ def test_stream_quarantine_equals_batch_split(spark, small):
     streamed = normalise([tuple(r) for r in jobs.stream_quarantine(spark, small).collect()])
     batch = jobs.source_quarantine(spark, small).where(F.col("source_table").isin(*SEVEN))
     assert streamed == normalise([tuple(r) for r in batch.collect()])
+
+
+def test_rejected_rows_are_counted_with_every_batch(spark):
+    # made-up rows: booking 502 names guest 99, who arrives with the second extract only
+    folder, base = tempfile.mkdtemp(prefix="innsight-source-"), tempfile.mkdtemp(prefix="innsight-stream-")
+    stream = QuarantineStream(spark, f"{base}/landing", f"{base}/checked")
+
+    def after_delivery(t, guests=()):
+        rows = base_rows()
+        for table in EXTRACT_TABLES:
+            part = [r for r in [*rows[table], *(guests if table == "guests" else ())] if r[-1] == t]
+            spark.createDataFrame(part, SOURCE_SCHEMAS[table]).coalesce(1).write.mode("append").parquet(f"{folder}/{table}.parquet")
+        stream.run(folder, f"{base}/checkpoint")
+        return {(r.source_table, r.rule): r.rows for r in stream.counts().collect()}
+
+    first = {("bookings", "domain:payment_method"): 1, ("bookings", "foreign_key:guest_id"): 1}
+    assert after_delivery(T1) == first
+    late = (99, "Di", "Ro", None, "4", "C", None, "Ohio", "us", None, T2)
+    second = {("bookings", "domain:payment_method"): 1, ("booking_details", "foreign_key:booking_id"): 1, ("guest_services", "foreign_key:service_id"): 1}
+    assert after_delivery(T2, [late]) == second
+    assert after_delivery(T2, [late]) == second  # the same rows delivered again
+    cleared = spark.read.parquet(f"{stream.checks()[1]}/rows/bookings").where("outcome = 'clean'")
+    assert 502 in [r.booking_id for r in cleared.collect()]
