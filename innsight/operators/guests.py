@@ -1,4 +1,4 @@
-"""What guests do: their bills by stay, their return by cohort and the services they combine."""
+"""What guests do: their bills by stay, their return by cohort, their value and the services they combine."""
 
 from __future__ import annotations
 
@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innsight.functions.dates import year_from_key
+from innsight.operators.keys import number_rows
+from innsight.session import shared_folder
 
 SERVICES_AT_ONCE = 100
+SEGMENTS = 5
 
 
 def stay_folio(details: DataFrame, bookings: DataFrame, rooms: DataFrame, services: DataFrame, uses: DataFrame) -> DataFrame:
@@ -40,12 +43,16 @@ def stay_folio(details: DataFrame, bookings: DataFrame, rooms: DataFrame, servic
         (F.col("room_charge") + F.coalesce("service_charge", none)).cast("decimal(23,2)").alias("total_charge"))
 
 
+def guest_activity(room_fact: DataFrame, facility_fact: DataFrame) -> DataFrame:
+    """The rows of both facts as guest, day and amount."""
+    return room_fact.select("guest_key", "date_key", F.col("calculated_booking_amount").alias("amount")).unionByName(
+        facility_fact.select("guest_key", "date_key", F.col("facility_total_amount").alias("amount")))
+
+
 def guest_retention(room_fact: DataFrame, facility_fact: DataFrame) -> DataFrame:
     """Of the guests first active in a year, how many are active in each year
     from then on, and the revenue they bring."""
-    activity = room_fact.select("guest_key", "date_key", F.col("calculated_booking_amount").alias("amount")).unionByName(
-        facility_fact.select("guest_key", "date_key", F.col("facility_total_amount").alias("amount")))
-    yearly = activity.groupBy("guest_key", year_from_key(F.col("date_key")).alias("year")).agg(F.sum("amount").alias("amount"))
+    yearly = guest_activity(room_fact, facility_fact).groupBy("guest_key", year_from_key(F.col("date_key")).alias("year")).agg(F.sum("amount").alias("amount"))
     cohorts = yearly.withColumn("cohort_year", F.min("year").over(Window.partitionBy("guest_key")))
     counted = cohorts.groupBy("cohort_year", "year").agg(
         F.count(F.lit(1)).alias("guests"), F.sum("amount").cast("decimal(23,2)").alias("revenue"))
@@ -53,6 +60,37 @@ def guest_retention(room_fact: DataFrame, facility_fact: DataFrame) -> DataFrame
     return counted.select("cohort_year", "year", "guests", (100.0 * F.col("guests") / size).alias("retention_pct"), "revenue")
 
 
+def guest_segments(room_fact: DataFrame, facility_fact: DataFrame, dim_guest: DataFrame) -> DataFrame:
+    """Scores from 1 to 5 of how recently, how often and for how much each guest used the hotels.
+
+    A score is 1 plus the whole fifths of all guests that have a smaller value,
+    so equal values score alike. The fifths are found among the different
+    values of each measure; only the smallest value of each score is collected.
+    """
+    daily = guest_activity(room_fact, facility_fact).groupBy("guest_key", "date_key").agg(F.sum("amount").alias("amount"))
+    guests = daily.groupBy("guest_key").agg(
+        F.to_date(F.max("date_key").cast("string"), "yyyyMMdd").alias("last_active"), F.count(F.lit(1)).alias("active_days"),
+        F.sum("amount").cast("decimal(23,2)").alias("spend")).join(dim_guest.select("guest_key", "guest_id"), "guest_key")
+    shared_folder(guests.sparkSession)
+    guests = guests.checkpoint()  # read for the fifths and for the result
+    measures = {"recency": F.unix_date("last_active"), "frequency": F.col("active_days"), "spend": F.col("spend")}
+    measured = guests.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("measure"), value.cast("decimal(23,2)").alias("value")) for name, value in measures.items()])).alias("m"))
+    values = measured.groupBy("m.measure", "m.value").agg(F.count(F.lit(1)).alias("guests"))
+    lower = number_rows(values, "value", "lower", 0, partition_by=("measure",), weight="guests")
+    score = F.floor(SEGMENTS * F.col("lower") / F.lit(max(1, guests.count()))) + 1
+    starts = lower.groupBy("measure", score.alias("score")).agg(F.min("value").alias("value")).collect()
+
+    def scored(name: str):
+        own = sorted((r["score"], r["value"]) for r in starts if r["measure"] == name)
+        found = F.lit(1)
+        for number, value in own:
+            found = F.when(measures[name] >= F.lit(value), number).otherwise(found)
+        return found.cast("int").alias(f"{name}_score")
+
+    return guests.select("guest_id", "last_active", "active_days", "spend", *[scored(name) for name in measures])
+
+
 def service_affinity(facility_fact: DataFrame, dim_hotel: DataFrame) -> DataFrame:
     """Pairs of a hotel's services that the same guests use, and how much more often than by chance.
 

@@ -47,6 +47,7 @@ def number_rows(
     partition_by: tuple[str, ...] = (),
     tie_break: tuple[str, ...] = (),
     buckets: int = BUCKETS,
+    weight: str | None = None,
 ) -> DataFrame:
     """Adds ``out_col``: ``start`` plus the row's position (from 0) in ascending
     ``order_col`` (then ``tie_break``) order within ``partition_by``.
@@ -54,19 +55,22 @@ def number_rows(
     ``order_col`` must be numeric and not null. ``start`` may be a column of a
     one-row frame already joined in, or an integer. A group holding most rows
     is split over all buckets, so no task receives more than about
-    ``1 / buckets`` of the data.
+    ``1 / buckets`` of the data. With ``weight``, a row counts as so many rows:
+    values that repeat can be grouped first and still take up their places.
     """
     shared_folder(df.sparkSession)
     df = df.checkpoint()  # read for the bounds, the sizes and the rows
     bounds = _bounds(df, order_col, buckets)
     keyed = df.withColumn("_bucket", _bucket(order_col, bounds))
     part = list(partition_by)
-    sizes = keyed.groupBy(*part, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = keyed.groupBy(*part, "_bucket").agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_n"))
     before = Window.partitionBy(*part).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*part, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     within = Window.partitionBy(*part, "_bucket").orderBy(order_col, *tie_break)
     start_col = start if isinstance(start, Column) else F.lit(start)
-    numbered = keyed.withColumn("_pos", F.row_number().over(within) - 1).join(offsets, [*part, "_bucket"])
+    earlier = within.rowsBetween(Window.unboundedPreceding, -1)
+    place = F.coalesce(F.sum(weight).over(earlier), F.lit(0)) if weight else F.row_number().over(within) - 1
+    numbered = keyed.withColumn("_pos", place).join(offsets, [*part, "_bucket"])
     return numbered.withColumn(out_col, (start_col + F.col("_offset") + F.col("_pos")).cast("long")).drop(
         "_bucket", "_pos", "_offset"
     )

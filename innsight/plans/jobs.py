@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.operators import changes, dimensions, facts, guests, insights, profiles, quality, reports, scd, synth
+from innsight.operators import changes, dimensions, facts, guests, insights, planning, profiles, quality, reports, scd, synth
 from innsight.operators.keys import surrogate_keys as number_keys
 from innsight.plans import loads
 from innsight.plans.quarantine import write_quarantine
@@ -592,6 +592,28 @@ def guest_retention(spark, root):
     return guests.guest_retention(built.table("fact_booking_room"), built.table("fact_facility_booking"))
 
 
+def guest_segments(spark, root):
+    """How recently, how often and for how much each guest used the hotels, scored in fifths."""
+    built = build_warehouse(spark, root)
+    return guests.guest_segments(built.table("fact_booking_room"), built.table("fact_facility_booking"), built.table("dim_guest"))
+
+
+def staff_cost_report(spark, root, year: int | None = None):
+    """Staff and salary range of each hotel against its revenue in a year (default the year before the latest)."""
+    built, room, fac = _facts(spark, root)
+    if year is None:
+        latest = _report_year(spark, root, None)
+        year = None if latest is None else latest - 1
+    revenue = reports.hotel_annual_revenue(reports.in_year(room, year), reports.in_year(fac, year), built.table("dim_hotel"))
+    return planning.staff_cost_report(*[source_scan(spark, root, t) for t in ("employees", "departments", "job_titles")], revenue)
+
+
+def revenue_forecast(spark, root, last_month: str = "2025-07"):
+    """Monthly revenue of each hotel forecast for the year after ``last_month``, and for the year up to it as a test."""
+    built = build_warehouse(spark, root)
+    return planning.revenue_forecast(built.table("fact_booking_room"), built.table("fact_facility_booking"), built.table("dim_hotel"), last_month)
+
+
 def service_affinity(spark, root):
     """Pairs of a hotel's services that the same guests use."""
     built = build_warehouse(spark, root)

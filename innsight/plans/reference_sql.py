@@ -115,6 +115,27 @@ SELECT h.hotel_id, CAST(coalesce(r.year, f.year) AS INTEGER) AS year, coalesce(r
        CAST(coalesce(r.room_revenue, 0) + coalesce(f.facility_revenue, 0) AS DECIMAL(23,2)) AS total_revenue
 FROM r FULL OUTER JOIN f ON r.hotel_key = f.hotel_key AND r.year = f.year
 JOIN dh1 h ON h.hotel_key = coalesce(r.hotel_key, f.hotel_key)"""
+STAFF_COST_SQL = f"""
+WITH revenue AS ({HOTEL_ANNUAL_REVENUE_SQL}), last_year AS ({LATEST_FACILITY_YEAR_SQL})
+SELECT hotel_id, employees, payroll_min, payroll_max, total_revenue, CAST(total_revenue AS DOUBLE) / employees AS revenue_per_employee,
+       100 * CAST(payroll_min AS DOUBLE) / nullif(total_revenue, 0) AS payroll_min_pct,
+       100 * CAST(payroll_max AS DOUBLE) / nullif(total_revenue, 0) AS payroll_max_pct
+FROM (SELECT d.hotel_id, count(*) AS employees, coalesce(sum(j.min_salary), 0)::DECIMAL(20,2) AS payroll_min,
+             coalesce(sum(j.max_salary), 0)::DECIMAL(20,2) AS payroll_max,
+             coalesce((SELECT r.total_revenue FROM revenue r, last_year l WHERE r.hotel_id = d.hotel_id AND r.year = l.latest_year - 1), 0)
+               ::DECIMAL(23,2) AS total_revenue
+      FROM employees e JOIN departments d ON e.department_id = d.department_id LEFT JOIN job_titles j ON e.job_id = j.job_id
+      GROUP BY d.hotel_id)"""
+GUEST_SEGMENTS_SQL = WAREHOUSE_CTE + """,
+rows AS (SELECT guest_key, date_key, calculated_booking_amount AS amount FROM fr1
+         UNION ALL SELECT guest_key, date_key, facility_total_amount FROM ff1),
+per_guest AS (SELECT g.guest_id, max(c.full_date) AS last_active, count(DISTINCT r.date_key) AS active_days,
+                     CAST(sum(r.amount) AS DECIMAL(23,2)) AS spend
+              FROM rows r JOIN cal c ON r.date_key = c.date_key JOIN dg1 g ON r.guest_key = g.guest_key GROUP BY g.guest_id)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_active) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY active_days) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY spend) - 1) // count(*) OVER () AS INTEGER) AS spend_score
+FROM per_guest"""
 FACILITY_TYPE_REVENUE_SQL = WAREHOUSE_CTE + """
 SELECT c.year, d.facility_type, CAST(sum(f.facility_total_amount) AS DECIMAL(22,2)) AS revenue,
        CAST(count(*) AS BIGINT) AS uses, CAST(sum(f.facility_quantity) AS BIGINT) AS quantity

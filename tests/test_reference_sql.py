@@ -42,6 +42,8 @@ CASES = {
     "ancillary_per_night": sql.ANCILLARY_PER_NIGHT_SQL,
     "peer_rank_report": sql.PEER_RANK_SQL,
     "hotel_annual_revenue": sql.HOTEL_ANNUAL_REVENUE_SQL,
+    "guest_segments": sql.GUEST_SEGMENTS_SQL,
+    "staff_cost_report": sql.STAFF_COST_SQL,
     "facility_type_revenue": sql.FACILITY_TYPE_REVENUE_SQL,
     "audit_null_keys": sql.NULL_FACT_KEYS_SQL,
     "reconcile_counts": sql.ROW_COUNT_RECONCILIATION_SQL,
