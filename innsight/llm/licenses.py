@@ -1,9 +1,11 @@
 """Licence phrases and notices, notices also when a few words were changed.
 
 Short phrases must occur as they are: their runs of words are hashed and joined
-to the places of the same runs in a document. A notice is looked for where
-enough of its pairs of neighbouring words lie close together. There it is
-aligned with the text word by word, and counts when enough of it is covered.
+to the places of the same runs in a document. A notice is found by votes: each
+pair of neighbouring words that document and notice share votes for the offset
+between their places. Votes of neighbouring offsets are added up, since a word
+too many or too few shifts what follows. Where they suffice, notice and text are
+aligned word by word, and the notice counts when enough of it is covered.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innsight.llm.texts import ALPHANUMERIC, grams, slices, word_hashes, words
@@ -54,13 +56,27 @@ class Notice(NamedTuple):
     costs: list[int]  # of leaving out all words before each place, and at last all
     joined: list[bool]  # whether nothing may be added before a word
 
+    @property
+    def fewest(self) -> int:
+        """Pairs that the allowed changes leave; a change breaks at most two."""
+        return max(1, self.size - 1 - 2 * self.changes)
+
+    @property
+    def drift(self) -> int:
+        """How far the allowed changes can shift the rest of the notice."""
+        return max(SHIFT, 1) * self.changes
+
+    @property
+    def reach(self) -> int:
+        return self.size + self.drift
+
 
 def read_notice(text: str, label: str) -> Notice:
     (part,) = slices(pa.array([text]))
     found = words(part, ALPHANUMERIC)
     hashes = word_hashes(part, found)
     places: dict[int, list[int]] = {}
-    for place, word in enumerate(hashes.tolist()):
+    for place, word in enumerate(hashes.view(np.int64).tolist()):
         places.setdefault(word, []).append(place)
     changes = int((1 - COVERED) * len(hashes) + 1e-9)
     marks = [chr(part.data[max(start - 1, 0)]) for start in found.starts]
@@ -90,27 +106,64 @@ def coverage(notice: Notice, text: list[int]) -> float:
     return best
 
 
-def noticed(notice: Notice, hashes: np.ndarray, bounds: np.ndarray, pairs: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, float]]:
-    """(row, coverage) of rows that hold the notice, from the places of word pairs that notices have.
+def areas(notice: Notice, hashes: np.ndarray, bounds: np.ndarray, pairs: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, dict]]:
+    """(row, area) of places where enough pairs of the notice lie close together.
 
-    A change breaks at most two pairs of neighbouring words.
+    An area holds the hashes of its words, and of the pairs in it with their places.
     """
-    own = at[np.isin(pairs, notice.pairs)]
-    fewest = max(1, notice.size - 1 - 2 * notice.changes)
-    reach = notice.size + SHIFT * notice.changes
-    if len(own) < fewest:
+    own = np.isin(pairs, notice.pairs)
+    pairs, at = pairs[own], at[own]
+    if len(at) < notice.fewest:
         return
-    first, last = own[:len(own) - fewest + 1], own[fewest - 1:]
-    near = last - first <= reach
+    first, last = at[:len(at) - notice.fewest + 1], at[notice.fewest - 1:]
+    near = last - first <= notice.reach
     first, last = first[near], last[near]
     rows = np.searchsorted(bounds, first, "right") - 1
-    cuts = np.flatnonzero((np.diff(first) > 2 * reach) | (np.diff(rows) > 0)) + 1
+    cuts = np.flatnonzero((np.diff(first) > 2 * notice.reach) | (np.diff(rows) > 0)) + 1
     for a, b in zip([0, *cuts], [*cuts, len(first)], strict=True):
         if a < b:
             row = rows[a]
-            covered = coverage(notice, hashes[max(bounds[row], first[a] - reach):min(bounds[row + 1], last[b - 1] + reach + 2)].tolist())
-            if covered:
-                yield row, covered
+            start, end = max(bounds[row], first[a] - notice.reach), min(bounds[row + 1], last[b - 1] + notice.reach + 2)
+            inside = slice(*np.searchsorted(at, [start, end - 1]))
+            yield row, {"area": hashes[start:end].view(np.int64), "pairs": pairs[inside].view(np.int64), "places": at[inside] - start}
+
+
+def voted_spans(found: DataFrame, templates: list[Notice]) -> DataFrame:
+    """Parts of areas that may hold their notice, by the offsets that shared pairs vote for."""
+    spark = found.sparkSession
+    places = [(number, int(pair), place) for number, t in enumerate(templates) for place, pair in enumerate(t.pairs.view(np.int64))]
+    limits = [(number, t.fewest, t.drift) for number, t in enumerate(templates)]
+    known = spark.createDataFrame(places, "notice int, pair long, in_notice int").join(
+        F.broadcast(spark.createDataFrame(limits, "notice int, fewest int, drift int")), "notice")
+    shared = found.select("row", "number", "notice", F.inline(F.arrays_zip(F.col("pairs").alias("pair"), F.col("places").alias("at"))))
+    one = ["row", "number", "fewest", "drift"]
+    votes = shared.join(F.broadcast(known), ["notice", "pair"]).groupBy(*one, (F.col("at") - F.col("in_notice")).alias("diagonal")).agg(
+        F.count("*").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last"))
+    ordered = Window.partitionBy("row", "number").orderBy("diagonal")
+    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(ordered) > F.col("drift"), F.lit(False)).cast("int")
+    merged = votes.withColumn("apart", apart).withColumn("band", F.sum("apart").over(ordered)).groupBy(*one, "band").agg(
+        F.sum("votes").alias("votes"), F.min("first").alias("first"), F.max("last").alias("last"))
+    return merged.where("votes >= fewest").select("row", "number", "first", "last")
+
+
+def noticed(scanned: DataFrame, templates: list[Notice]) -> DataFrame:
+    """The labels and the best coverage of the notices that each row holds."""
+    found = scanned.select("row", F.posexplode("areas").alias("number", "found")).select("row", "number", "found.*")
+    spans = found.select("row", "number", "notice", "area").join(voted_spans(found, templates), ["row", "number"])
+
+    def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = []
+            for row, number, text, first, last in zip(*(batch.column(c) for c in ("row", "notice", "area", "first", "last")), strict=True):
+                template = templates[number.as_py()]
+                begin = max(0, first.as_py() - template.reach)
+                words = text.values[begin:last.as_py() + template.reach + 2].to_pylist()
+                held.append((row.as_py(), template.label, coverage(template, words)))
+            yield pa.RecordBatch.from_arrays([pa.array([h[k] for h in held], kind) for k, kind in enumerate((pa.int64(), pa.string(), pa.float64()))],
+                                             ["row", "label", "covered"])
+
+    return spans.mapInArrow(verified, "row long, label string, covered double").where("covered > 0").groupBy("row").agg(
+        F.collect_set("label").alias("notices"), F.max("covered").alias("covered"))
 
 
 def runs(texts: pa.Array, sizes: set[int]) -> Iterator[tuple]:
@@ -159,7 +212,7 @@ def license_scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: di
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n_words = np.zeros(batch.num_rows, np.int64)
-            found_runs, found_notices = ([[] for _ in range(batch.num_rows)] for _ in range(2))
+            found_runs, found_areas = ([[] for _ in range(batch.num_rows)] for _ in range(2))
             for part, found, word, all_runs in runs(batch.column("text"), sizes):
                 n_words[part.first:part.first + len(part.offsets) - 1] = np.diff(found.bounds)
                 for size, hashes, at in all_runs:
@@ -171,17 +224,17 @@ def license_scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: di
                             "start": int(at[i] - found.bounds[row])})
                     if size == 2:
                         near = near[np.isin(hashes[near], pairs)]
-                        for template in templates:
-                            for row, covered in noticed(template, word, found.bounds, hashes[near], at[near]):
-                                found_notices[part.first + row].append({"label": template.label, "score": covered})
+                        for number, template in enumerate(templates):
+                            for row, area in areas(template, word, found.bounds, hashes[near], at[near]):
+                                found_areas[part.first + row].append({"notice": number, **area})
             kind = pa.list_(pa.struct([("run", pa.int64()), ("words", pa.string()), ("start", pa.int64())]))
-            scored = pa.list_(pa.struct([("label", pa.string()), ("score", pa.float64())]))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n_words), pa.array(found_runs, kind), pa.array(found_notices, scored)],
-                                             ["doc_id", "n_words", "hits", "notices"])
+            area_kind = pa.list_(pa.struct([("notice", pa.int32()), ("area", pa.list_(pa.int64())), ("pairs", pa.list_(pa.int64())), ("places", pa.list_(pa.int32()))]))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n_words), pa.array(found_runs, kind), pa.array(found_areas, area_kind)],
+                                             ["doc_id", "n_words", "hits", "areas"])
 
     narrow = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     id_type = narrow.schema["doc_id"].dataType.simpleString()
-    kinds = "hits array<struct<run: long, words: string, start: long>>, notices array<struct<label: string, score: double>>"
+    kinds = "hits array<struct<run: long, words: string, start: long>>, areas array<struct<notice: int, area: array<long>, pairs: array<long>, places: array<int>>>"
     scanned = (narrow.mapInArrow(hits, f"doc_id {id_type}, n_words long, {kinds}")
                .withColumn("row", F.monotonically_increasing_id()).checkpoint())
     table = spark.createDataFrame(places, "run long, words string, size int, place int, runs int, phrase int, label string")
@@ -195,7 +248,7 @@ def license_scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: di
     def joined(labels):
         return F.array_join(F.array_sort(labels), ",")
 
-    return scanned.join(found, "row", "left").select(
+    return scanned.drop("hits", "areas").join(found, "row", "left").join(noticed(scanned, templates), "row", "left").select(
         "doc_id", "n_words", F.coalesce("n_base", F.lit(0)).alias("n_base"), "first_word", "last_word", joined(named).alias("base_labels"),
-        joined(F.array_union(named, "notices.label")).alias("labels"),
-        F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.score"), F.lit(0.0))).alias("score"))
+        joined(F.array_union(named, F.coalesce("notices", F.array().cast("array<string>")))).alias("labels"),
+        F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce("covered", F.lit(0.0))).alias("score"))
