@@ -19,10 +19,8 @@ from innsight.llm.tables import prepare_session
 
 FEATURES = 1 << 16
 ORDERS = (1, 2, 3)
-ROWS_PER_LANGUAGE = 20_000
 UNKNOWN = "und"
 SLICE_CHARS = 1 << 19
-FITTED_ROWS = 1_000  # of each language, to see how well its texts fit
 LEAST_SPREAD = 0.2  # of the texts' means; long texts alone would differ less than texts with foreign passages do
 TOLERANCE = 8  # standard deviations by which a text may fit its language worse than usual
 
@@ -72,26 +70,20 @@ def features(texts: list[str | None]) -> Iterator[tuple[slice, np.ndarray, np.nd
         first = last
 
 
-def labelled_sample(labelled: DataFrame, text_column: str, lang_column: str, id_column: str, rows_per_language: int) -> tuple[dict[str, int], DataFrame | None]:
-    """The rows of each language, and a sample of about so many of them; a smaller sample is a part of a larger one."""
-    rows = labelled.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang"), F.xxhash64(F.col(id_column), F.lit(3)).alias("order"))
-    rows = rows.filter("text is not null and lang is not null")
-    sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    if not sizes:
-        return sizes, None
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, rows_per_language / n))])
-    return sizes, rows.filter(F.pmod("order", F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)).select("lang", "text")
+def labelled_rows(labelled: DataFrame, text_column: str, lang_column: str) -> DataFrame:
+    """The text and language of every row that has both."""
+    return labelled.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).filter("text is not null and lang is not null")
 
 
-def train(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang", id_column: str = "doc_id",
-          rows_per_language: int = ROWS_PER_LANGUAGE) -> LanguageModel:
-    """Learns from a bounded sample of about ``rows_per_language`` rows of each language.
+def train(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang") -> LanguageModel:
+    """Learns from every row that has a text and a language.
 
-    Rows without a text or a language are ignored. The languages are assumed to
-    be few, as the model holds 65,536 numbers for each.
+    The languages are assumed to be few, as the model holds 65,536 numbers for
+    each.
     """
     prepare_session(labelled.sparkSession)
-    sizes, sample = labelled_sample(labelled, text_column, lang_column, id_column, rows_per_language)
+    rows = labelled_rows(labelled, text_column, lang_column)
+    sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
         return LanguageModel([], np.zeros(0), np.zeros((0, FEATURES)), np.zeros(0))
 
@@ -110,7 +102,7 @@ def train(labelled: DataFrame, text_column: str = "text", lang_column: str = "la
             at = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(at)), pa.array(at.astype(np.int32)), pa.array(total[at])], ["lang", "feature", "n"])
 
-    summed = sample.mapInArrow(count, "lang string, feature int, n long").groupBy("lang", "feature").agg(F.sum("n").alias("n"))
+    summed = rows.mapInArrow(count, "lang string, feature int, n long").groupBy("lang", "feature").agg(F.sum("n").alias("n"))
     found = summed.toArrow()
     languages = sorted(sizes)
     index = {x: k for k, x in enumerate(languages)}
@@ -121,10 +113,9 @@ def train(labelled: DataFrame, text_column: str = "text", lang_column: str = "la
     return LanguageModel(languages, prior - np.log(np.exp(prior).sum()), np.log(counts / total[:, None]), total)
 
 
-def usual_fit(labelled: DataFrame, model: LanguageModel, text_column: str = "text", lang_column: str = "lang", id_column: str = "doc_id") -> Fit:
+def usual_fit(labelled: DataFrame, model: LanguageModel, text_column: str = "text", lang_column: str = "lang") -> Fit:
     """How well texts fit their own language, each as if the model had not learned from it."""
     shared = labelled.sparkSession.sparkContext.broadcast(tuple(model))
-    _, sample = labelled_sample(labelled, text_column, lang_column, id_column, FITTED_ROWS)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, _, likelihood, total = shared.value
@@ -140,16 +131,14 @@ def usual_fit(labelled: DataFrame, model: LanguageModel, text_column: str = "tex
                 some = n > 0
                 yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (code, mean, np.maximum(square - mean ** 2, 0))], ["code", "mean", "variance"])
 
-    found = sample.mapInArrow(fit, "code long, mean double, variance double").toArrow()  # bounded by FITTED_ROWS
-    codes, means, variances = (found[x].to_numpy() for x in ("code", "mean", "variance"))
+    fits = labelled_rows(labelled, text_column, lang_column).mapInArrow(fit, "code long, mean double, variance double")
+    found = fits.groupBy("code").agg(  # a few wrong labels do not matter to quantiles
+        F.percentile_approx("mean", [0.05, 0.5]).alias("means"), F.percentile_approx("variance", 0.5).alias("variance")).collect()
     result = Fit(*np.zeros((3, len(model.languages))))
-    for k in range(len(model.languages)):
-        own = codes == k
-        if own.any():
-            low, result.usual[k] = np.quantile(means[own], [0.05, 0.5])  # a few wrong labels do not matter
-            result.between[k], result.within[k] = max(LEAST_SPREAD, (result.usual[k] - low) / 1.645), np.sqrt(np.median(variances[own]))
-        else:
-            result.usual[k] = -np.inf
+    result.usual[:] = -np.inf
+    for r in found:
+        low, result.usual[r.code] = r.means
+        result.between[r.code], result.within[r.code] = max(LEAST_SPREAD, (r.means[1] - low) / 1.645), np.sqrt(r.variance)
     return result
 
 
@@ -196,21 +185,21 @@ def predict_languages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     never held out and never learned from.
     """
     rest = F.pmod(F.crc32(F.col(id_column).cast("string").cast("binary")), F.lit(4))
-    model = train(docs.filter(rest != 2), text_column, lang_column, id_column)
+    model = train(docs.filter(rest != 2), text_column, lang_column)
     found = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(rest == 2, F.lit(False)).alias("held_out"),
                         identify(docs, F.col(text_column), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
 
 
-def identified_documents(docs: DataFrame, least: float = 0.5, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang") -> DataFrame:
+def identified_documents(docs: DataFrame, least: float = 0.5, text_column: str = "text", lang_column: str = "lang") -> DataFrame:
     """The documents whose text has a language.
 
     Texts without letters go, those for which no language reaches the least
     probability, and those unlike the texts of every language known. If no row has a language to learn from, all stay that
     have letters.
     """
-    model = train(docs, text_column, lang_column, id_column)
+    model = train(docs, text_column, lang_column)
     if not model.languages:
         return docs.filter(F.col(text_column).rlike(r"\p{L}"))
-    found = identify(docs, F.col(text_column), model, usual_fit(docs, model, text_column, lang_column, id_column))
+    found = identify(docs, F.col(text_column), model, usual_fit(docs, model, text_column, lang_column))
     return docs.filter((found["lang"] != UNKNOWN) & (found["score"] >= least))

@@ -95,6 +95,13 @@ def test_languages(docs, empty):
     assert language.predict_languages(empty).count() == 0
 
 
+def test_languages_are_learned_from_every_row(spark):
+    rows = spark.range(25_000).selectExpr("'ab' as text", "'en' as lang")  # two letters and one pair in each
+    model = language.train(rows)
+    assert model.total.tolist() == [3 * 25_000 + language.FEATURES / 2]
+    assert np.isfinite(language.usual_fit(rows, model).usual).all()
+
+
 def test_texts_of_no_known_language_go(spark):
     known = {"en": "this morning we walked along the river and talked about new books which the others had read there",
              "de": "heute morgen gingen wir am ufer entlang und sprachen lange von den neuen büchern die andere gelesen hatten"}
