@@ -12,7 +12,7 @@ from innsight.operators import quality
 from innsight.plans.quarantine import write_quarantine
 from innsight.sources.extracts import snapshot
 from innsight.sources.schemas import EXTRACT_TABLES, SOURCE_KEYS
-from innsight.streaming.streams import WarehouseStream, decode
+from innsight.streaming.streams import WarehouseStream, rows_of
 
 CHECKED = "_checked"
 
@@ -34,12 +34,9 @@ class QuarantineStream(WarehouseStream):
     """
 
     def process(self, batch: DataFrame, name: str) -> None:
-        rows = batch.persist()
-        try:
-            self.land(rows, name)
-            self.check({t: decode(rows, t).select(*SOURCE_KEYS[t]) for t in EXTRACT_TABLES})
-        finally:
-            rows.unpersist()
+        rows = self.store(batch, name)
+        self.land(rows, name)
+        self.check({t: rows_of(rows, t).select(*SOURCE_KEYS[t]) for t in EXTRACT_TABLES})
 
     def checks(self) -> list[str]:
         """The folders of all finished checks, oldest first."""

@@ -75,6 +75,25 @@ def test_stream_restart_equals_batch(spark):
         assert table_rows(spark, stream.warehouse, table) == table_rows(spark, batch_root, table), table
 
 
+def test_arriving_rows_are_not_held_in_memory(spark):
+    # made-up rows
+    from tiny_source import write_source
+    base = tempfile.mkdtemp(prefix="innsight-stream-")
+    held = []
+
+    class Landing(WarehouseStream):
+        def land(self, rows, name):
+            before = set(spark.sparkContext._jsc.getPersistentRDDs())
+            super().land(rows, name)
+            held.append(set(spark.sparkContext._jsc.getPersistentRDDs()) - before)
+            return set()
+
+    stream = Landing(spark, f"{base}/landing", f"{base}/warehouse")
+    stream.run(write_source(spark), f"{base}/checkpoint")
+    assert held == [set()]
+    assert stream.landed("guests").count() == len(base_rows()["guests"])
+
+
 def test_stream_quarantine_equals_batch_split(spark, small):
     from innsight.plans import jobs
     from innsight.sources.schemas import EXTRACT_TABLES as SEVEN
