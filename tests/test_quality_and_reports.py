@@ -41,6 +41,22 @@ def test_audits_count_planted_faults(spark):
     assert len(emails) == 1 and emails[0]["guests"] == 2
 
 
+def test_key_audits_group_keys_in_their_own_types(spark):
+    uses = spark.createDataFrame([(1, 5), (1, 5), (1, None), (2, 5), (3, 6)], "guest_id long, service_id long")
+    guests = spark.createDataFrame([(1,), (2,)], "guest_id long")
+    unique = quality.audit_unique({"uses": uses}, [("uses", ("guest_id", "service_id")), ("uses", ("guest_id",))])
+    assert [tuple(r) for r in unique.collect()] == [("uses", "guest_id,service_id", 1, 2), ("uses", "guest_id", 1, 3)]
+    assert "explode" not in unique._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_references_are_checked_one_at_a_time(spark):
+    uses = spark.createDataFrame([(1, 5), (1, None), (3, 6), (3, 6)], "guest_id long, service_id long")
+    parents = spark.createDataFrame([(1, 5), (1, 5)], "guest_id long, service_id long")
+    found = quality.audit_foreign_keys({"uses": uses, "known": parents}, [("uses", c, "known", c) for c in ("guest_id", "service_id")])
+    assert [tuple(r) for r in found.collect()] == [("uses.guest_id", "known.guest_id", 2), ("uses.service_id", "known.service_id", 2)]
+    assert "explode" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_annual_growth_gap_year_and_missing_side(spark):
     room = spark.createDataFrame([(1, 1, 1, 20100105, 1, 1, 1, D("100.00"), D("100.00")),
                                   (1, 1, 1, 20120105, 2, 1, 1, D("150.00"), D("150.00"))], FACT_ROOM)
