@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innsight.operators import quality
+from innsight.operators.facts import BROADCAST_ROWS
 from innsight.plans.quarantine import write_quarantine
 from innsight.sources.extracts import snapshot
 from innsight.sources.schemas import EXTRACT_TABLES, SOURCE_KEYS
@@ -17,8 +18,14 @@ from innsight.streaming.streams import WarehouseStream, rows_of
 CHECKED = "_checked"
 
 
-def having_keys(rows: DataFrame, wanted: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """The rows whose key is among the wanted ones; nulls are equal to each other."""
+def having_keys(rows: DataFrame, wanted: DataFrame, keys: tuple[str, ...], most: int = BROADCAST_ROWS) -> DataFrame:
+    """The rows whose key is among the wanted ones; nulls are equal to each other.
+
+    The wanted keys are counted, and broadcast if they are at most ``most``. Spark's
+    estimate would not do: of a stored batch, whose rows are very wide, it takes
+    the keys for much smaller than they are.
+    """
+    wanted = F.broadcast(wanted) if wanted.count() <= most else wanted.hint("merge")
     same = reduce(lambda a, b: a & b, [F.col(f"r.{k}").eqNullSafe(F.col(f"w.{k}")) for k in keys])
     return rows.alias("r").join(wanted.alias("w"), same, "left_semi")
 

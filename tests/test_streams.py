@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from innsight.sources.schemas import EXTRACT_TABLES, SOURCE_SCHEMAS
 from innsight.sources.storage import Warehouse
-from innsight.streaming.quarantine import QuarantineStream
+from innsight.streaming.quarantine import QuarantineStream, having_keys
 from innsight.streaming.streams import WarehouseStream, revenue_stream
 from innsight.plans import loads
 from tiny_source import T1, T2, base_rows
@@ -124,3 +124,13 @@ def test_rejected_rows_are_counted_with_every_batch(spark):
     assert after_delivery(T2, [late]) == second  # the same rows delivered again
     cleared = spark.read.parquet(f"{stream.checks()[1]}/rows/bookings").where("outcome = 'clean'")
     assert 502 in [r.booking_id for r in cleared.collect()]
+
+
+def test_many_wanted_keys_are_not_broadcast(spark):
+    # made-up rows
+    rows = spark.createDataFrame([(1, 1, "a"), (1, None, "b"), (2, 1, "c"), (None, None, "d")], "k long, l long, v string")
+    wanted = spark.createDataFrame([(1, None), (None, None), (2, 1), (2, 1)], "k long, l long")
+    for most, broadcast in ((4, True), (3, False)):
+        found = having_keys(rows, wanted, ("k", "l"), most)
+        assert sorted(r.v for r in found.collect()) == ["b", "c", "d"]
+        assert ("BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()) == broadcast
