@@ -94,6 +94,24 @@ def test_arriving_rows_are_not_held_in_memory(spark):
     assert stream.landed("guests").count() == len(base_rows()["guests"])
 
 
+def test_arriving_rows_are_stored_unsorted(spark):
+    # made-up rows
+    from tiny_source import write_source
+    base = tempfile.mkdtemp(prefix="innsight-stream-")
+    stored, plans = [], []
+
+    class Storing(WarehouseStream):
+        def process(self, batch, name):
+            stored.append(self.store(batch, name))
+            executions = batch.sparkSession._jsparkSession.sharedState().statusStore().executionsList()
+            plans.append(executions.last().physicalPlanDescription())
+
+    Storing(spark, f"{base}/landing", f"{base}/warehouse").run(write_source(spark), f"{base}/checkpoint")
+    assert {r["table"]: r["count"] for r in stored[0].groupBy("table").count().collect()} == {t: len(base_rows()[t]) for t in EXTRACT_TABLES}
+    assert "WriteFiles" in plans[0] and "Sort" not in plans[0]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_stream_quarantine_equals_batch_split(spark, small):
     from innsight.plans import jobs
     from innsight.sources.schemas import EXTRACT_TABLES as SEVEN
