@@ -21,7 +21,9 @@ def docs(spark, data_dir):
     notice = "Licensed under the Apache License, Version 2.0"
     more = [(-1, "CC BY cc-by MIT license", None), (-2, None, "x"), (-3, " \n", "x"), (-4, "cc by Mit License", "x"),
             (-5, f"{notice}; {notice.replace('under', 'by')}", "x"), (-6, "CC BY cc-by mit LICENSE", "x")]
-    return table.unionByName(spark.createDataFrame(more, table.schema)).cache()
+    table = table.unionByName(spark.createDataFrame(more, table.schema)).cache()
+    yield table
+    table.unpersist()
 
 
 @pytest.fixture(scope="module")
