@@ -152,3 +152,27 @@ def test_many_wanted_keys_are_not_broadcast(spark):
         found = having_keys(rows, wanted, ("k", "l"), most)
         assert sorted(r.v for r in found.collect()) == ["b", "c", "d"]
         assert ("BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()) == broadcast
+
+
+def test_arriving_rows_land_unsorted(spark):
+    # made-up rows
+    from tiny_source import write_source
+    base = tempfile.mkdtemp(prefix="innsight-stream-")
+    plans = []
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        done = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return {done.apply(i).executionId(): done.apply(i).physicalPlanDescription() for i in range(done.size())}
+
+    class Landing(WarehouseStream):
+        def process(self, batch, name):
+            stored = self.store(batch, name)
+            before = executions()
+            self.land(stored, name)
+            plans.extend(plan for number, plan in executions().items() if number not in before and "WriteFiles" in plan)
+
+    stream = Landing(spark, f"{base}/landing", f"{base}/warehouse")
+    stream.run(write_source(spark), f"{base}/checkpoint")
+    assert len(plans) == len(EXTRACT_TABLES) and not [plan for plan in plans if "Sort" in plan]
+    assert stream.landed("bookings").count() == len(base_rows()["bookings"])
