@@ -184,3 +184,15 @@ def test_a_year_loaded_anew_follows_corrected_prices(spark, source):
     waiting = [(r["guest_id"], r["service_id"], r["usage_date"].hour) for r in wh.table("quarantine_fact_facility_booking").collect()]
     assert sorted(waiting) == [(10, 1000, 8), (10, 1000, 19), (10, 9999, 9)]
     assert {r["rows"] for r in loads.incremental_run(spark, source, root, T2).load_counts.collect()} == {0}
+
+
+def test_matched_rows_of_a_load_take_no_memory(spark, source, monkeypatch):
+    split, levels = facts.split_room_candidates, []
+
+    def noting(candidates, details):
+        levels.append(candidates.storageLevel)
+        return split(candidates, details)
+
+    monkeypatch.setattr(facts, "split_room_candidates", noting)
+    loads.initial_load(spark, source, tempfile.mkdtemp(prefix="innsight-wh-"), T1)
+    assert [(level.useDisk, level.useMemory) for level in levels] == [(True, False)]
