@@ -196,3 +196,18 @@ def test_matched_rows_of_a_load_take_no_memory(spark, source, monkeypatch):
     monkeypatch.setattr(facts, "split_room_candidates", noting)
     loads.initial_load(spark, source, tempfile.mkdtemp(prefix="innsight-wh-"), T1)
     assert [(level.useDisk, level.useMemory) for level in levels] == [(True, False)]
+
+
+def test_loaded_uses_are_read_once(spark):
+    # made-up uses: guest 1 used service 5 on a loaded day, guest 2 on a new one
+    columns = ("guest_id long, service_id long, usage_date timestamp_ntz, guest_key long, facility_key long, date_key int, "
+               "hotel_key long, quantity int, service_price decimal(10,2), total_amount decimal(10,2), reason string")
+    rows = [(g, 5, dt.datetime(2024, 1, 2, 9), g, 5, 20240102, 1, 1, Decimal(3), Decimal(3), None) for g in (1, 2)]
+    candidates = spark.createDataFrame(rows, columns)
+    path = tempfile.mkdtemp(prefix="innsight-uses-") + "/loaded"
+    earlier = candidates.where("guest_id = 1").withColumn("usage_date", F.expr("usage_date - INTERVAL 1 HOUR"))
+    earlier.select("guest_id", "service_id", "usage_date", "guest_key", "facility_key", "date_key").write.parquet(path)
+    parts = facts.split_facility_candidates(candidates, candidates.select("guest_id", "service_id", "usage_date"), spark.read.parquet(path))
+    assert [part.inputFiles() for part in parts] == [[], [], []]
+    assert [r.guest_key for r in parts[0].collect()] == [2]
+    assert [(r.guest_id, r.reason) for r in parts[1].collect()] == [(1, "repeated_fact_key")]
