@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from innsight.operators import dimensions, facts, scd
 from innsight.plans import loads
+from innsight.sources.extracts import source_snapshot
 from innsight.sources.storage import ConcurrentLoadError, Warehouse
 from tiny_source import T1, T2, base_rows, write_source
 
@@ -211,3 +212,16 @@ def test_loaded_uses_are_read_once(spark):
     assert [part.inputFiles() for part in parts] == [[], [], []]
     assert [r.guest_key for r in parts[0].collect()] == [2]
     assert [(r.guest_id, r.reason) for r in parts[1].collect()] == [(1, "repeated_fact_key")]
+
+
+def test_booked_rooms_meet_their_rooms_without_a_shuffle(spark, source, loaded):
+    wh = Warehouse(spark, loaded[0])
+    details, bookings, rooms = (source_snapshot(spark, source, t, T2) for t in ("booking_details", "bookings", "rooms"))
+    dims = [wh.table(f"dim_{name}") for name in ("guest", "hotel", "room", "date")]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the rooms were too large for Spark's own estimate
+    try:
+        plan = facts.room_booking_candidates(details, bookings, rooms, *dims)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin [room_id" in plan
