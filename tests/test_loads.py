@@ -225,3 +225,14 @@ def test_booked_rooms_meet_their_rooms_without_a_shuffle(spark, source, loaded):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "BroadcastHashJoin [room_id" in plan
+
+
+def test_uses_of_loaded_days_are_left_out_before_grouping(spark, source, loaded):
+    wh = Warehouse(spark, loaded[0])
+    uses, services = (source_snapshot(spark, source, t, T2) for t in ("guest_services", "hotel_services"))
+    dims = [wh.table(f"dim_{name}") for name in ("guest", "facility", "hotel", "date")]
+    fact = wh.table("fact_facility_booking")
+    delta = facts.fact_facility_delta(uses, services, *dims, fact.where("guest_key > 1"))
+    plan = delta._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("min(struct") < plan.index("LeftAnti")
+    assert {r.guest_key for r in delta.collect()} == {r.guest_key for r in fact.where("guest_key <= 1").collect()}
