@@ -11,6 +11,14 @@ from innsight.session import shared_folder
 
 SERVICES_AT_ONCE = 100
 SEGMENTS = 5
+# What a bill needs of each source table besides its key, in the order of stay_folio's tables.
+FOLIO_COLUMNS = {
+    "booking_details": ("duration_days", "checkin_date", "checkout_date"),
+    "bookings": ("guest_id",),
+    "rooms": ("hotel_id", "price"),
+    "hotel_services": ("hotel_id",),
+    "guest_services": ("total_amount",),
+}
 
 
 def stay_folio(details: DataFrame, bookings: DataFrame, rooms: DataFrame, services: DataFrame, uses: DataFrame) -> DataFrame:
@@ -18,22 +26,28 @@ def stay_folio(details: DataFrame, bookings: DataFrame, rooms: DataFrame, servic
 
     A use belongs to a stay of its guest at the service's hotel on that day; of
     several, to the one that began last, then to the smallest booking and room.
-    Uses are summed and stays chosen by guest, hotel and day before they meet,
-    so a guest with very many of both makes no pairs of them.
+    Stays and uses are dealt out together by guest, hotel and month, and only there
+    spread over days, so that a long stay moves once or twice. Of each day the stay is
+    chosen and the uses are summed, so a guest with very many of both makes no pairs of them.
     """
     stays = details.join(bookings.select("booking_id", "guest_id"), "booking_id").join(
         rooms.select("room_id", "hotel_id", "price"), "room_id").select(
         "booking_id", "room_id", "guest_id", "hotel_id", F.to_date("checkin_date").alias("checkin_day"),
         F.to_date("checkout_date").alias("checkout_day"),
         (F.col("duration_days") * F.col("price")).cast("decimal(12,2)").alias("room_charge"))
-    place = ["guest_id", "hotel_id", "day"]
-    billed = stays.where("checkin_day <= checkout_day").select(
-        "*", F.explode(F.sequence("checkin_day", "checkout_day")).alias("day")).groupBy(place).agg(
-        F.min(F.struct((-F.unix_date("checkin_day")).alias("latest"), "booking_id", "room_id")).alias("stay"))
-    used = uses.join(services.select("service_id", "hotel_id"), "service_id").groupBy(
-        "guest_id", "hotel_id", F.to_date("usage_date").alias("day")).agg(
-        F.count(F.lit(1)).alias("uses"), F.sum("total_amount").alias("amount"))
-    charges = used.join(billed, place).groupBy("stay.booking_id", "stay.room_id").agg(
+    place = ["guest_id", "hotel_id", "month"]
+    first_month = F.trunc("checkin_day", "month")
+    staying = stays.where("checkin_day <= checkout_day").select(
+        "*", F.explode(F.sequence(first_month, F.col("checkout_day"), F.expr("INTERVAL 1 MONTH"))).alias("month")).select(
+        *place, F.greatest("month", "checkin_day").alias("first_day"), F.least(F.last_day("month"), "checkout_day").alias("last_day"),
+        F.struct((-F.unix_date("checkin_day")).alias("latest"), "booking_id", "room_id").alias("stay"))
+    used = uses.join(services.select("service_id", "hotel_id"), "service_id").withColumn("first_day", F.to_date("usage_date")).select(
+        "guest_id", "hotel_id", F.trunc("first_day", "month").alias("month"), "first_day", F.col("first_day").alias("last_day"),
+        F.lit(1).cast("long").alias("uses"), F.col("total_amount").alias("amount"))
+    days = staying.unionByName(used, allowMissingColumns=True).repartition(*place).select(
+        *place, F.explode(F.sequence("first_day", "last_day")).alias("day"), "stay", "uses", "amount")
+    charges = days.groupBy(*place, "day").agg(F.min("stay").alias("stay"), F.sum("uses").alias("uses"), F.sum("amount").alias("amount")).where(
+        "stay IS NOT NULL AND uses > 0").groupBy("stay.booking_id", "stay.room_id").agg(
         F.sum("uses").alias("service_uses"), F.sum("amount").cast("decimal(22,2)").alias("service_charge"))
     none = F.lit(0).cast("decimal(22,2)")
     return stays.join(charges, ["booking_id", "room_id"], "left").select(

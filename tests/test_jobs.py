@@ -70,3 +70,24 @@ def test_services_used_by_the_same_guests(spark, monkeypatch, at_once):
     hotels = spark.createDataFrame([(1, 10), (2, 20)], "hotel_key long, hotel_id long")
     rows = {tuple(r) for r in guests.service_affinity(fact, hotels).collect()}
     assert rows == {(10, 7, 8, 3, 2, 2, 2 * 4 / 6), (10, 7, 9, 3, 2, 1, 4 / 6)}
+
+
+def test_long_stays_are_spread_over_days_only_where_they_are_billed(spark):
+    # made-up rows: guest 1 stays from January to March and has a second, shorter stay in February
+    def day(month, number):
+        return dt.datetime(2024, month, number, 12)
+
+    details = spark.createDataFrame([(1, 7, 32, day(1, 30), day(3, 2)), (2, 7, 1, day(2, 10), day(2, 11))],
+                                    "booking_id long, room_id long, duration_days int, checkin_date timestamp_ntz, checkout_date timestamp_ntz")
+    bookings = spark.createDataFrame([(1, 1), (2, 1)], "booking_id long, guest_id long")
+    rooms = spark.sql("SELECT 7L room_id, 3L hotel_id, CAST(2 AS decimal(10,2)) price")
+    services = spark.sql("SELECT 5L service_id, 3L hotel_id")
+    uses = spark.createDataFrame([(1, 5, day(*d)) for d in ((1, 29), (1, 30), (1, 31), (2, 1), (2, 10), (2, 11), (2, 12), (2, 29), (3, 2), (3, 3))],
+                                 "guest_id long, service_id long, usage_date timestamp_ntz").selectExpr("*", "CAST(1 AS decimal(10,2)) AS total_amount")
+    bills = guests.stay_folio(details, bookings, rooms, services, uses)
+    assert {r.booking_id: r.service_uses for r in bills.collect()} == {1: 6, 2: 2}
+    planned = guests.stay_folio(details, bookings, rooms, services, uses)
+    plan = planned._jdf.queryExecution().executedPlan().toString().split("\n")
+    spread = next(i for i, line in enumerate(plan) if "Generate explode(sequence(" in line)
+    together = plan[max(i for i, line in enumerate(plan[:spread]) if "Exchange" in line) + 1:spread]
+    assert any("Aggregate(" in line and "partial_" not in line for line in together)
